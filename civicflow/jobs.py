@@ -16,13 +16,13 @@ from civicflow import schemas
 from civicflow.functions.text import board_id as board_id_of
 from civicflow.functions.text import classify_resolution as classify
 from civicflow.functions.time import calendar_columns, time_part_columns, wait_days
-from civicflow.operators import profile
+from civicflow.operators import profiling as profile
 from civicflow.operators.buckets import bucket_rare_categories as bucket
 from civicflow.operators.constraints import TableRules, find_violations
 from civicflow.operators.lookups import lookup
 from civicflow.operators.scope import valid_wait
 from civicflow.plans import cleaning, extract, operational, records, reports, warehouse
-from civicflow.session import work_dir
+from civicflow.session import cut_lineage, work_dir
 from civicflow.sources import catalog, csv_io, pages as page_source, tables
 
 
@@ -38,8 +38,12 @@ def _ops(spark: SparkSession, d: str) -> dict[str, DataFrame]:
     return tables.read_operational(spark, d)
 
 
+def _cleaned(spark: SparkSession, d: str) -> DataFrame:
+    return cut_lineage(cleaning.clean(_ops(spark, d)))
+
+
 def _star(spark: SparkSession, d: str) -> dict[str, DataFrame]:
-    return warehouse.build_star(cleaning.clean(_ops(spark, d)))
+    return warehouse.build_star(_cleaned(spark, d))
 
 
 # --- landed records -------------------------------------------------------
@@ -399,8 +403,7 @@ def precise_location_share(spark: SparkSession, d: str) -> DataFrame:
 
 def _dimension(name: str):
     def build(spark: SparkSession, d: str) -> DataFrame:
-        cleaned = cleaning.clean(_ops(spark, d))
-        return getattr(warehouse, name)(cleaned)
+        return getattr(warehouse, name)(_cleaned(spark, d))
 
     build.__name__ = name
     build.__doc__ = f"The {name} table built from the stored operational tables."

@@ -9,7 +9,7 @@ partition.  Only one count per partition reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.session import cut_lineage
@@ -17,6 +17,9 @@ from civicflow.session import cut_lineage
 _POS = "__pos"
 _PART = "__part"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
+# Member sets up to this many rows are numbered by one ordered window; their
+# size is checked first, so that task never holds more than this.
+SMALL_MEMBER_LIMIT = 200_000
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
@@ -41,6 +44,19 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return tagged.withColumn(name, key).drop(_POS)
 
 
+def number_materialized(
+    df: DataFrame, order: list[Column], name: str, small_limit: int = SMALL_MEMBER_LIMIT
+) -> DataFrame:
+    """Number the rows of an already materialised ``df`` 0.. in ``order``.
+
+    A checked-small input is numbered by one ordered window; a larger one by
+    the distributed sort of :func:`number_rows`.
+    """
+    if df.count() <= small_limit:
+        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+    return number_rows(df, order, name)
+
+
 def number_members(
     rows: DataFrame,
     member_cols: list[str],
@@ -57,8 +73,10 @@ def number_members(
     aggregation, for example the attribute value of the first row.
     """
     agg = F.min(first_seen) if ascending else F.max(first_seen)
-    members = rows.groupBy(*member_cols).agg(agg.alias("__first"), *(extra_aggs or []))
+    members = cut_lineage(
+        rows.groupBy(*member_cols).agg(agg.alias("__first"), *(extra_aggs or []))
+    )
     order = F.col("__first").asc() if ascending else F.col("__first").desc()
     tie = [F.col(c).asc_nulls_first() for c in member_cols]
-    numbered = number_rows(members, [order, *tie], key_name)
+    numbered = number_materialized(members, [order, *tie], key_name)
     return numbered.drop("__first")

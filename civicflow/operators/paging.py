@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from civicflow.operators.keys import number_rows
 
-NEWEST_FIRST = [F.col("created_date").desc(), F.col("unique_key").desc()]
+
+
+def newest_first() -> list[Column]:
+    """created_date descending, then unique_key descending."""
+    return [F.col("created_date").desc(), F.col("unique_key").desc()]
+
 TOP_K_ONE_TASK_LIMIT = 10_000
 
 
@@ -31,17 +36,17 @@ def page(df: DataFrame, offset: int, limit: int = 2000) -> DataFrame:
     """One page: rows at positions offset..offset+limit-1 plus ``position``."""
     if offset < 0 or limit < 1:
         raise ValueError("offset must be >= 0 and limit >= 1")
-    return _positioned(df, offset, limit, NEWEST_FIRST)
+    return _positioned(df, offset, limit, newest_first())
 
 
 def newest(df: DataFrame, size: int) -> DataFrame:
     """The first ``size`` rows in newest-first order (all rows if fewer)."""
-    return _positioned(df, 0, size, NEWEST_FIRST).drop("position")
+    return _positioned(df, 0, size, newest_first()).drop("position")
 
 
 def batches(df: DataFrame, batch_count: int, batch_size: int, first_batch: int = 1) -> DataFrame:
     """First ``batch_count × batch_size`` rows, tagged ``batch`` from ``first_batch``."""
-    picked = _positioned(df, 0, batch_count * batch_size, NEWEST_FIRST)
+    picked = _positioned(df, 0, batch_count * batch_size, newest_first())
     batch = (F.lit(first_batch) + F.floor(F.col("position") / batch_size)).cast("int")
     return picked.withColumn("batch", batch).drop("position")
 

@@ -1,0 +1,10 @@
+"""DuckDB SQL that states what selected queries return, for checking the Spark plans.
+
+Each statement reads the tables as views named after them (request_records,
+op_service_request, ...).  The SQL lives beside the code of the query it
+checks; this module only gathers it by query name.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}

@@ -15,7 +15,7 @@ from civicflow import schemas
 from civicflow.functions.text import classify_resolution
 from civicflow.functions.time import time_part_columns, wait_days
 from civicflow.operators.buckets import bucket_rare_categories
-from civicflow.operators.profile import category_distribution, null_profile
+from civicflow.operators.profiling import category_distribution, null_profile
 from civicflow.operators.scope import valid_wait
 from civicflow.session import cut_lineage
 from civicflow.sources.csv_io import write_csv

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civicflow import schemas
 from civicflow.operators import paging
 from civicflow.operators.keys import number_rows
-from civicflow.operators.profile import describe_timestamps, table_shape, time_range
+from civicflow.operators.profiling import describe_timestamps, table_shape, time_range
 from civicflow.operators.scope import DEFAULT_DATE_MAX
 from civicflow.plans import cleaning, operational, records, reports, warehouse
 from civicflow.session import cut_lineage
@@ -82,7 +82,7 @@ def write_backfill(
     limit = batches if stop_after is None else min(batches, stop_after)
     if done >= limit:
         return done
-    ranked = number_rows(rest, paging.NEWEST_FIRST, "__p").where(
+    ranked = number_rows(rest, paging.newest_first(), "__p").where(
         F.col("__p") < (limit - done) * size
     )
     ranked = cut_lineage(ranked.withColumn("batch", (F.lit(done + 1) + F.floor(F.col("__p") / size)).cast("int")))

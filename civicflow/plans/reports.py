@@ -87,21 +87,24 @@ def all_reports(star: dict[str, DataFrame], names: list[str] | None = None) -> D
     aggregated = joined.groupingSets(
         [[F.col(c) for c in s.groups] for s in specs.values()], *[F.col(c) for c in group_cols]
     ).agg(F.grouping_id(*group_cols).alias("__gid"), *moment_aggs(MEASURE))
-    parts = []
+    report_name = None
+    group_value = None
     for name, spec in specs.items():
-        gid = _grouping_id(group_cols, spec.groups)
-        value_col = spec.groups[0]
-        rows = aggregated.where((F.col("__gid") == gid) & F.col(value_col).isNotNull())
-        parts.append(rows.select(
-            F.lit(name).alias("report"),
-            F.col(value_col).cast("string").alias("group_value"),
-            (F.col("is_weekend") if "is_weekend" in spec.groups else F.lit(None)).cast("int").alias("is_weekend"),
-            "count", "stdev_waittime_hours", "mean_waittime_hours",
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        hit = F.col("__gid") == _grouping_id(group_cols, spec.groups)
+        value = F.col(spec.groups[0]).cast("string")
+        report_name = F.when(hit, F.lit(name)) if report_name is None else report_name.when(hit, F.lit(name))
+        group_value = F.when(hit, value) if group_value is None else group_value.when(hit, value)
+    weekend = F.lit(None).cast("int")
+    if "weekday_olap" in specs:
+        weekend_gid = _grouping_id(group_cols, specs["weekday_olap"].groups)
+        weekend = F.when(F.col("__gid") == weekend_gid, F.col("is_weekend")).cast("int")
+    tagged = aggregated.select(
+        report_name.alias("report"),
+        group_value.alias("group_value"),
+        weekend.alias("is_weekend"),
+        "count", "stdev_waittime_hours", "mean_waittime_hours",
+    )
+    return tagged.where(F.col("group_value").isNotNull())
 
 
 def _grouping_id(all_cols: list[str], present: tuple[str, ...]) -> int:

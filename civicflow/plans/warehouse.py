@@ -7,13 +7,13 @@ column is NULL are numbered first and then dropped, so their keys stay unused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow import schemas
 from civicflow.functions.time import calendar_columns
 from civicflow.operators.constraints import TableRules, assert_no_violations, find_violations
-from civicflow.operators.keys import number_members
+from civicflow.operators.keys import SMALL_MEMBER_LIMIT, number_rows
 from civicflow.operators.lookups import lookup, require
 from civicflow.session import cut_lineage
 from civicflow.sources import catalog
@@ -21,63 +21,135 @@ from civicflow.sources.csv_io import read_csv
 from civicflow.sources.tables import read_table, table_path
 
 
-def _members(cleaned: DataFrame, cols: list[str], key: str, extra=None) -> DataFrame:
-    return number_members(cleaned, cols, F.col("request_id"), key, ascending=True, extra_aggs=extra)
+LOCATION_DIM_COLUMNS = ["location_type", "board_id", "borough_name", "zip", "city"]
+
+# Member columns of each dimension, as named in the cleaned requests.
+DIMENSION_MEMBERS: dict[str, list[str]] = {
+    "dim_date": ["date"],
+    "dim_agency": ["agency_code"],
+    "dim_complaint": ["complaint_type", "complaint_descriptor"],
+    "dim_channel": ["channel"],
+    "dim_resolution": ["resolution_type"],
+    "dim_location": LOCATION_DIM_COLUMNS,
+}
+_MEMBER_COLUMNS = ["date"] + sorted(
+    {c for cols in DIMENSION_MEMBERS.values() for c in cols if c != "date"}
+)
+
+
+def dimension_members(cleaned: DataFrame) -> DataFrame:
+    """Members of all six dimensions from one scan of the cleaned requests.
+
+    Each request contributes one entry per dimension; entries are reduced
+    with map-side partial aggregation to (dim, member, first request id,
+    first agency name).  The result is written once to the checkpoint folder.
+    """
+    src = cleaned.select(
+        "request_id", "agency_name", F.to_date("created_timestamp").alias("date"),
+        *[c for c in _MEMBER_COLUMNS if c != "date"],
+    )
+    types = dict(src.dtypes)
+    entries = F.array(*[
+        F.struct(
+            F.lit(dim).alias("dim"),
+            *[(F.col(c) if c in cols else F.lit(None).cast(types[c])).alias(c) for c in _MEMBER_COLUMNS],
+        )
+        for dim, cols in DIMENSION_MEMBERS.items()
+    ])
+    exploded = src.select("request_id", "agency_name", F.explode(entries).alias("m")).select(
+        "request_id", "agency_name", "m.*"
+    )
+    members = exploded.groupBy("dim", *_MEMBER_COLUMNS).agg(
+        F.min("request_id").alias("__first"),
+        F.min_by("agency_name", "request_id").alias("agency_name"),
+    )
+    return cut_lineage(members)
+
+
+def numbered_members(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """Members of each dimension keyed 0.. by first appearance (smallest request_id).
+
+    A member's first request id is unique within its dimension, so it alone
+    fixes the order.  Dimensions of checked-small size are numbered by one
+    window per dimension; a larger one by the distributed sort.
+    """
+    members = dimension_members(cleaned)
+    counts = {r["dim"]: r["count"] for r in members.groupBy("dim").count().collect()}
+    small = [d for d in DIMENSION_MEMBERS if counts.get(d, 0) <= SMALL_MEMBER_LIMIT]
+    out: dict[str, DataFrame] = {}
+    if small:
+        window = Window.partitionBy("dim").orderBy(F.col("__first").asc())
+        numbered = cut_lineage(
+            members.where(F.col("dim").isin(small)).withColumn(
+                "__key", (F.row_number().over(window) - 1).cast("long")
+            )
+        )
+        for d in small:
+            out[d] = numbered.where(F.col("dim") == d)
+    for d in DIMENSION_MEMBERS:
+        if d not in out:
+            out[d] = number_rows(members.where(F.col("dim") == d), [F.col("__first").asc()], "__key")
+    return out
+
+
+def _shape(name: str, m: DataFrame) -> DataFrame:
+    """Project numbered members to the dimension's columns, dropping incomplete members."""
+    if name == "dim_date":
+        return m.select(F.col("__key").alias("date_key"), "date", *calendar_columns(F.col("date")))
+    if name == "dim_agency":
+        return m.where(F.col("agency_code").isNotNull() & F.col("agency_name").isNotNull()).select(
+            F.col("__key").alias("agency_key"), "agency_code", "agency_name"
+        )
+    if name == "dim_complaint":
+        return m.where(F.col("complaint_type").isNotNull()).select(
+            F.col("__key").alias("complaint_key"), "complaint_type",
+            F.col("complaint_descriptor").alias("descriptor"),
+        )
+    if name == "dim_channel":
+        return m.where(F.col("channel").isNotNull()).select(
+            F.col("__key").alias("channel_key"), F.col("channel").alias("channel_name")
+        )
+    if name == "dim_resolution":
+        return m.select(F.col("__key").alias("resolution_key"), "resolution_type")
+    return m.where(F.col("location_type").isNotNull()).select(
+        F.col("__key").alias("location_key"), "location_type", "board_id",
+        F.col("borough_name").alias("borough"), "zip", "city",
+    )
+
+
+def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """The six dimension tables of the star schema."""
+    return {name: _shape(name, m) for name, m in numbered_members(cleaned).items()}
 
 
 def dim_date(cleaned: DataFrame) -> DataFrame:
-    dated = cleaned.withColumn("date", F.to_date("created_timestamp"))
-    members = _members(dated, ["date"], "date_key")
-    return members.select("date_key", "date", *calendar_columns(F.col("date")))
+    """One row per observed creation date with calendar attributes."""
+    return build_dimensions(cleaned)["dim_date"]
 
 
 def dim_agency(cleaned: DataFrame) -> DataFrame:
-    first_name = F.min_by("agency_name", "request_id").alias("agency_name")
-    members = _members(cleaned, ["agency_code"], "agency_key", [first_name])
-    return members.where(
-        F.col("agency_code").isNotNull() & F.col("agency_name").isNotNull()
-    ).select("agency_key", "agency_code", "agency_name")
+    """One row per cleaned agency code with its first name; code and name required."""
+    return build_dimensions(cleaned)["dim_agency"]
 
 
 def dim_complaint(cleaned: DataFrame) -> DataFrame:
-    members = _members(cleaned, ["complaint_type", "complaint_descriptor"], "complaint_key")
-    return members.where(F.col("complaint_type").isNotNull()).select(
-        "complaint_key", "complaint_type", F.col("complaint_descriptor").alias("descriptor")
-    )
+    """One row per cleaned (type, descriptor); type required."""
+    return build_dimensions(cleaned)["dim_complaint"]
 
 
 def dim_channel(cleaned: DataFrame) -> DataFrame:
-    members = _members(cleaned, ["channel"], "channel_key")
-    return members.where(F.col("channel").isNotNull()).select(
-        "channel_key", F.col("channel").alias("channel_name")
-    )
+    """One row per cleaned channel."""
+    return build_dimensions(cleaned)["dim_channel"]
 
 
 def dim_resolution(cleaned: DataFrame) -> DataFrame:
-    members = _members(cleaned, ["resolution_type"], "resolution_key")
-    return members.select("resolution_key", "resolution_type")
-
-
-LOCATION_DIM_COLUMNS = ["location_type", "board_id", "borough_name", "zip", "city"]
+    """One row per observed resolution label."""
+    return build_dimensions(cleaned)["dim_resolution"]
 
 
 def dim_location(cleaned: DataFrame) -> DataFrame:
-    members = _members(cleaned, LOCATION_DIM_COLUMNS, "location_key")
-    return members.where(F.col("location_type").isNotNull()).select(
-        "location_key", "location_type", "board_id", F.col("borough_name").alias("borough"),
-        "zip", "city",
-    )
-
-
-def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "dim_date": dim_date(cleaned),
-        "dim_agency": dim_agency(cleaned),
-        "dim_complaint": dim_complaint(cleaned),
-        "dim_channel": dim_channel(cleaned),
-        "dim_resolution": dim_resolution(cleaned),
-        "dim_location": dim_location(cleaned),
-    }
+    """One row per (location_type, board_id, borough, zip, city); location_type required."""
+    return build_dimensions(cleaned)["dim_location"]
 
 
 def fact_service_request(cleaned: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -92,19 +164,19 @@ def fact_service_request(cleaned: DataFrame, dims: dict[str, DataFrame]) -> Data
         "request_id", F.to_date("created_timestamp").alias("__date"), "agency_code",
         "complaint_type", "channel", "resolution_type", *LOCATION_DIM_COLUMNS, "waittime",
     )
-    facts = lookup(facts, dims["dim_date"], {"__date": "date"}, "date_key")
+    facts = lookup(facts, dims["dim_date"], {"__date": "date"}, "date_key", unique=True)
     facts = require(facts, "date_key", "dim_date")
-    facts = lookup(facts, dims["dim_agency"], {"agency_code": "agency_code"}, "agency_key")
+    facts = lookup(facts, dims["dim_agency"], {"agency_code": "agency_code"}, "agency_key", unique=True)
     facts = require(facts, "agency_key", "dim_agency")
-    facts = lookup(facts, dims["dim_channel"], {"channel": "channel_name"}, "channel_key")
+    facts = lookup(facts, dims["dim_channel"], {"channel": "channel_name"}, "channel_key", unique=True)
     facts = require(facts, "channel_key", "dim_channel")
     resolution = F.broadcast(dims["dim_resolution"])  # at most one member per label
-    facts = lookup(facts, resolution, {"resolution_type": "resolution_type"}, "resolution_key")
+    facts = lookup(facts, resolution, {"resolution_type": "resolution_type"}, "resolution_key", unique=True)
     facts = require(facts, "resolution_key", "dim_resolution")
     facts = lookup(facts, dims["dim_complaint"], {"complaint_type": "complaint_type"}, "complaint_key")
     loc_on = {"location_type": "location_type", "board_id": "board_id",
               "borough_name": "borough", "zip": "zip", "city": "city"}
-    facts = lookup(facts, dims["dim_location"], loc_on, "location_key")
+    facts = lookup(facts, dims["dim_location"], loc_on, "location_key", unique=True)
     return facts.select(
         F.col("request_id").alias("fact_id"), "date_key", "agency_key", "complaint_key",
         "location_key", "channel_key", "resolution_key",
@@ -114,9 +186,12 @@ def fact_service_request(cleaned: DataFrame, dims: dict[str, DataFrame]) -> Data
 
 
 def build_star(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """All seven star tables as DataFrames; the cleaned input is read once."""
-    cleaned = cut_lineage(cleaned)
-    dims = {name: cut_lineage(df) for name, df in build_dimensions(cleaned).items()}
+    """All seven star tables as DataFrames.
+
+    ``cleaned`` is read by the member scan and by the fact, so pass a
+    materialised frame (see :func:`civicflow.session.cut_lineage`).
+    """
+    dims = build_dimensions(cleaned)
     return {**dims, "fact_service_request": fact_service_request(cleaned, dims)}
 
 
@@ -161,7 +236,7 @@ def build_warehouse(
         raise ValueError("the star schema is rebuilt whole: use overwrite or error")
     paths = {name: table_path(output_dir, name) for name in schemas.STAR_LOAD_ORDER}
     catalog.create_tables(spark, paths, schemas.STAR_TABLES)
-    cleaned = read_csv(spark, cleaned_path, schemas.CLEANED_SCHEMA)
+    cleaned = cut_lineage(read_csv(spark, cleaned_path, schemas.CLEANED_SCHEMA))
     star = build_star(cleaned)
     star["fact_service_request"] = cut_lineage(star["fact_service_request"])
     assert_no_violations(star_violations(spark, star))
