@@ -24,6 +24,7 @@ from civicflow.operators.scope import valid_wait
 from civicflow.plans import cleaning, extract, operational, records, reports, warehouse
 from civicflow.session import cut_lineage, work_dir
 from civicflow.sources import catalog, csv_io, pages as page_source, tables
+from civicflow.streaming import records as stream_jobs
 
 
 def _records(spark: SparkSession, d: str) -> DataFrame:
@@ -473,3 +474,40 @@ def wait_quartiles_by_channel(spark: SparkSession, d: str) -> DataFrame:
 def approx_wait_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Approximate wait-hour percentiles per complaint type."""
     return reports.approx_wait_quantiles(_star(spark, d))
+
+
+# --- streams ---------------------------------------------------------------
+
+def _upserted(spark: SparkSession, d: str) -> str:
+    out = work_dir(spark, "stream-upsert")
+    stream_jobs.upsert_records(spark, tables.table_path(d, tables.LANDED_RECORDS), out)
+    return out
+
+
+def stream_upsert_requests(spark: SparkSession, d: str) -> DataFrame:
+    """Current table kept by streaming the landed records, one row per request."""
+    return stream_jobs.current_records(spark, _upserted(spark, d))
+
+
+def stream_channel_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Wait statistics per channel maintained over the landed stream."""
+    return stream_jobs.channel_stats(spark, _upserted(spark, d))
+
+
+def stream_daily_intake(spark: SparkSession, d: str) -> DataFrame:
+    """Requests per creation day and complaint type over the landed stream."""
+    return stream_jobs.daily_intake(spark, _upserted(spark, d))
+
+
+def stream_late_records(spark: SparkSession, d: str) -> DataFrame:
+    """Landing delay per landing day over the landed stream."""
+    out = work_dir(spark, "stream-late")
+    stream_jobs.late_records(spark, tables.table_path(d, tables.LANDED_RECORDS), out)
+    return stream_jobs.late_by_day(spark, out)
+
+
+def stream_ingest_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Typed records ingested from the raw pages as a stream."""
+    out = work_dir(spark, "stream-pages")
+    stream_jobs.ingest_pages(spark, tables.table_path(d, tables.API_PAGES), out)
+    return stream_jobs.ingested_records(spark, out)
