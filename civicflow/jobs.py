@@ -511,3 +511,213 @@ def stream_ingest_pages(spark: SparkSession, d: str) -> DataFrame:
     out = work_dir(spark, "stream-pages")
     stream_jobs.ingest_pages(spark, tables.table_path(d, tables.API_PAGES), out)
     return stream_jobs.ingested_records(spark, out)
+
+
+# --- reference SQL -----------------------------------------------------------
+# DuckDB statements over the tables registered as views under their names.
+# They state independently what the queries above return.
+
+LATEST_RECORD_VERSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY fetched_at DESC) AS rn
+  FROM request_records
+) WHERE rn = 1
+"""
+
+FILTER_SCOPE_SQL = f"""
+SELECT * FROM ({LATEST_RECORD_VERSIONS_SQL})
+WHERE agency = 'NYPD' AND status = 'Closed' AND created_date < TIMESTAMP '2026-01-01 00:00:00'
+"""
+
+QUARANTINE_REQUESTS_SQL = f"""
+SELECT unique_key, created_date,
+  CASE
+    WHEN NOT coalesce(agency = 'NYPD' AND status = 'Closed'
+                      AND created_date < TIMESTAMP '2026-01-01 00:00:00', false) THEN 'out_of_scope'
+    WHEN closed_date IS NULL THEN 'missing_closed_date'
+    WHEN closed_date < created_date THEN 'negative_wait'
+    WHEN resolution_description IS NULL OR resolution_description IN (
+      '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+      '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN 'missing_resolution'
+  END AS reason
+FROM ({LATEST_RECORD_VERSIONS_SQL})
+"""
+
+DUPLICATE_RECORDS_SQL = """
+SELECT unique_key, count(*) AS copies, count(DISTINCT r) AS versions,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM (SELECT unique_key, fetched_at, request_records AS r FROM request_records)
+GROUP BY unique_key HAVING count(*) >= 2
+"""
+
+PREVIEW_ROWS_SQL = f"SELECT * FROM ({FILTER_SCOPE_SQL}) ORDER BY unique_key LIMIT 5"
+
+FIRST_AGENCY_NAME_SQL = f"""
+SELECT agency AS agency_code, arg_max(agency_name, (created_date, unique_key)) AS agency_name
+FROM ({FILTER_SCOPE_SQL}) GROUP BY agency
+"""
+
+TIME_RANGE_SQL = f"""
+SELECT min(created_date) AS earliest, max(created_date) AS latest,
+  strftime(min(created_date), '%Y-%m-%dT%H:%M:%S')
+  || CASE WHEN epoch_us(min(created_date)) % 1000000 <> 0
+          THEN '.' || lpad(CAST(epoch_us(min(created_date)) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+  AS earliest_cursor
+FROM ({FILTER_SCOPE_SQL})
+"""
+
+VALUE_COUNTS_SQL = f"""
+SELECT value, count, CAST(rank() OVER (ORDER BY count DESC) AS INTEGER) AS rank FROM (
+  SELECT complaint_type AS value, count(*) AS count FROM ({FILTER_SCOPE_SQL})
+  WHERE complaint_type IS NOT NULL GROUP BY complaint_type)
+"""
+
+CALENDAR_ATTRIBUTES_SQL = """
+SELECT d AS date, strftime(d, '%Y-%m-%d') AS date_text, CAST(year(d) AS INTEGER) AS year,
+  CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+  CAST(isodow(d) - 1 AS INTEGER) AS weekday, CAST(CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend
+FROM (SELECT DISTINCT CAST(created_date AS DATE) AS d FROM request_records WHERE created_date IS NOT NULL)
+"""
+
+FILTER_VALID_WAIT_SQL = """
+SELECT request_id, created_timestamp, closed_timestamp,
+  trunc(date_diff('microsecond', created_timestamp, closed_timestamp) / 1000000) / 86400.0 AS waittime_days
+FROM op_service_request
+WHERE closed_timestamp IS NOT NULL AND closed_timestamp >= created_timestamp
+"""
+
+DROP_MISSING_RESOLUTION_SQL = "SELECT * FROM op_service_request WHERE resolution_description IS NOT NULL"
+
+WAIT_TIMES_SQL = """
+SELECT request_id, w AS wait_time_days, w * 24 AS wait_time_hours FROM (
+  SELECT request_id,
+    trunc(date_diff('microsecond', created_timestamp, closed_timestamp) / 1000000) / 86400.0 AS w
+  FROM op_service_request)
+"""
+
+TIME_PARTS_SQL = """
+SELECT request_id,
+  CAST(year(created_timestamp) AS INTEGER) AS created_year, CAST(month(created_timestamp) AS INTEGER) AS created_month,
+  CAST(day(created_timestamp) AS INTEGER) AS created_day, CAST(hour(created_timestamp) AS INTEGER) AS created_hour,
+  CAST(isodow(created_timestamp) - 1 AS INTEGER) AS created_weekday,
+  CAST(year(closed_timestamp) AS INTEGER) AS closed_year, CAST(month(closed_timestamp) AS INTEGER) AS closed_month,
+  CAST(day(closed_timestamp) AS INTEGER) AS closed_day, CAST(hour(closed_timestamp) AS INTEGER) AS closed_hour,
+  CAST(isodow(closed_timestamp) - 1 AS INTEGER) AS closed_weekday
+FROM op_service_request
+"""
+
+# The outcome rules written out as one CASE over the lower-cased text t.
+RESOLUTION_CASE_SQL = """CASE
+  WHEN contains(t, 'issued a summons') OR contains(t, 'summons was issued')
+    OR contains(t, 'police issued a summons') OR contains(t, 'made an arrest')
+    OR contains(t, 'police made an arrest') THEN 'ENFORCEMENT_ACTION'
+  WHEN contains(t, 'referred to the department of homeless services') OR contains(t, 'referred to dhs')
+    OR contains(t, 'does not fall under the police department''s jurisdiction')
+    OR contains(t, 'does not fall under the jurisdiction') OR contains(t, 'not under the jurisdiction')
+    THEN 'REFERRED_TO_OTHER_AGENCY'
+  WHEN contains(t, 'unable to gain entry') OR contains(t, 'insufficient contact information')
+    OR contains(t, 'cannot be processed at this time') OR contains(t, 'can not be processed at this time')
+    THEN 'UNABLE_TO_COMPLETE_INVESTIGATION'
+  WHEN contains(t, 'has been received and assigned') OR contains(t, 'additional information will be available later')
+    OR contains(t, 'complaint has been received') THEN 'PENDING_INCOMPLETE'
+  WHEN contains(t, 'a report was prepared') OR contains(t, 'police department reviewed your complaint')
+    OR contains(t, 'provided additional information') THEN 'ADMINISTRATIVE_INFORMATIONAL'
+  WHEN contains(t, 'condition was corrected') OR contains(t, 'took action to fix the condition')
+    OR contains(t, 'those responsible for the condition were gone') OR contains(t, 'requested a tow truck')
+    OR contains(t, 'another specific tow is required') THEN 'CONDITION_RESOLVED_NO_ENFORCEMENT'
+  WHEN contains(t, 'police action was not necessary') OR contains(t, 'tow request was not necessary')
+    THEN 'POLICE_RESPONSE_NO_ACTION'
+  ELSE 'NO_VIOLATION_FOUND'
+END"""
+
+CLASSIFY_RESOLUTION_SQL = f"""
+SELECT request_id, {RESOLUTION_CASE_SQL} AS resolution_type
+FROM (SELECT request_id, lower(resolution_description) AS t FROM op_service_request
+      WHERE resolution_description IS NOT NULL)
+"""
+
+DENORMALIZE_REQUESTS_SQL = """
+SELECT sr.request_id, sr.created_timestamp, sr.closed_timestamp, sr.resolution_action_updated_timestamp,
+  sr.status, sr.channel, sr.resolution_description, a.agency_code, a.agency_name,
+  c.complaint_type, c.descriptor AS complaint_descriptor, l.board_id, l.zip, l.city, l.latitude,
+  l.longitude, l.x_coordinate_state_plane, l.y_coordinate_state_plane, l.location_type,
+  l.incident_address, l.street_name, l.cross_street_1, l.cross_street_2, l.intersection_street_1,
+  l.intersection_street_2, l.landmark, l.bbl, b.borough_name, p.park_facility_name, p.park_borough
+FROM op_service_request sr
+LEFT JOIN op_agency a ON sr.agency_id = a.agency_id
+LEFT JOIN op_complaint c ON sr.complaint_id = c.complaint_id
+LEFT JOIN op_location l ON sr.location_id = l.location_id
+LEFT JOIN op_borough b ON l.borough_id = b.borough_id
+LEFT JOIN op_park p ON sr.park_id = p.park_id
+"""
+
+HOT_LOCATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, location_id) AS INTEGER) AS rank,
+  location_id, requests, requests / (SELECT count(*) FROM op_service_request) AS share
+FROM (SELECT location_id, count(*) AS requests FROM op_service_request
+      WHERE location_id IS NOT NULL GROUP BY location_id)
+ORDER BY requests DESC, location_id LIMIT 20
+"""
+
+LOOKUP_COMPLAINT_SQL = f"""
+SELECT s.unique_key, s.complaint_type, m.complaint_id FROM ({FILTER_SCOPE_SQL}) s
+LEFT JOIN (SELECT complaint_type, max(complaint_id) AS complaint_id FROM op_complaint GROUP BY 1) m
+  ON s.complaint_type = m.complaint_type
+"""
+
+LOOKUP_PARK_SQL = f"""
+SELECT s.unique_key, s.park_facility_name, m.park_id FROM ({FILTER_SCOPE_SQL}) s
+LEFT JOIN (SELECT park_facility_name, max(park_id) AS park_id FROM op_park GROUP BY 1) m
+  ON s.park_facility_name = m.park_facility_name
+"""
+
+# Cleaned requests with the report columns bucketed over the kept rows.
+_KEPT_SQL = f"""
+SELECT d.*, trunc(date_diff('microsecond', created_timestamp, closed_timestamp) / 1000000) / 3600.0 AS hours,
+  lower(resolution_description) AS t
+FROM ({DENORMALIZE_REQUESTS_SQL}) d
+WHERE closed_timestamp >= created_timestamp AND resolution_description IS NOT NULL
+"""
+
+
+def _bucketed(column: str) -> str:
+    return f"""CASE WHEN {column} IS NULL THEN NULL
+  WHEN (SELECT count(*) FROM kept k2 WHERE k2.{column} = kept.{column}) > 100 THEN upper({column})
+  WHEN upper({column}) = 'UNSPECIFIED' THEN 'UNSPECIFIED' ELSE 'OTHER' END"""
+
+
+_CLEANED_SQL = f"""
+WITH kept AS ({_KEPT_SQL})
+SELECT request_id, hours, created_timestamp,
+  {_bucketed('channel')} AS channel_name,
+  {_bucketed('complaint_type')} AS complaint_type,
+  {RESOLUTION_CASE_SQL} AS resolution_type
+FROM kept
+"""
+
+CHANNEL_OLAP_SQL = f"""
+SELECT count(*) AS count, stddev_pop(hours) AS stdev_waittime_hours, avg(hours) AS mean_waittime_hours,
+  channel_name FROM ({_CLEANED_SQL}) GROUP BY channel_name
+"""
+
+COMPLAINT_OLAP_SQL = f"""
+SELECT count(*) AS count, stddev_pop(hours) AS stdev_waittime_hours, avg(hours) AS mean_waittime_hours,
+  complaint_type FROM ({_CLEANED_SQL}) WHERE complaint_type IS NOT NULL GROUP BY complaint_type
+"""
+
+RESOLUTION_OLAP_SQL = f"""
+SELECT count(*) AS count, stddev_pop(hours) AS stdev_waittime_hours, avg(hours) AS mean_waittime_hours,
+  resolution_type FROM ({_CLEANED_SQL}) GROUP BY resolution_type
+"""
+
+MONTH_OLAP_SQL = f"""
+SELECT count(*) AS count, stddev_pop(hours) AS stdev_waittime_hours, avg(hours) AS mean_waittime_hours,
+  CAST(month(created_timestamp) AS INTEGER) AS month FROM ({_CLEANED_SQL}) GROUP BY 4
+"""
+
+WEEKDAY_OLAP_SQL = f"""
+SELECT count(*) AS count, stddev_pop(hours) AS stdev_waittime_hours, avg(hours) AS mean_waittime_hours,
+  CAST(isodow(created_timestamp) - 1 AS INTEGER) AS weekday,
+  CAST(CASE WHEN isodow(created_timestamp) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend
+FROM ({_CLEANED_SQL}) GROUP BY 4, 5
+"""
