@@ -184,38 +184,41 @@ def read_request_csv(spark: SparkSession, d: str) -> DataFrame:
 # --- operational layer ----------------------------------------------------
 
 def _loader_rows(spark: SparkSession, d: str) -> DataFrame:
-    return records.loader_input(_records(spark, d))
+    return cut_lineage(records.loader_input(_records(spark, d)))
+
+
+def _oltp(spark: SparkSession, d: str) -> dict[str, DataFrame]:
+    return operational.build_operational(_loader_rows(spark, d))
 
 
 def oltp_agency(spark: SparkSession, d: str) -> DataFrame:
     """Agency table of a fresh load."""
-    return operational.agency_table(_loader_rows(spark, d))
+    return _oltp(spark, d)["agency"]
 
 
 def oltp_borough(spark: SparkSession, d: str) -> DataFrame:
     """Borough table of a fresh load."""
-    return operational.borough_table(_loader_rows(spark, d))
+    return _oltp(spark, d)["borough"]
 
 
 def oltp_complaint(spark: SparkSession, d: str) -> DataFrame:
     """Complaint table of a fresh load."""
-    return operational.complaint_table(_loader_rows(spark, d))
+    return _oltp(spark, d)["complaint"]
 
 
 def oltp_park(spark: SparkSession, d: str) -> DataFrame:
     """Park table of a fresh load."""
-    return operational.park_table(_loader_rows(spark, d))
+    return _oltp(spark, d)["park"]
 
 
 def oltp_location(spark: SparkSession, d: str) -> DataFrame:
     """Location table of a fresh load."""
-    rows = _loader_rows(spark, d)
-    return operational.location_table(rows, operational.borough_table(rows))
+    return _oltp(spark, d)["location"]
 
 
 def oltp_service_request(spark: SparkSession, d: str) -> DataFrame:
     """Request table of a fresh load with its four foreign keys."""
-    return operational.build_operational(_loader_rows(spark, d))["service_request"]
+    return _oltp(spark, d)["service_request"]
 
 
 def normalize_requests(spark: SparkSession, d: str) -> DataFrame:
@@ -553,7 +556,7 @@ GROUP BY unique_key HAVING count(*) >= 2
 PREVIEW_ROWS_SQL = f"SELECT * FROM ({FILTER_SCOPE_SQL}) ORDER BY unique_key LIMIT 5"
 
 FIRST_AGENCY_NAME_SQL = f"""
-SELECT agency AS agency_code, arg_max(agency_name, (created_date, unique_key)) AS agency_name
+SELECT agency AS agency_code, arg_max_null(agency_name, (created_date, unique_key)) AS agency_name
 FROM ({FILTER_SCOPE_SQL}) GROUP BY agency
 """
 
@@ -721,3 +724,284 @@ SELECT count(*) AS count, stddev_pop(hours) AS stdev_waittime_hours, avg(hours)
   CAST(CASE WHEN isodow(created_timestamp) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend
 FROM ({_CLEANED_SQL}) GROUP BY 4, 5
 """
+
+_TOKENS_SQL = """('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+  '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"""
+
+# First run of characters that are not white space (Unicode white space included).
+_BOARD_SQL = (
+    r"nullif(regexp_extract(community_board, '([^\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}"
+    r"\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+)', 1), '')"
+)
+
+_TEXT_FIELDS = [
+    "agency", "agency_name", "complaint_type", "descriptor", "location_type", "status",
+    "community_board", "borough", "open_data_channel_type", "park_facility_name", "park_borough",
+    "incident_zip", "incident_address", "street_name", "cross_street_1", "cross_street_2",
+    "intersection_street_1", "intersection_street_2", "city", "landmark", "bbl",
+    "resolution_description",
+]
+
+# The in-scope extract as the loaders read it back from CSV (tokens become NULL).
+_LOADER_SQL = (
+    "SELECT unique_key, created_date, closed_date, resolution_action_updated_date, fetched_at, "
+    "latitude, longitude, x_coordinate_state_plane, y_coordinate_state_plane, "
+    + ", ".join(f"CASE WHEN {c} IN {_TOKENS_SQL} THEN NULL ELSE {c} END AS {c}" for c in _TEXT_FIELDS)
+    + f" FROM ({FILTER_SCOPE_SQL})"
+)
+
+_RAW_PLACE = (
+    "borough, community_board, incident_zip, city, latitude, longitude, x_coordinate_state_plane, "
+    "y_coordinate_state_plane, location_type, incident_address, street_name, cross_street_1, "
+    "cross_street_2, intersection_street_1, intersection_street_2, landmark, bbl"
+)
+
+_OLTP_CTES = f"""
+r AS ({_LOADER_SQL}),
+ob AS (SELECT row_number() OVER (ORDER BY f DESC) - 1 AS borough_id, borough AS borough_name
+       FROM (SELECT borough, max((created_date, unique_key)) AS f FROM r GROUP BY borough)),
+oa AS (SELECT row_number() OVER (ORDER BY f DESC) - 1 AS agency_id, agency AS agency_code, agency_name
+       FROM (SELECT agency, arg_max_null(agency_name, (created_date, unique_key)) AS agency_name,
+                    max((created_date, unique_key)) AS f FROM r GROUP BY agency)),
+oc AS (SELECT row_number() OVER (ORDER BY f DESC) - 1 AS complaint_id, complaint_type, descriptor
+       FROM (SELECT complaint_type, descriptor, max((created_date, unique_key)) AS f FROM r GROUP BY ALL)),
+op AS (SELECT row_number() OVER (ORDER BY f DESC) - 1 AS park_id, park_facility_name, park_borough
+       FROM (SELECT park_facility_name, park_borough, max((created_date, unique_key)) AS f FROM r GROUP BY ALL)),
+ol AS (SELECT row_number() OVER (ORDER BY m.f DESC) - 1 AS location_id, ob.borough_id, {_BOARD_SQL} AS board_id,
+         incident_zip AS zip, city, latitude, longitude, x_coordinate_state_plane, y_coordinate_state_plane,
+         location_type, incident_address, street_name, cross_street_1, cross_street_2,
+         intersection_street_1, intersection_street_2, landmark, bbl, community_board, m.borough
+       FROM (SELECT {_RAW_PLACE}, max((created_date, unique_key)) AS f FROM r GROUP BY ALL) m
+       LEFT JOIN ob ON m.borough = ob.borough_name)
+"""
+
+OLTP_AGENCY_SQL = f"WITH {_OLTP_CTES} SELECT * FROM oa"
+OLTP_BOROUGH_SQL = f"WITH {_OLTP_CTES} SELECT * FROM ob"
+OLTP_COMPLAINT_SQL = f"WITH {_OLTP_CTES} SELECT * FROM oc"
+OLTP_PARK_SQL = f"WITH {_OLTP_CTES} SELECT * FROM op"
+OLTP_LOCATION_SQL = f"WITH {_OLTP_CTES} SELECT * FROM ol"
+
+_MATCH_16 = [
+    "borough_id", "board_id", "zip", "city", "latitude", "longitude", "x_coordinate_state_plane",
+    "y_coordinate_state_plane", "incident_address", "street_name", "cross_street_1", "cross_street_2",
+    "intersection_street_1", "intersection_street_2", "landmark", "bbl",
+]
+_MATCH_ON = " AND ".join(f"q.{c} IS NOT DISTINCT FROM lm.{c}" for c in _MATCH_16)
+_PLACED_COLUMNS = (
+    "p_borough_id AS borough_id, " + _BOARD_SQL + " AS board_id, incident_zip AS zip, city, latitude, longitude, "
+    "x_coordinate_state_plane, y_coordinate_state_plane, incident_address, street_name, cross_street_1, "
+    "cross_street_2, intersection_street_1, intersection_street_2, landmark, bbl"
+)
+
+OLTP_SERVICE_REQUEST_SQL = f"""
+WITH {_OLTP_CTES},
+q AS (SELECT r.unique_key, r.created_date, r.closed_date, r.resolution_action_updated_date, r.status,
+             r.open_data_channel_type, r.resolution_description, r.agency, r.complaint_type,
+             r.park_facility_name, {_PLACED_COLUMNS.replace('p_borough_id', 'ob.borough_id')}
+      FROM r LEFT JOIN ob ON r.borough = ob.borough_name),
+lm AS (SELECT {', '.join(_MATCH_16)}, max(location_id) AS location_id FROM ol GROUP BY ALL)
+SELECT q.unique_key AS request_id, q.created_date AS created_timestamp, q.closed_date AS closed_timestamp,
+  q.resolution_action_updated_date AS resolution_action_updated_timestamp, q.status,
+  q.open_data_channel_type AS channel, oa.agency_id, cm.complaint_id, lm.location_id, pm.park_id,
+  q.resolution_description
+FROM q
+LEFT JOIN oa ON q.agency = oa.agency_code
+LEFT JOIN (SELECT complaint_type, max(complaint_id) AS complaint_id FROM oc GROUP BY 1) cm
+  ON q.complaint_type = cm.complaint_type
+LEFT JOIN (SELECT park_facility_name, max(park_id) AS park_id FROM op GROUP BY 1) pm
+  ON q.park_facility_name = pm.park_facility_name
+LEFT JOIN lm ON {_MATCH_ON}
+"""
+
+_STORED_LOOKUP = f"""
+q AS (SELECT s.*, {_PLACED_COLUMNS.replace('p_borough_id', 'b.borough_id')}
+      FROM ({FILTER_SCOPE_SQL}) s
+      LEFT JOIN (SELECT borough_name, max(borough_id) AS borough_id FROM op_borough GROUP BY 1) b
+        ON s.borough = b.borough_name),
+lm AS (SELECT {', '.join(_MATCH_16)}, max(location_id) AS location_id FROM op_location GROUP BY ALL)
+"""
+
+LOOKUP_LOCATION_SQL = f"WITH {_STORED_LOOKUP} SELECT q.unique_key, lm.location_id FROM q LEFT JOIN lm ON {_MATCH_ON}"
+
+UNMATCHED_LOCATIONS_SQL = f"""
+WITH {_STORED_LOOKUP}
+SELECT q.unique_key, q.borough, q.community_board, q.incident_zip, q.incident_address,
+  q.intersection_street_1, q.city
+FROM q LEFT JOIN lm ON {_MATCH_ON} WHERE lm.location_id IS NULL
+"""
+
+INSERT_OR_IGNORE_REQUESTS_SQL = f"""
+SELECT unique_key AS request_id, created_date AS created_timestamp, closed_date AS closed_timestamp,
+  resolution_action_updated_date AS resolution_action_updated_timestamp, status,
+  open_data_channel_type AS channel, resolution_description
+FROM ({_LOADER_SQL}) r
+WHERE created_date IS NOT NULL AND unique_key NOT IN (SELECT request_id FROM op_service_request)
+"""
+
+LATEST_REQUESTS_SQL = f"SELECT * FROM ({FILTER_SCOPE_SQL}) ORDER BY created_date DESC, unique_key DESC LIMIT 50000"
+
+BACKFILL_REQUESTS_SQL = f"""
+SELECT * EXCLUDE (p), CAST(1 + floor(p / 50000) AS INTEGER) AS batch FROM (
+  SELECT *, row_number() OVER (ORDER BY created_date DESC, unique_key DESC) - 1 AS p FROM ({FILTER_SCOPE_SQL}))
+WHERE p < 600000
+"""
+
+PAGE_REQUESTS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (ORDER BY created_date DESC, unique_key DESC) - 1 AS position
+  FROM ({FILTER_SCOPE_SQL}))
+WHERE position < 2000
+"""
+
+EXTRACT_BOARD_ID_SQL = f"SELECT community_board, {_BOARD_SQL} AS board_id FROM (SELECT DISTINCT community_board FROM request_records)"
+
+_CATEGORY_NAMES = [
+    "agency_code", "agency_name", "complaint_type", "complaint_descriptor", "location_type",
+    "board_id", "borough_name", "channel", "park_facility_name", "park_borough", "city",
+]
+
+_KEPT_FULL_SQL = f"""
+SELECT d.*, trunc(date_diff('microsecond', created_timestamp, closed_timestamp) / 1000000) / 86400.0 AS waittime
+FROM ({DENORMALIZE_REQUESTS_SQL}) d
+WHERE closed_timestamp >= created_timestamp AND resolution_description IS NOT NULL
+"""
+
+_CLEANED_FULL_SQL = f"""
+WITH kept AS ({_KEPT_FULL_SQL})
+SELECT request_id, created_timestamp, waittime, waittime * 24 AS hours, latitude IS NOT NULL AS has_precise_location, zip,
+  {', '.join(_bucketed(c) + ' AS ' + c for c in _CATEGORY_NAMES)},
+  (SELECT {RESOLUTION_CASE_SQL} FROM (SELECT lower(resolution_description) AS t)) AS resolution_type
+FROM kept
+"""
+
+BUCKET_RARE_CATEGORIES_SQL = f"SELECT request_id, {', '.join(_CATEGORY_NAMES)} FROM ({_CLEANED_FULL_SQL})"
+
+NULL_PROFILE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_share FROM kept"
+    for c in [
+        "request_id", "created_timestamp", "closed_timestamp", "resolution_action_updated_timestamp",
+        "status", "channel", "resolution_description", "agency_code", "agency_name", "complaint_type",
+        "complaint_descriptor", "board_id", "zip", "city", "latitude", "longitude",
+        "x_coordinate_state_plane", "y_coordinate_state_plane", "location_type", "incident_address",
+        "street_name", "cross_street_1", "cross_street_2", "intersection_street_1",
+        "intersection_street_2", "landmark", "bbl", "borough_name", "park_facility_name",
+        "park_borough", "waittime",
+    ]
+) + ") WHERE null_count > 0"
+NULL_PROFILE_SQL = f"WITH kept AS ({_KEPT_FULL_SQL}) {NULL_PROFILE_SQL}"
+
+CATEGORY_DISTRIBUTION_SQL = f"""
+WITH cl AS ({_CLEANED_FULL_SQL}),
+v AS ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, {c} AS value FROM cl WHERE {c} IS NOT NULL" for c in _CATEGORY_NAMES)}),
+c AS (SELECT column_name, value, count(*) AS count FROM v GROUP BY ALL),
+t AS (SELECT column_name, count(*) AS n, sum(count) AS total FROM c GROUP BY 1)
+SELECT c.column_name, c.value, c.count, c.count / t.total AS share
+FROM c JOIN t ON c.column_name = t.column_name WHERE t.n <= 10
+"""
+
+PRECISE_LOCATION_SHARE_SQL = f"""
+SELECT borough_name, count(*) AS requests, count(*) FILTER (WHERE has_precise_location) AS precise,
+  count(*) FILTER (WHERE has_precise_location) / count(*) AS share
+FROM ({_CLEANED_FULL_SQL}) GROUP BY borough_name
+"""
+
+_DIMS_CTES = f"""
+cl AS ({_CLEANED_FULL_SQL}),
+dd AS (SELECT row_number() OVER (ORDER BY f) - 1 AS date_key, d AS date
+       FROM (SELECT CAST(created_timestamp AS DATE) AS d, min(request_id) AS f FROM cl GROUP BY 1)),
+da AS (SELECT * FROM (SELECT row_number() OVER (ORDER BY f) - 1 AS agency_key, agency_code, agency_name
+       FROM (SELECT agency_code, arg_min_null(agency_name, request_id) AS agency_name, min(request_id) AS f
+             FROM cl GROUP BY 1)) WHERE agency_code IS NOT NULL AND agency_name IS NOT NULL),
+dc AS (SELECT * FROM (SELECT row_number() OVER (ORDER BY f) - 1 AS complaint_key, complaint_type,
+       complaint_descriptor AS descriptor
+       FROM (SELECT complaint_type, complaint_descriptor, min(request_id) AS f FROM cl GROUP BY ALL))
+       WHERE complaint_type IS NOT NULL),
+dh AS (SELECT * FROM (SELECT row_number() OVER (ORDER BY f) - 1 AS channel_key, channel AS channel_name
+       FROM (SELECT channel, min(request_id) AS f FROM cl GROUP BY 1)) WHERE channel_name IS NOT NULL),
+dr AS (SELECT row_number() OVER (ORDER BY f) - 1 AS resolution_key, resolution_type
+       FROM (SELECT resolution_type, min(request_id) AS f FROM cl GROUP BY 1)),
+dl AS (SELECT * FROM (SELECT row_number() OVER (ORDER BY f) - 1 AS location_key, location_type, board_id,
+       borough_name AS borough, zip, city
+       FROM (SELECT location_type, board_id, borough_name, zip, city, min(request_id) AS f FROM cl GROUP BY ALL))
+       WHERE location_type IS NOT NULL),
+fact AS (
+  SELECT cl.request_id AS fact_id, dd.date_key, da.agency_key, cm.complaint_key, dl.location_key,
+    dh.channel_key, dr.resolution_key, cl.waittime * 24 AS wait_time_hours, cl.waittime AS wait_time_days
+  FROM cl
+  LEFT JOIN dd ON CAST(cl.created_timestamp AS DATE) = dd.date
+  LEFT JOIN da ON cl.agency_code = da.agency_code
+  LEFT JOIN (SELECT complaint_type, max(complaint_key) AS complaint_key FROM dc GROUP BY 1) cm
+    ON cl.complaint_type = cm.complaint_type
+  LEFT JOIN dl ON cl.location_type = dl.location_type AND cl.board_id = dl.board_id
+    AND cl.borough_name = dl.borough AND cl.zip = dl.zip AND cl.city = dl.city
+  LEFT JOIN dh ON cl.channel = dh.channel_name
+  LEFT JOIN dr ON cl.resolution_type = dr.resolution_type)
+"""
+
+DIM_DATE_SQL = f"""WITH {_DIMS_CTES}
+SELECT date_key, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+  CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) - 1 AS INTEGER) AS weekday,
+  CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend FROM dd"""
+DIM_AGENCY_SQL = f"WITH {_DIMS_CTES} SELECT * FROM da"
+DIM_COMPLAINT_SQL = f"WITH {_DIMS_CTES} SELECT * FROM dc"
+DIM_CHANNEL_SQL = f"WITH {_DIMS_CTES} SELECT * FROM dh"
+DIM_RESOLUTION_SQL = f"WITH {_DIMS_CTES} SELECT * FROM dr"
+DIM_LOCATION_SQL = f"WITH {_DIMS_CTES} SELECT * FROM dl"
+FACT_SERVICE_REQUEST_SQL = f"WITH {_DIMS_CTES} SELECT * FROM fact"
+
+_STATS = "count(*) AS count, stddev_pop(wait_time_hours) AS stdev_waittime_hours, avg(wait_time_hours) AS mean_waittime_hours"
+
+AGENCY_OLAP_SQL = f"""WITH {_DIMS_CTES}
+SELECT {_STATS}, da.agency_code, da.agency_name FROM fact JOIN da USING (agency_key) GROUP BY ALL"""
+LOCATION_TYPE_OLAP_SQL = f"""WITH {_DIMS_CTES}
+SELECT {_STATS}, dl.location_type FROM fact JOIN dl USING (location_key) GROUP BY ALL"""
+BOROUGH_OLAP_SQL = f"""WITH {_DIMS_CTES}
+SELECT {_STATS}, dl.borough FROM fact JOIN dl USING (location_key) GROUP BY ALL"""
+CITY_OLAP_SQL = f"""WITH {_DIMS_CTES}
+SELECT {_STATS}, dl.city FROM fact JOIN dl USING (location_key) GROUP BY ALL"""
+BOROUGH_MONTH_OLAP_SQL = f"""WITH {_DIMS_CTES}
+SELECT {_STATS}, dl.borough, CAST(month(dd.date) AS INTEGER) AS month
+FROM fact JOIN dl USING (location_key) JOIN dd USING (date_key) GROUP BY ALL"""
+
+WAIT_QUARTILES_BY_CHANNEL_SQL = f"""WITH {_DIMS_CTES}
+SELECT dh.channel_name, count(*) AS count, min(wait_time_hours) AS min,
+  quantile_cont(wait_time_hours, 0.25) AS p25, quantile_cont(wait_time_hours, 0.5) AS p50,
+  quantile_cont(wait_time_hours, 0.75) AS p75, max(wait_time_hours) AS max
+FROM fact JOIN dh USING (channel_key) GROUP BY ALL"""
+
+WAIT_TIME_REPORTS_SQL = f"""WITH {_DIMS_CTES}
+SELECT 'channel_olap' AS report, channel_name AS group_value, CAST(NULL AS INTEGER) AS is_weekend, {_STATS}
+  FROM fact JOIN dh USING (channel_key) GROUP BY ALL
+UNION ALL SELECT 'location_type_olap', location_type, NULL, {_STATS} FROM fact JOIN dl USING (location_key) GROUP BY ALL
+UNION ALL SELECT 'borough_olap', borough, NULL, {_STATS} FROM fact JOIN dl USING (location_key) GROUP BY ALL
+UNION ALL SELECT 'city_olap', city, NULL, {_STATS} FROM fact JOIN dl USING (location_key) GROUP BY ALL
+UNION ALL SELECT 'weekday_olap', CAST(isodow(date) - 1 AS VARCHAR),
+  CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INTEGER), {_STATS}
+  FROM fact JOIN dd USING (date_key) GROUP BY ALL
+UNION ALL SELECT 'month_olap', CAST(month(date) AS VARCHAR), NULL, {_STATS} FROM fact JOIN dd USING (date_key) GROUP BY ALL
+UNION ALL SELECT 'complaint_olap', complaint_type, NULL, {_STATS} FROM fact JOIN dc USING (complaint_key) GROUP BY ALL
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT * FROM (
+  SELECT 'op_' || t AS table_name, 'primary_key' AS constraint_name, c AS column_name, v AS value FROM (
+    SELECT 'agency' AS t, 'agency_id' AS c, CAST(agency_id AS VARCHAR) AS v FROM op_agency GROUP BY agency_id HAVING count(*) > 1 OR agency_id IS NULL
+    UNION ALL SELECT 'borough', 'borough_id', CAST(borough_id AS VARCHAR) FROM op_borough GROUP BY borough_id HAVING count(*) > 1 OR borough_id IS NULL
+    UNION ALL SELECT 'complaint', 'complaint_id', CAST(complaint_id AS VARCHAR) FROM op_complaint GROUP BY complaint_id HAVING count(*) > 1 OR complaint_id IS NULL
+    UNION ALL SELECT 'park', 'park_id', CAST(park_id AS VARCHAR) FROM op_park GROUP BY park_id HAVING count(*) > 1 OR park_id IS NULL
+    UNION ALL SELECT 'location', 'location_id', CAST(location_id AS VARCHAR) FROM op_location GROUP BY location_id HAVING count(*) > 1 OR location_id IS NULL
+    UNION ALL SELECT 'service_request', 'request_id', CAST(request_id AS VARCHAR) FROM op_service_request GROUP BY request_id HAVING count(*) > 1 OR request_id IS NULL)
+  UNION ALL SELECT 'op_agency', 'unique', 'agency_code', agency_code FROM op_agency WHERE agency_code IS NOT NULL GROUP BY agency_code HAVING count(*) > 1
+  UNION ALL SELECT 'op_borough', 'unique', 'borough_name', borough_name FROM op_borough WHERE borough_name IS NOT NULL GROUP BY borough_name HAVING count(*) > 1
+  UNION ALL SELECT DISTINCT 'op_location', 'foreign_key', 'borough_id', CAST(borough_id AS VARCHAR) FROM op_location
+    WHERE borough_id IS NOT NULL AND borough_id NOT IN (SELECT borough_id FROM op_borough WHERE borough_id IS NOT NULL)
+  UNION ALL SELECT DISTINCT 'op_service_request', 'foreign_key', 'agency_id', CAST(agency_id AS VARCHAR) FROM op_service_request
+    WHERE agency_id IS NOT NULL AND agency_id NOT IN (SELECT agency_id FROM op_agency WHERE agency_id IS NOT NULL)
+  UNION ALL SELECT DISTINCT 'op_service_request', 'foreign_key', 'complaint_id', CAST(complaint_id AS VARCHAR) FROM op_service_request
+    WHERE complaint_id IS NOT NULL AND complaint_id NOT IN (SELECT complaint_id FROM op_complaint WHERE complaint_id IS NOT NULL)
+  UNION ALL SELECT DISTINCT 'op_service_request', 'foreign_key', 'location_id', CAST(location_id AS VARCHAR) FROM op_service_request
+    WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM op_location WHERE location_id IS NOT NULL)
+  UNION ALL SELECT DISTINCT 'op_service_request', 'foreign_key', 'park_id', CAST(park_id AS VARCHAR) FROM op_service_request
+    WHERE park_id IS NOT NULL AND park_id NOT IN (SELECT park_id FROM op_park WHERE park_id IS NOT NULL))
+"""

@@ -100,14 +100,14 @@ def park_table(rows: DataFrame, base: int = 0) -> DataFrame:
     return out.select("park_id", "park_facility_name", "park_borough")
 
 
-def with_place_attributes(rows: DataFrame, borough: DataFrame) -> DataFrame:
+def with_place_attributes(rows: DataFrame, borough: DataFrame, unique_borough: bool = False) -> DataFrame:
     """Add the stored-form place attributes of each row: borough_id, board_id, zip.
 
     ``borough_id`` is the id whose name equals the row's borough exactly
     (NULL for a NULL borough or a miss); ``board_id`` is the first token of
     the community board text.
     """
-    with_borough = lookup(rows, borough, {"borough": "borough_name"}, "borough_id")
+    with_borough = lookup(rows, borough, {"borough": "borough_name"}, "borough_id", unique=unique_borough)
     return with_borough.withColumn("board_id", board_id(F.col("community_board"))).withColumn(
         "zip", F.col("incident_zip")
     )
@@ -175,15 +175,91 @@ def service_request_table(rows: DataFrame, tables: dict[str, DataFrame]) -> Data
     )
 
 
+# Member columns of each operational table, as named in the extract rows.
+TABLE_MEMBERS: dict[str, list[str]] = {
+    "agency": ["agency"],
+    "borough": ["borough"],
+    "complaint": ["complaint_type", "descriptor"],
+    "park": ["park_facility_name", "park_borough"],
+    "location": RAW_LOCATION_COLUMNS,
+}
+_ALL_MEMBER_COLUMNS = sorted({c for cols in TABLE_MEMBERS.values() for c in cols})
+
+
+def operational_members(rows: DataFrame) -> dict[str, DataFrame]:
+    """Members of the five lookup tables, numbered by first appearance, from one scan.
+
+    Each extract row contributes one entry per table; entries are reduced
+    with map-side partial aggregation to (table, member, first appearance,
+    first agency name) and written once.  A table of checked-small size is
+    numbered by one window per table; a larger one (locations grow with the
+    data) by the distributed sort.
+    """
+    from pyspark.sql import Window
+
+    from civicflow.operators.keys import SMALL_MEMBER_LIMIT, number_rows
+
+    types = dict(rows.dtypes)
+    entries = F.array(*[
+        F.struct(
+            F.lit(table).alias("__table"),
+            *[(F.col(c) if c in cols else F.lit(None).cast(types[c])).alias(c) for c in _ALL_MEMBER_COLUMNS],
+        )
+        for table, cols in TABLE_MEMBERS.items()
+    ])
+    exploded = rows.select(
+        newest_first().alias("__order"), "agency_name", F.explode(entries).alias("m")
+    ).select("__order", "agency_name", "m.*")
+    members = cut_lineage(
+        exploded.groupBy("__table", *_ALL_MEMBER_COLUMNS).agg(
+            F.max("__order").alias("__first"),
+            F.max_by("agency_name", "__order").alias("agency_name"),
+        )
+    )
+    counts = {r["__table"]: r["count"] for r in members.groupBy("__table").count().collect()}
+    small = [t for t in TABLE_MEMBERS if counts.get(t, 0) <= SMALL_MEMBER_LIMIT]
+    out: dict[str, DataFrame] = {}
+    if small:
+        window = Window.partitionBy("__table").orderBy(F.col("__first").desc())
+        numbered = cut_lineage(
+            members.where(F.col("__table").isin(small)).withColumn(
+                "__id", (F.row_number().over(window) - 1).cast("long")
+            )
+        )
+        for t in small:
+            out[t] = numbered.where(F.col("__table") == t)
+    for t in TABLE_MEMBERS:
+        if t not in out:
+            part = members.where(F.col("__table") == t)
+            out[t] = number_rows(part, [F.col("__first").desc()], "__id")
+    return out
+
+
 def build_operational(rows: DataFrame) -> dict[str, DataFrame]:
-    """All six operational tables of a fresh load, as lazy DataFrames."""
+    """All six operational tables of a fresh load, from one member scan.
+
+    ``rows`` is read several times (members, requests), so pass a
+    materialised frame.
+    """
+    m = operational_members(rows)
     tables = {
-        "agency": agency_table(rows),
-        "borough": borough_table(rows),
-        "complaint": complaint_table(rows),
-        "park": park_table(rows),
+        "agency": m["agency"].select(
+            F.col("__id").alias("agency_id"), F.col("agency").alias("agency_code"), "agency_name"
+        ),
+        "borough": m["borough"].select(F.col("__id").alias("borough_id"), F.col("borough").alias("borough_name")),
+        "complaint": m["complaint"].select(F.col("__id").alias("complaint_id"), "complaint_type", "descriptor"),
+        "park": m["park"].select(F.col("__id").alias("park_id"), "park_facility_name", "park_borough"),
     }
-    tables["location"] = location_table(rows, tables["borough"])
+    located = with_place_attributes(
+        m["location"].withColumnRenamed("__id", "location_id"), tables["borough"], unique_borough=True
+    )
+    tables["location"] = located.select(
+        "location_id", "borough_id", "board_id", "zip", "city", "latitude", "longitude",
+        "x_coordinate_state_plane", "y_coordinate_state_plane", "location_type",
+        "incident_address", "street_name", "cross_street_1", "cross_street_2",
+        "intersection_street_1", "intersection_street_2", "landmark", "bbl",
+        "community_board", "borough",
+    )
     tables["service_request"] = service_request_table(rows, tables)
     return tables
 
@@ -225,17 +301,12 @@ def normalize_requests(
     elif mode != "overwrite":
         raise ValueError(f"unknown write mode {mode!r}")
     rows = cut_lineage(rows)
+    built = build_operational(rows)
     written: dict[str, DataFrame] = {}
-    builders = {
-        "agency": lambda: agency_table(rows),
-        "borough": lambda: borough_table(rows),
-        "complaint": lambda: complaint_table(rows),
-        "park": lambda: park_table(rows),
-        "location": lambda: location_table(rows, written["borough"]),
-        "service_request": lambda: service_request_table(rows, written),
-    }
     for name in schemas.OPERATIONAL_LOAD_ORDER:
-        table = catalog.conform(builders[name](), schemas.OPERATIONAL_TABLES[name])
+        if name == "service_request":
+            built[name] = service_request_table(rows, written)
+        table = catalog.conform(built[name], schemas.OPERATIONAL_TABLES[name])
         table.write.mode("overwrite").parquet(paths[name])
         written[name] = spark.read.parquet(paths[name])
     unmatched_locations(rows, written["location"], written["borough"]).write.mode(

@@ -76,8 +76,12 @@ def test_exact_quantiles_match_numpy(spark):
     rows += [("one", 7.0), ("two", 1.0), ("two", 4.0)]
     rows += [(None, float(v)) for v in rng.normal(0, 1, 40)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).collect()}
+    qs = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", qs, in_memory_limit=0).collect()}
+    in_memory = {r.g: r for r in exact_quantiles(df, ["g"], "x", qs).collect()}
     for g in ["hot", "one", "two", None]:
+        for name in ["count", "min", "p25", "p50", "p75", "max"]:
+            assert abs(got[g][name] - in_memory[g][name]) < 1e-9
         vals = np.array([x for k, x in rows if k == g])
         for name, q in [("p25", 0.25), ("p50", 0.5), ("p75", 0.75)]:
             assert abs(got[g][name] - np.quantile(vals, q)) < 1e-9

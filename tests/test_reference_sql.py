@@ -37,9 +37,50 @@ CHECKED = {
     "resolution_olap": jobs.RESOLUTION_OLAP_SQL,
     "month_olap": jobs.MONTH_OLAP_SQL,
     "weekday_olap": jobs.WEEKDAY_OLAP_SQL,
+    "oltp_agency": jobs.OLTP_AGENCY_SQL,
+    "oltp_borough": jobs.OLTP_BOROUGH_SQL,
+    "oltp_complaint": jobs.OLTP_COMPLAINT_SQL,
+    "oltp_park": jobs.OLTP_PARK_SQL,
+    "oltp_location": jobs.OLTP_LOCATION_SQL,
+    "oltp_service_request": jobs.OLTP_SERVICE_REQUEST_SQL,
+    "lookup_location": jobs.LOOKUP_LOCATION_SQL,
+    "unmatched_locations": jobs.UNMATCHED_LOCATIONS_SQL,
+    "insert_or_ignore_requests": jobs.INSERT_OR_IGNORE_REQUESTS_SQL,
+    "latest_requests": jobs.LATEST_REQUESTS_SQL,
+    "backfill_requests": jobs.BACKFILL_REQUESTS_SQL,
+    "page_requests": jobs.PAGE_REQUESTS_SQL,
+    "extract_board_id": jobs.EXTRACT_BOARD_ID_SQL,
+    "bucket_rare_categories": jobs.BUCKET_RARE_CATEGORIES_SQL,
+    "null_profile": jobs.NULL_PROFILE_SQL,
+    "category_distribution": jobs.CATEGORY_DISTRIBUTION_SQL,
+    "precise_location_share": jobs.PRECISE_LOCATION_SHARE_SQL,
+    "dim_date": jobs.DIM_DATE_SQL,
+    "dim_agency": jobs.DIM_AGENCY_SQL,
+    "dim_complaint": jobs.DIM_COMPLAINT_SQL,
+    "dim_channel": jobs.DIM_CHANNEL_SQL,
+    "dim_resolution": jobs.DIM_RESOLUTION_SQL,
+    "dim_location": jobs.DIM_LOCATION_SQL,
+    "fact_service_request": jobs.FACT_SERVICE_REQUEST_SQL,
+    "agency_olap": jobs.AGENCY_OLAP_SQL,
+    "location_type_olap": jobs.LOCATION_TYPE_OLAP_SQL,
+    "borough_olap": jobs.BOROUGH_OLAP_SQL,
+    "city_olap": jobs.CITY_OLAP_SQL,
+    "borough_month_olap": jobs.BOROUGH_MONTH_OLAP_SQL,
+    "wait_quartiles_by_channel": jobs.WAIT_QUARTILES_BY_CHANNEL_SQL,
+    "wait_time_reports": jobs.WAIT_TIME_REPORTS_SQL,
+    "check_constraints": jobs.CHECK_CONSTRAINTS_SQL,
 }
 
 
+def _plain(value):
+    """Nested values as plain tuples on both sides (Spark rows and DuckDB dicts)."""
+    if isinstance(value, dict):
+        return tuple(_plain(v) for v in value.values())
+    if isinstance(value, tuple):
+        return tuple(_plain(v) for v in value)
+    return value
+
+
 @pytest.fixture(scope="module")
 def duck(medium_dir):
     con = duckdb.connect()
@@ -55,11 +96,7 @@ def test_query_matches_reference_sql(spark, duck, medium_dir, name):
     exp_cols = [d[0] for d in expected.description]
     exp_rows = expected.fetchall()
     assert got.columns == exp_cols
-    got_rows = [tuple(r) for r in got.collect()]
-    if name == "latest_record_versions" or name in ("filter_scope", "preview_rows"):
-        # location is a struct on the Spark side and a dict on the DuckDB side.
-        idx = got.columns.index("location")
-        got_rows = [r[:idx] + ((None if r[idx] is None else tuple(r[idx])),) + r[idx + 1:] for r in got_rows]
-        exp_rows = [r[:idx] + ((None if r[idx] is None else tuple(r[idx].values())),) + r[idx + 1:] for r in exp_rows]
+    got_rows = [tuple(_plain(v) for v in r) for r in got.collect()]
+    exp_rows = [tuple(_plain(v) for v in r) for r in exp_rows]
     assert len(got_rows) == len(exp_rows)
     assert normalise(got_rows) == normalise(exp_rows)
