@@ -227,7 +227,8 @@ def operational_members(rows: DataFrame) -> dict[str, DataFrame]:
             )
         )
         for t in small:
-            out[t] = numbered.where(F.col("__table") == t)
+            # Checked small: joins may broadcast it.
+            out[t] = F.broadcast(numbered.where(F.col("__table") == t))
     for t in TABLE_MEMBERS:
         if t not in out:
             part = members.where(F.col("__table") == t)

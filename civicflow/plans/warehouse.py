@@ -66,12 +66,13 @@ def dimension_members(cleaned: DataFrame) -> DataFrame:
     return cut_lineage(members)
 
 
-def numbered_members(cleaned: DataFrame) -> dict[str, DataFrame]:
+def numbered_members(cleaned: DataFrame) -> tuple[dict[str, DataFrame], set[str]]:
     """Members of each dimension keyed 0.. by first appearance (smallest request_id).
 
     A member's first request id is unique within its dimension, so it alone
     fixes the order.  Dimensions of checked-small size are numbered by one
-    window per dimension; a larger one by the distributed sort.
+    window per dimension; a larger one by the distributed sort.  Also returns
+    the names of the checked-small dimensions, which joins may broadcast.
     """
     members = dimension_members(cleaned)
     counts = {r["dim"]: r["count"] for r in members.groupBy("dim").count().collect()}
@@ -89,7 +90,7 @@ def numbered_members(cleaned: DataFrame) -> dict[str, DataFrame]:
     for d in DIMENSION_MEMBERS:
         if d not in out:
             out[d] = number_rows(members.where(F.col("dim") == d), [F.col("__first").asc()], "__key")
-    return out
+    return out, set(small)
 
 
 def _shape(name: str, m: DataFrame) -> DataFrame:
@@ -117,9 +118,23 @@ def _shape(name: str, m: DataFrame) -> DataFrame:
     )
 
 
+def dimensions_with_sizes(cleaned: DataFrame) -> tuple[dict[str, DataFrame], set[str]]:
+    """The six dimension tables and the names of those checked small.
+
+    Checked-small dimensions carry a broadcast hint, so joins to them never
+    shuffle the fact side.
+    """
+    numbered, small = numbered_members(cleaned)
+    dims = {}
+    for name, m in numbered.items():
+        shaped = _shape(name, m)
+        dims[name] = F.broadcast(shaped) if name in small else shaped
+    return dims, small
+
+
 def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
     """The six dimension tables of the star schema."""
-    return {name: _shape(name, m) for name, m in numbered_members(cleaned).items()}
+    return dimensions_with_sizes(cleaned)[0]
 
 
 def dim_date(cleaned: DataFrame) -> DataFrame:
@@ -152,14 +167,18 @@ def dim_location(cleaned: DataFrame) -> DataFrame:
     return build_dimensions(cleaned)["dim_location"]
 
 
-def fact_service_request(cleaned: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_service_request(
+    cleaned: DataFrame, dims: dict[str, DataFrame], small: set[str] | None = None
+) -> DataFrame:
     """One row per cleaned request with six dimension keys and its wait.
 
     Date, agency, channel and resolution members are required: a miss fails
     the job with an error naming the dimension.  The complaint key is the
     greatest key of the request's type (descriptor ignored); the location key
     needs all five coarse attributes, so a NULL part gives a NULL key.
+    ``small`` names dimensions whose size was checked, which may be broadcast.
     """
+    small = small or set()
     facts = cleaned.select(
         "request_id", F.to_date("created_timestamp").alias("__date"), "agency_code",
         "complaint_type", "channel", "resolution_type", *LOCATION_DIM_COLUMNS, "waittime",
@@ -170,10 +189,12 @@ def fact_service_request(cleaned: DataFrame, dims: dict[str, DataFrame]) -> Data
     facts = require(facts, "agency_key", "dim_agency")
     facts = lookup(facts, dims["dim_channel"], {"channel": "channel_name"}, "channel_key", unique=True)
     facts = require(facts, "channel_key", "dim_channel")
-    resolution = F.broadcast(dims["dim_resolution"])  # at most one member per label
-    facts = lookup(facts, resolution, {"resolution_type": "resolution_type"}, "resolution_key", unique=True)
+    facts = lookup(facts, dims["dim_resolution"], {"resolution_type": "resolution_type"}, "resolution_key", unique=True)
     facts = require(facts, "resolution_key", "dim_resolution")
-    facts = lookup(facts, dims["dim_complaint"], {"complaint_type": "complaint_type"}, "complaint_key")
+    facts = lookup(
+        facts, dims["dim_complaint"], {"complaint_type": "complaint_type"}, "complaint_key",
+        broadcast="dim_complaint" in small,
+    )
     loc_on = {"location_type": "location_type", "board_id": "board_id",
               "borough_name": "borough", "zip": "zip", "city": "city"}
     facts = lookup(facts, dims["dim_location"], loc_on, "location_key", unique=True)
@@ -191,8 +212,8 @@ def build_star(cleaned: DataFrame) -> dict[str, DataFrame]:
     ``cleaned`` is read by the member scan and by the fact, so pass a
     materialised frame (see :func:`civicflow.session.cut_lineage`).
     """
-    dims = build_dimensions(cleaned)
-    return {**dims, "fact_service_request": fact_service_request(cleaned, dims)}
+    dims, small = dimensions_with_sizes(cleaned)
+    return {**dims, "fact_service_request": fact_service_request(cleaned, dims, small)}
 
 
 STAR_RULES = {
