@@ -89,14 +89,17 @@ DEFAULT_RESOLUTION_LABEL = "NO_VIOLATION_FOUND"
 RESOLUTION_LABELS = [label for label, _ in RESOLUTION_RULES]
 
 
-def classify_resolution(
-    text: Column,
+def classify_lowered(
+    lowered: Column,
     rules: list[tuple[str, list[str]]] | None = None,
     default: str = DEFAULT_RESOLUTION_LABEL,
 ) -> Column:
-    """Label a resolution text by ordered substring rules; NULL text gives NULL."""
+    """Label an already lower-cased resolution text; NULL text gives NULL.
+
+    Lower-case the text once in an earlier projection: every phrase test
+    reads it, and a CASE branch does not share work with the others.
+    """
     rules = RESOLUTION_RULES if rules is None else rules
-    lowered = F.lower(text)
     expr = None
     for label, phrases in rules:
         cond = None
@@ -104,4 +107,17 @@ def classify_resolution(
             hit = lowered.contains(phrase)
             cond = hit if cond is None else (cond | hit)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(default)))
+    return F.when(lowered.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(default)))
+
+
+def classify_resolution(
+    text: Column,
+    rules: list[tuple[str, list[str]]] | None = None,
+    default: str = DEFAULT_RESOLUTION_LABEL,
+) -> Column:
+    """Label a resolution text by ordered substring rules; NULL text gives NULL.
+
+    The text is lower-cased (Unicode) and otherwise unchanged; the first rule
+    with a phrase occurring anywhere in it wins, and no match gives ``default``.
+    """
+    return classify_lowered(F.lower(text), rules, default)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicflow import schemas
 from civicflow.functions.text import board_id as board_id_of
-from civicflow.functions.text import classify_resolution as classify
+from civicflow.functions.text import classify_lowered
 from civicflow.functions.time import calendar_columns, time_part_columns, wait_days
 from civicflow.operators import profiling as profile
 from civicflow.operators.buckets import bucket_rare_categories as bucket
@@ -365,7 +365,8 @@ def time_parts(spark: SparkSession, d: str) -> DataFrame:
 def classify_resolution(spark: SparkSession, d: str) -> DataFrame:
     """Outcome label of every stored resolution text."""
     sr = _requests(spark, d).where(F.col("resolution_description").isNotNull())
-    return sr.select("request_id", classify(F.col("resolution_description")).alias("resolution_type"))
+    lowered = sr.select("request_id", F.lower("resolution_description").alias("__lower"))
+    return lowered.select("request_id", classify_lowered(F.col("__lower")).alias("resolution_type"))
 
 
 def denormalize_requests(spark: SparkSession, d: str) -> DataFrame:

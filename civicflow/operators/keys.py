@@ -44,6 +44,26 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return tagged.withColumn(name, key).drop(_POS)
 
 
+_MICROS_SHIFT = 10**17  # makes every representable timestamp's micros non-negative
+_KEY_SPAN = 10**20  # room for any BIGINT shifted to be non-negative
+
+
+def time_key_order(ts: Column, key: Column) -> Column:
+    """One ``decimal(38,0)`` that orders rows like the pair (ts, key).
+
+    A plain ``max``/``min`` over it runs as a hash aggregate, where the same
+    over a struct needs a sort-based aggregate.
+    """
+    from civicflow.functions.time import ntz_to_micros
+
+    def big(n: int) -> Column:
+        return F.lit(str(n)).cast("decimal(38,0)")
+
+    micros = ntz_to_micros(ts).cast("decimal(38,0)") + big(_MICROS_SHIFT)
+    shifted_key = key.cast("decimal(38,0)") + big(2**63)
+    return (micros * big(_KEY_SPAN) + shifted_key).cast("decimal(38,0)")
+
+
 def number_materialized(
     df: DataFrame, order: list[Column], name: str, small_limit: int = SMALL_MEMBER_LIMIT
 ) -> DataFrame:

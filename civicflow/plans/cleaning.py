@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow import schemas
-from civicflow.functions.text import classify_resolution
+from civicflow.functions.text import classify_lowered
 from civicflow.functions.time import time_part_columns, wait_days
 from civicflow.operators.buckets import bucket_rare_categories
 from civicflow.operators.profiling import category_distribution, null_profile
@@ -65,13 +65,14 @@ def kept_requests(denormalized: DataFrame) -> DataFrame:
 def enrich(kept: DataFrame) -> DataFrame:
     """Bucket categories and add calendar parts, the location flag and the label."""
     bucketed = bucket_rare_categories(kept, schemas.CATEGORY_COLUMNS)
-    return bucketed.select(
+    lowered = bucketed.withColumn("__lower", F.lower("resolution_description"))
+    return lowered.select(
         *schemas.DENORMALIZED_COLUMNS,
         "waittime",
         *time_part_columns(F.col("created_timestamp"), "created"),
         *time_part_columns(F.col("closed_timestamp"), "closed"),
         F.col("latitude").isNotNull().alias("has_precise_location"),
-        classify_resolution(F.col("resolution_description")).alias("resolution_type"),
+        classify_lowered(F.col("__lower")).alias("resolution_type"),
     )
 
 

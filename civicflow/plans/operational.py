@@ -197,7 +197,7 @@ def operational_members(rows: DataFrame) -> dict[str, DataFrame]:
     """
     from pyspark.sql import Window
 
-    from civicflow.operators.keys import SMALL_MEMBER_LIMIT, number_rows
+    from civicflow.operators.keys import SMALL_MEMBER_LIMIT, number_rows, time_key_order
 
     types = dict(rows.dtypes)
     entries = F.array(*[
@@ -207,14 +207,10 @@ def operational_members(rows: DataFrame) -> dict[str, DataFrame]:
         )
         for table, cols in TABLE_MEMBERS.items()
     ])
-    exploded = rows.select(
-        newest_first().alias("__order"), "agency_name", F.explode(entries).alias("m")
-    ).select("__order", "agency_name", "m.*")
+    order = time_key_order(F.col("created_date"), F.col("unique_key"))
+    exploded = rows.select(order.alias("__order"), F.explode(entries).alias("m")).select("__order", "m.*")
     members = cut_lineage(
-        exploded.groupBy("__table", *_ALL_MEMBER_COLUMNS).agg(
-            F.max("__order").alias("__first"),
-            F.max_by("agency_name", "__order").alias("agency_name"),
-        )
+        exploded.groupBy("__table", *_ALL_MEMBER_COLUMNS).agg(F.max("__order").alias("__first"))
     )
     counts = {r["__table"]: r["count"] for r in members.groupBy("__table").count().collect()}
     small = [t for t in TABLE_MEMBERS if counts.get(t, 0) <= SMALL_MEMBER_LIMIT]
@@ -233,6 +229,11 @@ def operational_members(rows: DataFrame) -> dict[str, DataFrame]:
         if t not in out:
             part = members.where(F.col("__table") == t)
             out[t] = number_rows(part, [F.col("__first").desc()], "__id")
+    # The agency name of each code's first row, fetched by that row's order code
+    # (unique per row) against the checked-small agency members.
+    firsts = F.broadcast(out["agency"].select("__first"))
+    names = rows.select(order.alias("__first"), "agency_name").join(firsts, "__first", "left_semi")
+    out["agency"] = out["agency"].drop("agency_name").join(F.broadcast(names), "__first", "left")
     return out
 
 

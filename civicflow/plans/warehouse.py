@@ -59,10 +59,7 @@ def dimension_members(cleaned: DataFrame) -> DataFrame:
     exploded = src.select("request_id", "agency_name", F.explode(entries).alias("m")).select(
         "request_id", "agency_name", "m.*"
     )
-    members = exploded.groupBy("dim", *_MEMBER_COLUMNS).agg(
-        F.min("request_id").alias("__first"),
-        F.min_by("agency_name", "request_id").alias("agency_name"),
-    )
+    members = exploded.groupBy("dim", *_MEMBER_COLUMNS).agg(F.min("request_id").alias("__first"))
     return cut_lineage(members)
 
 
@@ -77,6 +74,15 @@ def numbered_members(cleaned: DataFrame) -> tuple[dict[str, DataFrame], set[str]
     members = dimension_members(cleaned)
     counts = {r["dim"]: r["count"] for r in members.groupBy("dim").count().collect()}
     small = [d for d in DIMENSION_MEMBERS if counts.get(d, 0) <= SMALL_MEMBER_LIMIT]
+    # Agency name of each code's first request: a lookup by request id, which
+    # is unique per cleaned row.
+    agency_firsts = members.where(F.col("dim") == "dim_agency").select("__first")
+    if "dim_agency" in small:
+        agency_firsts = F.broadcast(agency_firsts)
+    names = cleaned.select(F.col("request_id").alias("__first"), "agency_name").join(
+        agency_firsts, "__first", "left_semi"
+    )
+    members = members.join(names, "__first", "left")
     out: dict[str, DataFrame] = {}
     if small:
         window = Window.partitionBy("dim").orderBy(F.col("__first").asc())

@@ -136,3 +136,14 @@ def test_batches_resume_after_cursor(spark):
     cursor = paging.after_cursor(df, F.lit("2025-09-02 10:00:00").cast("timestamp_ntz"), F.lit(7))
     rest = {r.unique_key: r.batch for r in paging.batches(df.where(cursor), 3, 3, first_batch=2).collect()}
     assert rest == {k: b for k, b in full.items() if b > 1}
+
+
+def test_time_key_order_matches_pair_order(spark):
+    rows = [
+        ("2025-09-01 10:00:00", 5), ("2025-09-01 10:00:00", -3), ("2025-09-01 10:00:00.000001", -2**63),
+        ("1969-12-31 23:59:59.999999", 2**63 - 1), ("2025-09-01 09:59:59", 2**63 - 1), ("0001-01-01 00:00:00", 0),
+        ("9999-12-31 23:59:59.999999", 7),
+    ]
+    df = spark.createDataFrame(rows, "t string, k long").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    got = [(r.t, r.k) for r in df.orderBy(keys.time_key_order(F.col("t"), F.col("k"))).collect()]
+    assert got == sorted((r.t, r.k) for r in df.collect())
