@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from civicflow.operators.buckets import value_frequencies
 from civicflow.functions.time import cursor_text, micros_to_ntz, ntz_to_micros
 from civicflow.operators.stats import exact_quantiles
+from civicflow.session import cut_lineage
 
 
 def table_shape(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -50,6 +51,7 @@ def describe_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
                       for c in columns])
         ).alias("cm")
     ).select("cm.column_name", "cm.m")
+    long = cut_lineage(long)
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     moments = long.groupBy("column_name").agg(
         F.count("m").alias("count"), F.avg("m").alias("mean_m")

@@ -17,7 +17,7 @@ from civicflow.functions.time import time_part_columns, wait_days
 from civicflow.operators.buckets import bucket_rare_categories
 from civicflow.operators.profiling import category_distribution, null_profile
 from civicflow.operators.scope import valid_wait
-from civicflow.session import cut_lineage
+from civicflow.session import cut_lineage, run_together
 from civicflow.sources.csv_io import write_csv
 from civicflow.sources.tables import read_operational
 
@@ -95,10 +95,12 @@ def clean_requests(
         raise ValueError("cleaned requests are rebuilt whole: use overwrite or error")
     out = output_dir.rstrip("/")
     kept = cut_lineage(kept_requests(denormalize(read_operational(spark, tables_dir))))
-    null_profile(kept).write.mode(mode).parquet(f"{out}/null_profile.parquet")
     cleaned = cut_lineage(enrich(kept))
-    category_distribution(cleaned, schemas.CATEGORY_COLUMNS).write.mode(mode).parquet(
-        f"{out}/category_distribution.parquet"
+    run_together(
+        lambda: null_profile(kept).write.mode(mode).parquet(f"{out}/null_profile.parquet"),
+        lambda: category_distribution(cleaned, schemas.CATEGORY_COLUMNS).write.mode(mode).parquet(
+            f"{out}/category_distribution.parquet"
+        ),
+        lambda: write_csv(cleaned, f"{out}/cleaned_requests", mode),
     )
-    write_csv(cleaned, f"{out}/cleaned_requests", mode)
     return cleaned

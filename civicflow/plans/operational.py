@@ -23,7 +23,7 @@ from civicflow.functions.text import board_id
 from civicflow.operators.dedup import latest_per_key
 from civicflow.operators.keys import number_members
 from civicflow.operators.lookups import lookup
-from civicflow.session import cut_lineage
+from civicflow.session import cut_lineage, run_together
 from civicflow.sources import catalog
 from civicflow.sources.csv_io import read_extract_csv
 from civicflow.sources.tables import operational_path, read_operational
@@ -305,16 +305,26 @@ def normalize_requests(
     rows = cut_lineage(rows)
     built = build_operational(rows)
     written: dict[str, DataFrame] = {}
-    for name in schemas.OPERATIONAL_LOAD_ORDER:
-        if name == "service_request":
-            built[name] = service_request_table(rows, written)
-        table = catalog.conform(built[name], schemas.OPERATIONAL_TABLES[name])
-        table.write.mode("overwrite").parquet(paths[name])
-        written[name] = spark.read.parquet(paths[name])
+
+    def write(name: str):
+        def action():
+            catalog.conform(built[name], schemas.OPERATIONAL_TABLES[name]).write.mode("overwrite").parquet(paths[name])
+            written[name] = spark.read.parquet(paths[name])
+
+        return action
+
+    # Parents first: the four lookup tables together, then locations (which
+    # point at boroughs), then requests (which point at all five).
+    run_together(*[write(n) for n in ("agency", "borough", "complaint", "park")])
+    run_together(write("location"))
+    built["service_request"] = service_request_table(rows, written)
+    run_together(write("service_request"))
     unmatched_locations(rows, written["location"], written["borough"]).write.mode(
         "overwrite"
     ).parquet(f"{output_dir.rstrip('/')}/unmatched_locations.parquet")
-    counts = [(name, written[name].count()) for name in schemas.OPERATIONAL_LOAD_ORDER]
+    counts = run_together(*[
+        (lambda n: lambda: (n, written[n].count()))(name) for name in schemas.OPERATIONAL_LOAD_ORDER
+    ])
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

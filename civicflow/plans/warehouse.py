@@ -15,7 +15,7 @@ from civicflow.functions.time import calendar_columns
 from civicflow.operators.constraints import TableRules, assert_no_violations, find_violations
 from civicflow.operators.keys import SMALL_MEMBER_LIMIT, number_rows
 from civicflow.operators.lookups import lookup, require
-from civicflow.session import cut_lineage
+from civicflow.session import cut_lineage, run_together
 from civicflow.sources import catalog
 from civicflow.sources.csv_io import read_csv
 from civicflow.sources.tables import read_table, table_path
@@ -267,9 +267,14 @@ def build_warehouse(
     star = build_star(cleaned)
     star["fact_service_request"] = cut_lineage(star["fact_service_request"])
     assert_no_violations(star_violations(spark, star))
-    counts = []
-    for name in schemas.STAR_LOAD_ORDER:
-        table = catalog.conform(star[name], schemas.STAR_TABLES[name])
-        table.write.mode("overwrite").parquet(paths[name])
-        counts.append((name, read_table(spark, output_dir, name).count()))
+    def write(name: str):
+        def action():
+            catalog.conform(star[name], schemas.STAR_TABLES[name]).write.mode("overwrite").parquet(paths[name])
+            return name, read_table(spark, output_dir, name).count()
+
+        return action
+
+    dims = [n for n in schemas.STAR_LOAD_ORDER if n != "fact_service_request"]
+    counts = run_together(*[write(n) for n in dims])
+    counts += run_together(write("fact_service_request"))
     return spark.createDataFrame(counts, "table_name string, rows bigint")

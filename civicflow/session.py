@@ -47,3 +47,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_together(*actions):
+    """Run independent Spark actions (writes, counts) as concurrent jobs.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small independent writes share the cluster instead of queueing.  Returns
+    the results in order; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
