@@ -77,8 +77,12 @@ def enrich(kept: DataFrame) -> DataFrame:
 
 
 def clean(tables: dict[str, DataFrame]) -> DataFrame:
-    """Cleaned requests (43 columns) from the six operational tables."""
-    return enrich(kept_requests(denormalize(tables)))
+    """Cleaned requests (43 columns) from the six operational tables.
+
+    The kept rows are materialised once: the frequency counts of the
+    bucketing and the enriched rows both read them.
+    """
+    return enrich(cut_lineage(kept_requests(denormalize(tables))))
 
 
 def clean_requests(

@@ -309,7 +309,7 @@ def normalize_requests(
     def write(name: str):
         def action():
             catalog.conform(built[name], schemas.OPERATIONAL_TABLES[name]).write.mode("overwrite").parquet(paths[name])
-            written[name] = spark.read.parquet(paths[name])
+            written[name] = spark.read.schema(schemas.OPERATIONAL_TABLES[name]).parquet(paths[name])
 
         return action
 
@@ -355,7 +355,7 @@ def append_operational(spark: SparkSession, rows: DataFrame, tables_dir: str) ->
     report = []
     current: dict[str, DataFrame] = {}
     for name in schemas.OPERATIONAL_LOAD_ORDER:
-        stored = spark.read.parquet(paths[name])
+        stored = spark.read.schema(schemas.OPERATIONAL_TABLES[name]).parquet(paths[name])
         before = stored.count()
         id_col = ID_COLUMNS[name]
         base = _max_id(stored, id_col) + 1
@@ -383,6 +383,6 @@ def append_operational(spark: SparkSession, rows: DataFrame, tables_dir: str) ->
         added = table.count()
         if added:
             table.write.mode("append").parquet(paths[name])
-        current[name] = spark.read.parquet(paths[name])
+        current[name] = spark.read.schema(schemas.OPERATIONAL_TABLES[name]).parquet(paths[name])
         report.append((name, before, added))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_added bigint")

@@ -22,17 +22,33 @@ def operational_path(base_dir: str, name: str) -> str:
     return table_path(base_dir, OPERATIONAL_PREFIX + name)
 
 
+def declared_schema(name: str):
+    """The declared schema of a stored table, or None for an unknown name.
+
+    Reading with it skips Parquet footer inference (one Spark job per table).
+    """
+    from civicflow import schemas
+
+    if name == LANDED_RECORDS:
+        return schemas.record_schema()
+    if name == API_PAGES:
+        return schemas.API_PAGE_SCHEMA
+    if name.startswith(OPERATIONAL_PREFIX):
+        return schemas.OPERATIONAL_TABLES.get(name[len(OPERATIONAL_PREFIX):])
+    return schemas.STAR_TABLES.get(name)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+    schema = declared_schema(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(base_dir, name))
 
 
 def read_operational(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The six operational tables keyed by their unprefixed names."""
     from civicflow.schemas import OPERATIONAL_TABLES
 
-    return {
-        name: spark.read.parquet(operational_path(base_dir, name)) for name in OPERATIONAL_TABLES
-    }
+    return {name: read_table(spark, base_dir, OPERATIONAL_PREFIX + name) for name in OPERATIONAL_TABLES}
 
 
 def read_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -48,6 +64,4 @@ def read_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw API pages with their declared schema."""
-    from civicflow.schemas import API_PAGE_SCHEMA
-
-    return spark.read.schema(API_PAGE_SCHEMA).parquet(table_path(base_dir, API_PAGES))
+    return read_table(spark, base_dir, API_PAGES)
