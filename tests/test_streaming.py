@@ -1,5 +1,7 @@
 """Streams stopped and restarted over a landing folder built from the sample records."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from civicflow.plans import records
@@ -8,12 +10,18 @@ from civicflow.streaming import records as streams
 
 
 def _land(spark, small_dir, landing, days):
-    """Write the sample's landed copies as one file per landing week, oldest first."""
+    """Land the sample's copies as one file per landing week, oldest first.
+
+    Weeks already landed are left as they are: landed files never change.
+    """
     rows = read_records(spark, small_dir).withColumn("__week", F.date_trunc("week", "fetched_at"))
     weeks = [r[0] for r in rows.select("__week").distinct().orderBy("__week").collect()]
     for i, week in enumerate(weeks[:days] if days else weeks):
+        folder = f"{landing}/part-{i:04d}"
+        if os.path.exists(folder):
+            continue
         part = rows.where(F.col("__week") == week).drop("__week").coalesce(1)
-        part.write.mode("overwrite").parquet(f"{landing}/part-{i:04d}")
+        part.write.parquet(folder)
     return len(weeks)
 
 
@@ -70,3 +78,36 @@ def test_page_stream_ingests_each_page_once(spark, small_dir, scratch):
     streams.ingest_pages(spark, f"{landing}/*", out, files_per_batch=1)
     streams.ingest_pages(spark, f"{landing}/*", out, files_per_batch=1)
     assert _same(streams.ingested_records(spark, out), parse_pages(pages))
+
+
+def test_daily_intake_and_late_records_match_batch(spark, small_dir, scratch):
+    from civicflow.functions.time import ntz_to_micros
+
+    landing, out, late_out = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/late"
+    _land(spark, small_dir, landing, 2)
+    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=1, buckets=4)
+    streams.late_records(spark, f"{landing}/*", late_out, files_per_batch=1)
+    _land(spark, small_dir, landing, None)
+    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=2, buckets=4)
+    streams.late_records(spark, f"{landing}/*", late_out, files_per_batch=2)
+
+    latest = records.latest_versions(read_records(spark, small_dir))
+    want_daily = latest.groupBy(F.to_date("created_date").alias("created_day"), "complaint_type").agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+    assert _same(streams.daily_intake(spark, out), want_daily)
+
+    landed = read_records(spark, small_dir)
+    delay = ntz_to_micros(F.col("fetched_at")) - ntz_to_micros(F.col("created_date"))
+    want_late = landed.groupBy(F.to_date("fetched_at").alias("fetch_day")).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(delay > 7 * 86_400 * 1_000_000).alias("late"),
+        (F.max(delay) / 3.6e9).alias("max_delay_hours"),
+    )
+    got = {r.fetch_day: r for r in streams.late_by_day(spark, late_out).collect()}
+    want = {r.fetch_day: r for r in want_late.collect()}
+    assert set(got) == set(want)
+    for day, r in want.items():
+        assert (got[day].copies, got[day].late) == (r.copies, r.late)
+        assert abs(got[day].max_delay_hours - r.max_delay_hours) < 1e-9
+        assert abs(got[day].late_share - r.late / r.copies) < 1e-12
