@@ -292,7 +292,7 @@ def normalize_requests(
     """
     paths = _paths(output_dir)
     catalog.create_tables(spark, paths, schemas.OPERATIONAL_TABLES)
-    catalog.require_tables(spark, paths)
+    catalog.require_tables(spark, paths, schemas.OPERATIONAL_TABLES)
     rows = read_extract_csv(spark, extract_path, schemas.record_schema(location_as_text=True))
     if mode == "append":
         return append_operational(spark, rows, output_dir)

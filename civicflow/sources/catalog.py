@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable Parquet table is stored at ``path``."""
+def table_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> bool:
+    """True when a Parquet table is stored at ``path``.
+
+    Without ``schema`` the footer is read, proving the table is readable;
+    with it only the path is resolved, which needs no Spark job.
+    """
     try:
-        spark.read.parquet(path).schema
+        if schema is None:
+            spark.read.parquet(path).schema
+        else:
+            spark.read.schema(schema).parquet(path)
         return True
     except AnalysisException:
         return False
@@ -29,17 +36,25 @@ class MissingTables(RuntimeError):
     """Raised when a load finds expected tables absent."""
 
 
-def require_tables(spark: SparkSession, paths: dict[str, str]) -> None:
-    missing = [name for name, p in paths.items() if not table_exists(spark, p)]
+def require_tables(
+    spark: SparkSession, paths: dict[str, str], schemas: dict[str, T.StructType] | None = None
+) -> None:
+    """Raise :class:`MissingTables` naming every expected table that is absent."""
+    schemas = schemas or {}
+    missing = [name for name, p in paths.items() if not table_exists(spark, p, schemas.get(name))]
     if missing:
         raise MissingTables(f"missing tables: {', '.join(missing)}")
 
 
 def create_tables(spark: SparkSession, paths: dict[str, str], schemas: dict[str, T.StructType]) -> None:
     """Create every absent table as an empty Parquet table with its schema."""
-    for name, path in paths.items():
-        if not table_exists(spark, path):
-            spark.createDataFrame([], schemas[name]).write.mode("ignore").parquet(path)
+    from civicflow.session import run_together
+
+    absent = [name for name, path in paths.items() if not table_exists(spark, path, schemas[name])]
+    run_together(*[
+        (lambda n: lambda: spark.createDataFrame([], schemas[n]).write.mode("ignore").parquet(paths[n]))(name)
+        for name in absent
+    ])
 
 
 def truncate_tables(spark: SparkSession, paths: dict[str, str], schemas: dict[str, T.StructType]) -> None:
