@@ -428,6 +428,11 @@ def fact_service_request(spark: SparkSession, d: str) -> DataFrame:
     return _star(spark, d)["fact_service_request"]
 
 
+def check_star_constraints(spark: SparkSession, d: str) -> DataFrame:
+    """Key, NOT NULL and foreign-key violations of the star built from the stored tables."""
+    return warehouse.star_violations(spark, _star(spark, d))
+
+
 def build_warehouse(spark: SparkSession, d: str) -> DataFrame:
     """Clean the stored tables to CSV, then load the star schema; row counts."""
     out = work_dir(spark, "warehouse")
@@ -1006,3 +1011,36 @@ SELECT * FROM (
   UNION ALL SELECT DISTINCT 'op_service_request', 'foreign_key', 'park_id', CAST(park_id AS VARCHAR) FROM op_service_request
     WHERE park_id IS NOT NULL AND park_id NOT IN (SELECT park_id FROM op_park WHERE park_id IS NOT NULL))
 """
+
+_STAR_PK = {
+    "dim_date": ("dd", "date_key"), "dim_agency": ("da", "agency_key"), "dim_complaint": ("dc", "complaint_key"),
+    "dim_channel": ("dh", "channel_key"), "dim_resolution": ("dr", "resolution_key"),
+    "dim_location": ("dl", "location_key"), "fact_service_request": ("fact", "fact_id"),
+}
+_STAR_NOT_NULL = {
+    "dim_agency": ("da", ["agency_code", "agency_name"]), "dim_complaint": ("dc", ["complaint_type"]),
+    "dim_channel": ("dh", ["channel_name"]), "dim_resolution": ("dr", ["resolution_type"]),
+    "dim_location": ("dl", ["location_type"]),
+    "fact_service_request": ("fact", ["date_key", "agency_key", "wait_time_hours", "wait_time_days"]),
+}
+_STAR_FK = {
+    "date_key": "dd", "agency_key": "da", "complaint_key": "dc", "location_key": "dl",
+    "channel_key": "dh", "resolution_key": "dr",
+}
+
+CHECK_STAR_CONSTRAINTS_SQL = f"""WITH {_DIMS_CTES},
+dd_full AS (SELECT date_key, date, year(date) AS year, month(date) AS month, day(date) AS day,
+  isodow(date) - 1 AS weekday, CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS is_weekend FROM dd)
+SELECT * FROM (
+""" + "\nUNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, 'primary_key' AS constraint_name, '{k}' AS column_name, "
+     f"CAST({k} AS VARCHAR) AS value FROM {v} GROUP BY {k} HAVING count(*) > 1 OR {k} IS NULL"
+     for t, (v, k) in _STAR_PK.items()]
+    + [f"SELECT 'dim_date', 'not_null', '{c}', NULL FROM dd_full HAVING count(*) FILTER (WHERE {c} IS NULL) > 0"
+       for c in ["date", "year", "month", "day", "weekday", "is_weekend"]]
+    + [f"SELECT '{t}', 'not_null', '{c}', NULL FROM {v} HAVING count(*) FILTER (WHERE {c} IS NULL) > 0"
+       for t, (v, cols) in _STAR_NOT_NULL.items() for c in cols]
+    + [f"SELECT DISTINCT 'fact_service_request', 'foreign_key', '{k}', CAST({k} AS VARCHAR) FROM fact "
+       f"WHERE {k} IS NOT NULL AND {k} NOT IN (SELECT {k} FROM {v} WHERE {k} IS NOT NULL)"
+       for k, v in _STAR_FK.items()]
+) + "\n)"

@@ -69,6 +69,7 @@ CHECKED = {
     "wait_quartiles_by_channel": jobs.WAIT_QUARTILES_BY_CHANNEL_SQL,
     "wait_time_reports": jobs.WAIT_TIME_REPORTS_SQL,
     "check_constraints": jobs.CHECK_CONSTRAINTS_SQL,
+    "check_star_constraints": jobs.CHECK_STAR_CONSTRAINTS_SQL,
 }
 
 
