@@ -69,3 +69,15 @@ def test_missing_required_member_fails_naming_dimension(spark, small_dir):
 def test_cleaned_columns_in_order(spark, small_dir):
     cleaned = cleaning.clean(tables.read_operational(spark, small_dir))
     assert cleaned.columns == [f.name for f in schemas.CLEANED_SCHEMA.fields]
+
+
+def test_star_violations_are_reported(spark, small_dir):
+    cleaned = cut_lineage(cleaning.clean(tables.read_operational(spark, small_dir)))
+    star = dict(warehouse.build_star(cleaned))
+    channel = star["dim_channel"]
+    star["dim_channel"] = channel.unionByName(channel.limit(1))
+    first_key = star["dim_resolution"].agg(F.min("resolution_key")).first()[0]
+    star["dim_resolution"] = star["dim_resolution"].where(F.col("resolution_key") != first_key)
+    found = {(r.table_name, r.constraint_name, r.column_name) for r in warehouse.star_violations(spark, star).collect()}
+    assert ("dim_channel", "primary_key", "channel_key") in found
+    assert ("fact_service_request", "foreign_key", "resolution_key") in found
