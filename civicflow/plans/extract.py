@@ -7,7 +7,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow import schemas
 from civicflow.operators import paging
 from civicflow.operators.keys import number_rows
 from civicflow.operators.profiling import describe_timestamps, table_shape, time_range

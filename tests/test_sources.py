@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from civicflow import schemas
 from civicflow.sources import csv_io
 from civicflow.sources.pages import parse_pages, quarantined_pages
