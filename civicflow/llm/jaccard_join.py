@@ -12,8 +12,10 @@ shingles are kept in a bitmap of fixed size.  A false hit merely moves a
 shingle to the end for everyone, which is an order as good as any.
 
 Groups are never expanded into all pairs.  Their members are first compared
-with one of them, and after linked documents have been merged, only pairs from
-different components are left to compare.
+with a few of them, and after linked documents have been merged, only pairs
+from different components are left to compare.  Before texts are fetched for a
+pair, parity bitmaps of both sets, a few bytes long, must be close enough:
+they never differ in more bits than the sets differ in members.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ FREQUENT = 50
 ROUNDS = 3
 BITMAP_BITS = 1 << 24
 ORDERS = (1, 2)  # salts of the further orders
+HEADS = 8  # members of a group with which all its members are compared first
+BLOCK = 256  # members compared at once afterwards
+LEAST_BYTES = 64  # of a bitmap, and what it is folded to for those comparisons
 
 
 class Bitmap:
@@ -65,6 +70,20 @@ def _node(members: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(members.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def parity(members: np.ndarray) -> bytes:
+    """A bitmap of at least two bits a member; each member flips one."""
+    bits = max(8 * LEAST_BYTES, 1 << (2 * len(members) - 1).bit_length())
+    flips = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """In how many members two sets differ at least, from their bitmaps; the longer one is folded."""
+    x, y = sorted((np.frombuffer(m, np.uint8) for m in (a, b)), key=len)
+    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def prefix_size(n: int, percent: int) -> int:
     """How many first members suffice so that two similar sets share one of them."""
     return n + percent * n // -100 + 1
@@ -78,7 +97,7 @@ def _prefix(members: np.ndarray, frequent: Bitmap, percent: int) -> tuple[np.nda
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``doc_key`` (hash of the id), ``n_shingles`` and ``node`` (name of the set, null if empty)."""
+    """``doc_id``, ``doc_key`` (hash of the id), ``n_shingles``, ``node`` (name of the set, null if empty) and its bitmap."""
     def run(batches):
         for batch in batches:
             for part in slices(batch):
@@ -86,10 +105,11 @@ def document_sets(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), part.column("doc_key"), pa.array(map(len, sets), pa.int64()),
                     pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                ], ["doc_id", "doc_key", "n_shingles", "node"])
+                    pa.array(map(parity, sets), pa.binary()),
+                ], ["doc_id", "doc_key", "n_shingles", "node", "marks"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return cut_lineage(docs.mapInArrow(run, f"doc_id {kind}, doc_key long, n_shingles long, node long"))
+    return cut_lineage(docs.mapInArrow(run, f"doc_id {kind}, doc_key long, n_shingles long, node long, marks binary"))
 
 
 def _postings(docs: DataFrame, percent: int, before: Bitmap | None, frequent: Bitmap, last: bool) -> DataFrame:
@@ -180,7 +200,12 @@ def candidate_groups(docs: DataFrame, percent: int) -> DataFrame:
     out = groups[0]
     for more in groups[1:]:
         out = out.unionByName(more)
-    return cut_lineage(out.distinct())
+    out = cut_lineage(out.distinct())
+    # Near copies share many tokens; of tokens with the same members one is enough.
+    alike = out.groupBy("token").agg(
+        F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"x{k}") for k in range(2)])
+    one = alike.where(F.col("n") > 1).groupBy("n", "x0", "x1").agg(F.min("token").alias("token"))
+    return out.join(one.select("token"), "token", "left_semi")
 
 
 def _agree(a: np.ndarray, b: np.ndarray, percent: int, salt: int) -> bool:
@@ -198,11 +223,11 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of nodes that are similar; only texts that a pair needs are read in full."""
     named = cut_lineage(
-        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets, "node")
-        .groupBy("node").agg(F.min("doc_key").alias("doc_key")))
+        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+        .select("node", "doc_key"))
     wanted = docs.sparkSession.sparkContext.broadcast(Bitmap.of(named.select("doc_key")).words)
 
     def run(batches):
@@ -228,11 +253,55 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int)
     return cut_lineage(pairs.join(one, "a").join(other, "b").where(check("a_members", "b_members")).select("a", "b").distinct())
 
 
-def _sized(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs in ascending order whose sizes allow the similarity."""
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) whose sizes and bitmaps allow the similarity."""
+    @F.pandas_udf("boolean")
+    def check(a: pd.Series, b: pd.Series, most: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(x, y) <= m for x, y, m in zip(a, b, most)], dtype=bool)
+
     fits = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    return pairs.where(fits & (F.col("a") != F.col("b"))).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.where(fits & (F.col("a") != F.col("b"))).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+        ((F.col("a_size") + F.col("b_size")) * (100 - percent) / (100 + percent)).alias("most")).distinct()
+    one, other = (sets.select(F.col("node").alias(c), F.col("marks").alias(f"{c}_marks")) for c in "ab")
+    return cut_lineage(pairs.join(one, "a").join(other, "b").where(check("a_marks", "b_marks", "most")).select("a", "b"))
+
+
+def _across_parts(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different parts within a token's group whose folded bitmaps are close.
+
+    ``members`` has ``token``, ``node``, ``size``, ``part`` and ``marks``.  A
+    group is dealt into blocks, and blocks meet pairwise in tasks that return
+    close pairs only, so neither a task nor the output holds a whole group's pairs.
+    """
+    counts = cut_lineage(members.groupBy("token").agg(
+        F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count_distinct("part").alias("parts")).where("parts > 1"))
+    blocks = cut_lineage(
+        members.join(counts, "token").groupBy("token", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
+        .agg(F.collect_list(F.struct("node", "size", "part", "marks")).alias("members")))
+    met = blocks.alias("a").join(blocks.alias("b"), F.expr("a.token = b.token AND a.block <= b.block")).select(
+        F.col("a.members").alias("a"), F.col("b.members").alias("b"))
+
+    def fields(side: pa.StructScalar) -> tuple[np.ndarray, ...]:
+        values = side.values
+        marks = np.stack([np.bitwise_xor.reduce(np.frombuffer(m.as_buffer(), np.uint64).reshape(-1, LEAST_BYTES // 8))
+                          for m in values.field("marks")])
+        return *(values.field(f).to_numpy() for f in ("node", "size", "part")), marks
+
+    def run(batches):
+        for batch in batches:
+            found = []
+            for a, b in zip(batch.column("a"), batch.column("b")):
+                (a_node, a_size, a_part, x), (b_node, b_size, b_part, y) = fields(a), fields(b)
+                apart = np.bitwise_count(x[:, None] ^ y).sum(2, dtype=np.int64)
+                near = (100 + percent) * apart <= (100 - percent) * (a_size[:, None] + b_size)
+                i, j = np.nonzero(near & (a_part[:, None] != b_part))
+                found.append((a_node[i], a_size[i], b_node[j], b_size[j]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(c)) for c in zip(*found)] if found else [pa.array([], pa.int64())] * 4,
+                ["a", "a_size", "b", "b_size"])
+
+    return met.mapInArrow(run, "a long, a_size long, b long, b_size long")
 
 
 def linked_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -247,31 +316,25 @@ def linked_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(F.col(f"`{id_col}`")).alias("doc_key"),
                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("body"))
     sets = document_sets(rows)
-    sizes = sets.where(F.col("node").isNotNull()).groupBy("node").agg(F.first("n_shingles").alias("size"))
-    groups = cut_lineage(candidate_groups(rows, percent).join(sizes, "node"))
+    nodes = cut_lineage(sets.where(F.col("node").isNotNull()).groupBy("node").agg(
+        F.first("n_shingles").alias("size"), F.first("marks").alias("marks"), F.min("doc_key").alias("doc_key")))
+    groups = cut_lineage(candidate_groups(rows, percent).join(nodes.select("node", "size"), "node"))
 
-    heads = cut_lineage(groups.groupBy("token").agg(F.min(F.struct("node", "size")).alias("head")))
-    tried = cut_lineage(_sized(groups.join(heads, "token").select(
-        F.col("head.node").alias("a"), F.col("head.size").alias("a_size"),
-        F.col("node").alias("b"), F.col("size").alias("b_size")), percent))
-    links = _verified(tried, rows, sets, percent)
+    heads = groups.groupBy("token").agg(F.array_distinct(F.array(*[
+        F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(k))) for k in range(HEADS)])).alias("heads"))
+    tried = _close(groups.join(cut_lineage(heads), "token").select(
+        F.col("node").alias("a"), F.col("size").alias("a_size"), F.explode("heads").alias("head")).select(
+        "a", "a_size", F.col("head.node").alias("b"), F.col("head.size").alias("b_size")), nodes, percent)
+    links = _verified(tried, rows, nodes, percent)
 
     part = F.coalesce("component", "node")
-    members = cut_lineage(groups.join(connected(links), "node", "left").withColumn("part", part).drop("component"))
-    mixed = cut_lineage(
-        members.groupBy("token", "part").agg(F.count("*").alias("n")).groupBy("token")
-        .agg(F.count("*").alias("parts"), F.max_by("part", "n").alias("main"))
-        .where(F.col("parts") > 1).select("token", "main"))
-    left = cut_lineage(members.join(mixed, "token"))
-    one = left.where(F.col("part") != F.col("main")).select(
-        "token", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("part").alias("a_part"))
-    other = left.select("token", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("part").alias("b_part"))
-    rest = cut_lineage(_sized(one.join(other, "token").where(F.col("a_part") != F.col("b_part")), percent)
-                       .join(tried, ["a", "b"], "left_anti"))
+    members = groups.join(connected(links), "node", "left").withColumn("part", part).join(
+        nodes.select("node", "marks"), "node")
+    rest = _close(_across_parts(members, percent), nodes, percent).join(tried, ["a", "b"], "left_anti")
     if not rest.isEmpty():
-        links = links.unionByName(_verified(rest, rows, sets, percent))
+        links = links.unionByName(_verified(rest, rows, nodes, percent))
 
-    named = sets.join(connected(links), "node", "left").withColumn("part", part)
+    named = sets.drop("marks").join(connected(links), "node", "left").withColumn("part", part)
     named = cut_lineage(named.drop("component"))
     firsts = cut_lineage(named.where(F.col("part").isNotNull()).groupBy("part").agg(F.min("doc_id").alias("first_id")))
     return named.join(firsts, "part", "left").select(
