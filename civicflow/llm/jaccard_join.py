@@ -33,7 +33,7 @@ from civicflow.llm.components import connected
 from civicflow.llm.shingles import mix, shingle_sets
 from civicflow.session import cut_lineage
 
-FREQUENT = 50
+FREQUENT = 200
 ROUNDS = 3
 BITMAP_BITS = 1 << 24
 ORDERS = (1, 2)  # salts of the further orders
@@ -77,9 +77,9 @@ def parity(members: np.ndarray) -> bytes:
     return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
 
 
-def least_difference(a: bytes, b: bytes) -> int:
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
     """In how many members two sets differ at least, from their bitmaps; the longer one is folded."""
-    x, y = sorted((np.frombuffer(m, np.uint8) for m in (a, b)), key=len)
+    x, y = sorted((a, b), key=len)
     y = np.bitwise_xor.reduce(y.reshape(-1, len(x)))
     return int(np.bitwise_count(x ^ y).sum())
 
@@ -253,55 +253,43 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int)
     return cut_lineage(pairs.join(one, "a").join(other, "b").where(check("a_members", "b_members")).select("a", "b").distinct())
 
 
-def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) whose sizes and bitmaps allow the similarity."""
-    @F.pandas_udf("boolean")
-    def check(a: pd.Series, b: pd.Series, most: pd.Series) -> pd.Series:
-        return pd.Series([least_difference(x, y) <= m for x, y, m in zip(a, b, most)], dtype=bool)
-
-    fits = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    pairs = pairs.where(fits & (F.col("a") != F.col("b"))).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-        ((F.col("a_size") + F.col("b_size")) * (100 - percent) / (100 + percent)).alias("most")).distinct()
-    one, other = (sets.select(F.col("node").alias(c), F.col("marks").alias(f"{c}_marks")) for c in "ab")
-    return cut_lineage(pairs.join(one, "a").join(other, "b").where(check("a_marks", "b_marks", "most")).select("a", "b"))
+def _blocks(members: DataFrame) -> DataFrame:
+    """Groups of ``token`` dealt into blocks of about ``BLOCK`` members, so that no task holds a whole group."""
+    counts = cut_lineage(members.groupBy("token").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
+    return members.join(counts, "token").groupBy(
+        "token", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
+    ).agg(F.collect_list(F.struct("node", "size", "part", "marks")).alias("members"))
 
 
-def _across_parts(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different parts within a token's group whose folded bitmaps are close.
+def _close(met: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) from different parts whose sizes and bitmaps allow the similarity.
 
-    ``members`` has ``token``, ``node``, ``size``, ``part`` and ``marks``.  A
-    group is dealt into blocks, and blocks meet pairwise in tasks that return
-    close pairs only, so neither a task nor the output holds a whole group's pairs.
+    Each row of ``met`` holds two arrays of members; all their pairs are
+    compared in place and only close ones come out.
     """
-    counts = cut_lineage(members.groupBy("token").agg(
-        F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count_distinct("part").alias("parts")).where("parts > 1"))
-    blocks = cut_lineage(
-        members.join(counts, "token").groupBy("token", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
-        .agg(F.collect_list(F.struct("node", "size", "part", "marks")).alias("members")))
-    met = blocks.alias("a").join(blocks.alias("b"), F.expr("a.token = b.token AND a.block <= b.block")).select(
-        F.col("a.members").alias("a"), F.col("b.members").alias("b"))
-
-    def fields(side: pa.StructScalar) -> tuple[np.ndarray, ...]:
+    def fields(side: pa.ListScalar):
         values = side.values
-        marks = np.stack([np.bitwise_xor.reduce(np.frombuffer(m.as_buffer(), np.uint64).reshape(-1, LEAST_BYTES // 8))
-                          for m in values.field("marks")])
-        return *(values.field(f).to_numpy() for f in ("node", "size", "part")), marks
+        marks = [np.frombuffer(m.as_buffer(), np.uint64) for m in values.field("marks")]
+        folded = np.stack([np.bitwise_xor.reduce(m.reshape(-1, LEAST_BYTES // 8)) for m in marks])
+        return *(values.field(f).to_numpy() for f in ("node", "size", "part")), marks, folded
 
     def run(batches):
         for batch in batches:
-            found = []
+            found = [np.empty((0, 2), np.int64)]
             for a, b in zip(batch.column("a"), batch.column("b")):
-                (a_node, a_size, a_part, x), (b_node, b_size, b_part, y) = fields(a), fields(b)
-                apart = np.bitwise_count(x[:, None] ^ y).sum(2, dtype=np.int64)
-                near = (100 + percent) * apart <= (100 - percent) * (a_size[:, None] + b_size)
+                (a_node, a_size, a_part, a_marks, x), (b_node, b_size, b_part, b_marks, y) = fields(a), fields(b)
+                sizes = a_size[:, None] + b_size
+                most = sizes * (100 - percent) // (100 + percent)
+                near = np.bitwise_count(x[:, None] ^ y).sum(2, dtype=np.int64) <= most
+                near &= 100 * np.minimum(a_size[:, None], b_size) >= percent * np.maximum(a_size[:, None], b_size)
                 i, j = np.nonzero(near & (a_part[:, None] != b_part))
-                found.append((a_node[i], a_size[i], b_node[j], b_size[j]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c)) for c in zip(*found)] if found else [pa.array([], pa.int64())] * 4,
-                ["a", "a_size", "b", "b_size"])
+                keep = [len(a_marks[k]) == len(b_marks[n]) == LEAST_BYTES // 8
+                        or least_difference(a_marks[k], b_marks[n]) <= most[k, n] for k, n in zip(i, j)]
+                found.append(np.stack([a_node[i], b_node[j]], 1)[np.array(keep, bool)])
+            pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return met.mapInArrow(run, "a long, a_size long, b long, b_size long")
+    return cut_lineage(met.mapInArrow(run, "a long, b long").distinct())
 
 
 def linked_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -318,19 +306,21 @@ def linked_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = document_sets(rows)
     nodes = cut_lineage(sets.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.first("n_shingles").alias("size"), F.first("marks").alias("marks"), F.min("doc_key").alias("doc_key")))
-    groups = cut_lineage(candidate_groups(rows, percent).join(nodes.select("node", "size"), "node"))
+    groups = cut_lineage(candidate_groups(rows, percent))
 
-    heads = groups.groupBy("token").agg(F.array_distinct(F.array(*[
-        F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(k))) for k in range(HEADS)])).alias("heads"))
-    tried = _close(groups.join(cut_lineage(heads), "token").select(
-        F.col("node").alias("a"), F.col("size").alias("a_size"), F.explode("heads").alias("head")).select(
-        "a", "a_size", F.col("head.node").alias("b"), F.col("head.size").alias("b_size")), nodes, percent)
+    members = groups.join(nodes, "node").select("token", "node", "size", F.col("node").alias("part"), "marks")
+    heads = cut_lineage(members.groupBy("token").agg(F.array_distinct(F.array(*[
+        F.min_by(F.struct("node", "size", "part", "marks"), F.xxhash64("node", F.lit(k))) for k in range(HEADS)])).alias("b")))
+    tried = _close(_blocks(members).withColumnRenamed("members", "a").join(heads, "token").select("a", "b"), percent)
     links = _verified(tried, rows, nodes, percent)
 
     part = F.coalesce("component", "node")
-    members = groups.join(connected(links), "node", "left").withColumn("part", part).join(
-        nodes.select("node", "marks"), "node")
-    rest = _close(_across_parts(members, percent), nodes, percent).join(tried, ["a", "b"], "left_anti")
+    labelled = cut_lineage(groups.join(connected(links), "node", "left").select("token", "node", part.alias("part")))
+    mixed = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where(
+        (F.col("low") < F.col("high")) & (F.col("n") > 2))  # a group of two has been compared
+    blocks = cut_lineage(_blocks(labelled.join(cut_lineage(mixed.select("token")), "token").join(nodes, "node")))
+    rest = _close(blocks.alias("a").join(blocks.alias("b"), F.expr("a.token = b.token AND a.block <= b.block")).select(
+        F.col("a.members").alias("a"), F.col("b.members").alias("b")), percent).join(tried, ["a", "b"], "left_anti")
     if not rest.isEmpty():
         links = links.unionByName(_verified(rest, rows, nodes, percent))
 
