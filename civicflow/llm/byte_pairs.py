@@ -7,8 +7,8 @@ order of their trie, and every prefix that words share gets its last token
 once.  A token may end a prefix when merging it with the last token before it
 gives back just those two.
 
-Words repeat, so a worker keeps the codes of text between blanks; the store is
-emptied when full, which costs time but never changes a result.
+Words repeat, so a worker keeps the codes of words and of text between blanks;
+a store is emptied when full, which costs time but never changes a result.
 """
 
 from __future__ import annotations
@@ -21,26 +21,19 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
-from civicflow.llm.chunked_tokenizer import JOINED_BLANK, slices, vocabulary
+from civicflow.llm.chunked_tokenizer import byte_symbols, slices, vocabulary
 
 #: Splits text into words before merging, as byte-level vocabularies of this family do.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: A blank before white space belongs with what follows it.
+JOINED_BLANK = regex.compile(r" (?:\p{White_Space}|$)")
 STORE_LIMIT = 300_000
-
-
-def byte_symbols() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves, the others for code
-    points from 256 on.
-    """
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    others = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+WORD_LIMIT = 600_000
 
 
 class BytePairCoder:
@@ -61,6 +54,7 @@ class BytePairCoder:
         self.longest = max(map(len, self.ids))
         self.pairs: dict[tuple[int, int], bool] = {}
         self.chunks: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def merged(self, word: bytes) -> list[bytes]:
         """The tokens of ``word``, by applying the earliest merge again and again."""
@@ -105,11 +99,18 @@ class BytePairCoder:
         """Codes of texts that may hold special tokens and any white space."""
         split = []
         for piece in pieces:
-            parts = [piece] if self.specials is None else [p for p in self.specials.split(piece) if p]
-            split.append([p if p in self.special else [w.encode() for w in WORDS.findall(p)] for p in parts])
-        codes = self.encode_words({w for parts in split for p in parts if isinstance(p, list) for w in p})
-        return [b"".join(self.special[p] if isinstance(p, str) else b"".join([codes[w] for w in p])
-                         for p in parts) for parts in split]
+            if any(t in piece for t in self.special):
+                parts = [p for p in self.specials.split(piece) if p]
+                split.append([w for p in parts for w in ([p] if p in self.special else WORDS.findall(p))])
+            else:
+                split.append(WORDS.findall(piece))
+        if len(self.words) > WORD_LIMIT:
+            self.words.clear()
+        self.words |= self.special
+        unknown = {w.encode(): w for words in split for w in words if w not in self.words}
+        for word, codes in self.encode_words(unknown).items():
+            self.words[unknown[word]] = codes
+        return [b"".join([self.words[w] for w in words]) for words in split]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Codes of each text, as little-endian 32-bit ids."""
@@ -132,18 +133,34 @@ class BytePairCoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(codes, "<u4").tolist())).decode(errors="replace")
 
 
-_coders: dict[int, BytePairCoder] = {}
+_coders: dict[tuple, object] = {}
 
 
-def coder(spec) -> BytePairCoder:
-    """The worker's coder for a broadcast vocabulary, built once per process."""
-    key = hash(spec.value)
+def _once(make, spec):
+    """What ``make`` builds from a broadcast vocabulary, once per worker process."""
+    key = make, hash(spec.value)
     if key not in _coders:
         _coders.clear()
-        _coders[key] = BytePairCoder(spec.value)
+        _coders[key] = make(spec.value)
     return _coders[key]
 
 
+def coder(spec) -> BytePairCoder:
+    return _once(BytePairCoder, spec)
+
+
+def _ranked(spec: str) -> tiktoken.Encoding:
+    own = BytePairCoder(spec)
+    special = {t: int.from_bytes(code, "little") for t, code in own.special.items()}
+    pattern = WORDS.pattern.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S")
+    return tiktoken.Encoding("ranked", pat_str=pattern, mergeable_ranks=own.ids, special_tokens=special)
+
+
+def rank_encoding(spec) -> tiktoken.Encoding:
+    """The same vocabulary for a library that merges by token rank; its ids are ranks."""
+    return _once(_ranked, spec)
+
+
 def code_digests(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Encode and decode every text: ``doc_id``, ``n_tokens``, and SHA-256 of the ids and the decoded text.

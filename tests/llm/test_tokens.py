@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from civicflow.llm import byte_pairs, packing, token_store
+from civicflow.llm.chunked_tokenizer import ChunkedTokenizer
 
 
 def library_ids(path, texts):
@@ -44,6 +45,16 @@ def test_byte_pairs_on_random_white_space(vocabulary_dir):
     assert list(coder.encode(texts)) == [packed(i) for i in library_ids(path, texts)[0]]
 
 
+def test_word_codes_match_the_library(vocabulary_dir, medium_dir, spark):
+    path = os.path.join(vocabulary_dir, "word_bpe_49k.json")
+    rng = np.random.default_rng(6)
+    texts = ["".join(rng.choice(list(" \n\tab'sT1éÀß\0\x85 .;İſ😀"), 30)) for _ in range(500)]
+    texts += [r["text"] for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()]
+    with open(path, encoding="utf-8") as file:
+        tokenizer = ChunkedTokenizer(file.read())
+    assert [tokenizer.encode(t) for t in texts] == [packed(i) for i in library_ids(path, texts)[0]]
+
+
 def test_any_token_can_be_read_alone():
     ids = np.random.default_rng(1).integers(0, 2 ** np.random.default_rng(2).integers(1, 32, 5000), dtype=np.uint32)
     offsets = np.array([0, 7, 7, 3000, 5000], "<u8")
