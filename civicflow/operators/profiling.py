@@ -54,7 +54,9 @@ def describe_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
     long = cut_lineage(long)
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     moments = long.groupBy("column_name").agg(
-        F.count("m").alias("count"), F.avg("m").alias("mean_m")
+        F.count("m").alias("count"),
+        # Integer sums: a double can't hold the sum of many microsecond counts.
+        F.expr("cast(round(sum(cast(m AS decimal(20,0))) / count(m)) AS long)").alias("mean_m"),
     )
     quant = exact_quantiles(long, ["column_name"], "m", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     out = names.join(moments, "column_name", "left").join(

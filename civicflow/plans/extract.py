@@ -13,6 +13,7 @@ from civicflow.operators.profiling import describe_timestamps, table_shape, time
 from civicflow.operators.scope import DEFAULT_DATE_MAX
 from civicflow.plans import cleaning, operational, records, reports, warehouse
 from civicflow.session import cut_lineage
+from civicflow.schemas import record_schema
 from civicflow.sources.catalog import table_exists
 from civicflow.sources.csv_io import write_csv
 from civicflow.sources.pages import quarantined_pages
@@ -97,8 +98,11 @@ def write_backfill(
 
 
 def read_backfill(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every written batch with its ``batch`` number."""
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/batches")
+    """Every written batch with its ``batch`` number; no rows when none was written."""
+    path = f"{output_dir.rstrip('/')}/batches"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], record_schema().add("batch", "int"))
+    return spark.read.parquet(path)
 
 
 def refresh_from_extract(
@@ -110,7 +114,7 @@ def refresh_from_extract(
     """
     out = output_dir.rstrip("/")
     write_csv(records.scoped_extract(records_df), f"{out}/extract", mode)
-    operational.normalize_requests(spark, f"{out}/extract", f"{out}/operational", "overwrite")
+    operational.normalize_requests(spark, f"{out}/extract", f"{out}/operational", mode)
     cleaning.clean_requests(spark, f"{out}/operational", f"{out}/cleaned", mode)
     warehouse.build_warehouse(spark, f"{out}/cleaned/cleaned_requests", f"{out}/star", mode)
     return report_job(spark, f"{out}/star", f"{out}/reports", mode)

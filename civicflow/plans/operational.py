@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from civicflow import schemas
 from civicflow.functions.text import board_id
+from civicflow.operators.constraints import TableRules, assert_no_violations, find_violations
 from civicflow.operators.dedup import latest_per_key
 from civicflow.operators.keys import number_members
 from civicflow.operators.lookups import lookup
@@ -275,15 +276,42 @@ def unmatched_locations(rows: DataFrame, location: DataFrame, borough: DataFrame
     )
 
 
+OPERATIONAL_RULES = {
+    "agency": TableRules("agency_id", unique=["agency_code"]),
+    "borough": TableRules("borough_id", unique=["borough_name"]),
+    "complaint": TableRules("complaint_id"),
+    "park": TableRules("park_id"),
+    "location": TableRules("location_id", foreign_keys={"borough_id": ("borough", "borough_id")}),
+    "service_request": TableRules(
+        "request_id",
+        foreign_keys={
+            "agency_id": ("agency", "agency_id"),
+            "complaint_id": ("complaint", "complaint_id"),
+            "location_id": ("location", "location_id"),
+            "park_id": ("park", "park_id"),
+        },
+    ),
+}
+
+
+def _check(spark: SparkSession, tables: dict[str, DataFrame], names: list[str]) -> None:
+    """Raise when the named tables break a key rule; the others serve as parents."""
+    assert_no_violations(find_violations(spark, tables, {n: OPERATIONAL_RULES[n] for n in names}))
+
+
 def _paths(output_dir: str) -> dict[str, str]:
     return {name: operational_path(output_dir, name) for name in schemas.OPERATIONAL_LOAD_ORDER}
 
 
 def normalize_requests(
-    spark: SparkSession, extract_path: str, output_dir: str, mode: str = "overwrite"
+    spark: SparkSession, extract_path: str, output_dir: str, mode: str = "overwrite", create: bool = True
 ) -> DataFrame:
     """Load an extract CSV into six operational tables under ``output_dir``.
 
+    With ``create`` absent tables are made first; without it the load stops,
+    naming them.  Keys are checked before anything is written: of the five
+    parent tables first, then of the requests.
+
     ``mode`` is ``overwrite`` (clear all six, then load), ``append`` (add new
     members after the stored ones, see :func:`append_operational`) or
     ``error`` (refuse to load into non-empty tables).  Parent tables are
@@ -291,7 +319,10 @@ def normalize_requests(
     are written to ``unmatched_locations``.  Returns (table_name, rows).
     """
     paths = _paths(output_dir)
-    catalog.create_tables(spark, paths, schemas.OPERATIONAL_TABLES)
+    if mode not in ("overwrite", "append", "error"):
+        raise ValueError(f"unknown write mode {mode!r}")
+    if create:
+        catalog.create_tables(spark, paths, schemas.OPERATIONAL_TABLES)
     catalog.require_tables(spark, paths, schemas.OPERATIONAL_TABLES)
     rows = read_extract_csv(spark, extract_path, schemas.record_schema(location_as_text=True))
     if mode == "append":
@@ -300,10 +331,9 @@ def normalize_requests(
         stored = read_operational(spark, output_dir)
         if any(not df.isEmpty() for df in stored.values()):
             raise RuntimeError("operational tables are not empty; use overwrite or append")
-    elif mode != "overwrite":
-        raise ValueError(f"unknown write mode {mode!r}")
     rows = cut_lineage(rows)
     built = build_operational(rows)
+    _check(spark, built, [n for n in schemas.OPERATIONAL_LOAD_ORDER if n != "service_request"])
     written: dict[str, DataFrame] = {}
 
     def write(name: str):
@@ -317,7 +347,8 @@ def normalize_requests(
     # point at boroughs), then requests (which point at all five).
     run_together(*[write(n) for n in ("agency", "borough", "complaint", "park")])
     run_together(write("location"))
-    built["service_request"] = service_request_table(rows, written)
+    built["service_request"] = cut_lineage(service_request_table(rows, written))
+    _check(spark, {**written, "service_request": built["service_request"]}, ["service_request"])
     run_together(write("service_request"))
     unmatched_locations(rows, written["location"], written["borough"]).write.mode(
         "overwrite"
@@ -382,6 +413,7 @@ def append_operational(spark: SparkSession, rows: DataFrame, tables_dir: str) ->
         table = cut_lineage(catalog.conform(table, schemas.OPERATIONAL_TABLES[name]))
         added = table.count()
         if added:
+            _check(spark, {**current, name: table}, [name])
             table.write.mode("append").parquet(paths[name])
         current[name] = spark.read.schema(schemas.OPERATIONAL_TABLES[name]).parquet(paths[name])
         report.append((name, before, added))

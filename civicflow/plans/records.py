@@ -24,6 +24,10 @@ PAGE_SIZE = 2_000
 PAGES_PER_BATCH = 25
 BATCH_SIZE = PAGE_SIZE * PAGES_PER_BATCH
 BATCHES = 12
+#: What choosing the current version of a request and its scope looks at.
+SCOPING_COLUMNS = ["unique_key", "fetched_at", "agency", "status", "created_date"]
+#: What the checks of a request look at besides.
+REASON_COLUMNS = ["closed_date", "resolution_description"]
 
 
 def latest_versions(records: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def loader_input(records: DataFrame) -> DataFrame:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Every current record once with the first check it fails (NULL when valid)."""
-    return latest_versions(records).select(
+    return latest_versions(records.select(*SCOPING_COLUMNS, *REASON_COLUMNS)).select(
         "unique_key", "created_date", rejection_reason().alias("reason")
     )
 

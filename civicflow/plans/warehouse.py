@@ -254,7 +254,8 @@ def build_warehouse(
 ) -> DataFrame:
     """Load a cleaned-requests CSV into the star schema under ``output_dir``.
 
-    Creates the seven tables when absent, checks keys, NOT NULL and foreign
+    With ``mode="error"`` a star that holds rows is left as it is and the load
+    fails.  Creates the seven tables when absent, checks keys, NOT NULL and foreign
     keys before publishing, then overwrites dimensions first and the fact
     last.  A missing required member fails the job, naming the dimension,
     before anything is published.  Returns (table_name, rows).
@@ -263,6 +264,10 @@ def build_warehouse(
         raise ValueError("the star schema is rebuilt whole: use overwrite or error")
     paths = {name: table_path(output_dir, name) for name in schemas.STAR_LOAD_ORDER}
     catalog.create_tables(spark, paths, schemas.STAR_TABLES)
+    if mode != "overwrite":
+        loaded = [n for n in paths if not read_table(spark, output_dir, n).isEmpty()]
+        if loaded:
+            raise RuntimeError(f"star tables are not empty: {', '.join(loaded)}; use overwrite")
     cleaned = cut_lineage(read_csv(spark, cleaned_path, schemas.CLEANED_SCHEMA))
     star = build_star(cleaned)
     star["fact_service_request"] = cut_lineage(star["fact_service_request"])

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from civicflow.schemas import DOUBLE_FIELDS, PAGE_RECORD_SCHEMA, RECORD_COLUMNS, TIMESTAMP_FIELDS
 
-_ARRAY_TEXT = r"(?s)^\s*\[.*\]\s*$"
+_ARRAY_START = r"^\s*\["
 OK_STATUS = 200
 
 
@@ -25,7 +25,7 @@ def page_rejection(status: Column, body: Column, records: Column) -> Column:
         F.when(F.coalesce(status != OK_STATUS, F.lit(True)), F.lit("http_status"))
         .when(body.isNull(), F.lit("missing_body"))
         .when(
-            ~body.rlike(_ARRAY_TEXT)
+            ~body.rlike(_ARRAY_START)
             | records.isNull()
             | F.exists(records, lambda r: r.isNull()),
             F.lit("unparseable_body"),
@@ -45,7 +45,9 @@ def _typed(field: str) -> Column:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    records = F.from_json(F.col("body"), T.ArrayType(PAGE_RECORD_SCHEMA))
+    # Parsed as the first of exactly two elements, a body with text after its array is not accepted.
+    both = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(",[]]")), T.ArrayType(T.ArrayType(PAGE_RECORD_SCHEMA)))
+    records = F.when(F.size(both) == 2, both[0])
     return pages.select(
         "page_id", "fetched_at", "http_status", "body", records.alias("records")
     ).withColumn("reason", page_rejection(F.col("http_status"), F.col("body"), F.col("records")))

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicflow import jobs, schemas
-from civicflow.plans import cleaning, operational, reports, warehouse
+from civicflow.plans import cleaning, operational, records, reports, warehouse
 from civicflow.plans.records import loader_input
 from civicflow.session import cut_lineage
 from civicflow.sources import tables
+from civicflow.sources.catalog import MissingTables
+from civicflow.sources.csv_io import write_csv
 
 
 def test_fresh_load_counts_equal_distinct_members(spark, small_dir):
@@ -36,7 +38,7 @@ def test_append_is_idempotent(spark, small_dir, scratch):
     stored = tables.read_operational(spark, scratch)
     for name, id_col in operational.ID_COLUMNS.items():
         assert stored[name].select(id_col).distinct().count() == stored[name].count()
-    violations = jobs.find_violations(spark, stored, jobs.OPERATIONAL_RULES)
+    violations = jobs.find_violations(spark, stored, operational.OPERATIONAL_RULES)
     assert violations.isEmpty()
 
 
@@ -100,3 +102,22 @@ def test_large_member_path_gives_same_tables(spark, small_dir, monkeypatch):
     monkeypatch.setattr(warehouse, "SMALL_MEMBER_LIMIT", 0)
     large = snapshot()
     assert large == small
+
+
+def test_loaders_respect_their_write_mode(spark, small_dir, scratch):
+    extract = f"{scratch}/extract"
+    write_csv(records.scoped_extract(tables.read_records(spark, small_dir)), extract)
+    with pytest.raises(MissingTables):
+        operational.normalize_requests(spark, extract, f"{scratch}/ops", create=False)
+    loaded = {r[0]: r[1] for r in operational.normalize_requests(spark, extract, f"{scratch}/ops", "error").collect()}
+    assert loaded["service_request"] > 0
+    with pytest.raises(RuntimeError, match="not empty"):
+        operational.normalize_requests(spark, extract, f"{scratch}/ops", "error")
+
+    cleaning.clean_requests(spark, f"{scratch}/ops", f"{scratch}/cleaned")
+    cleaned = f"{scratch}/cleaned/cleaned_requests"
+    warehouse.build_warehouse(spark, cleaned, f"{scratch}/star", "error")
+    before = {n: df.collect() for n, df in tables.read_star(spark, f"{scratch}/star").items()}
+    with pytest.raises(RuntimeError, match="not empty"):
+        warehouse.build_warehouse(spark, cleaned, f"{scratch}/star", "error")
+    assert before == {n: df.collect() for n, df in tables.read_star(spark, f"{scratch}/star").items()}

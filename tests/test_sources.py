@@ -69,3 +69,13 @@ def test_csv_equivalent_matches_round_trip(spark, small_dir, scratch):
     via_file = csv_io.read_extract_csv(spark, path, schema).drop("location")
     in_memory = csv_io.csv_equivalent(scoped).drop("location")
     assert via_file.exceptAll(in_memory).isEmpty() and in_memory.exceptAll(via_file).isEmpty()
+
+
+def test_text_after_the_array_sends_a_page_to_quarantine(spark):
+    # The bodies are made up for the test.
+    good = '[{"unique_key": "1", "extra": [1, {"a": "]"}]}]'
+    bodies = [good, "[]", " \n" + good + " \n", good + " junk]", good + good, good[:-1], '{"error": true}', "[null]", good + ', "x": [1]', good + "] junk", good + "} junk", good + "," + good]
+    pages = spark.createDataFrame(
+        [(i, None, 200, b) for i, b in enumerate(bodies)], "page_id long, fetched_at timestamp_ntz, http_status int, body string")
+    assert sorted(r["page_id"] for r in parse_pages(pages).collect()) == [0, 2]
+    assert sorted(r["page_id"] for r in quarantined_pages(pages).collect()) == list(range(3, 12))
