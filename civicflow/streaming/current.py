@@ -1,79 +1,87 @@
-"""A current-requests table kept by merging micro-batches, with derived partials.
-
-The table is split into hash buckets of ``unique_key`` (a Parquet partition
-column).  Each micro-batch is reduced to its newest copy per key, then merged
-with the stored rows of only the buckets it touches: the newest
-``fetched_at`` wins, ties going to the greatest row hash so the choice is
-whole and repeatable.  Touched buckets are replaced by dynamic partition
-overwrite, so applying the same batch twice changes nothing.
-
-Derived results (per-channel moments, daily counts) are stored as per-bucket
-partials recomputed from each merged bucket's full content, so they stay
-exact under replays and restarts; readers combine the few partial rows.
+"""A current-requests table kept by merging micro-batches.
+
+The table is a short list of versions, each a folder of Parquet files written
+once and never changed.  A micro-batch is reduced to its newest copy per key
+and written as a new version, together with those stored versions that are not
+much larger than it; so there are few versions, and a row is rewritten only as
+often as the table doubles.  Readers merge the versions that are left: the
+newest copy wins, ties going to the greatest row hash.
+
+A version counts once its line in the ``versions`` log is written, which is
+the last step of a merge.  A merge that stops half-way leaves the table as it
+was, and its micro-batch is merged again after a restart; one whose line is
+written is not applied twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators.dedup import latest_per_key
-from civicflow.session import cut_lineage
 from civicflow.sources.catalog import table_exists
 
-BUCKET = "__bucket"
-DEFAULT_BUCKETS = 64
+VERSION_SCHEMA = "first_batch bigint, last_batch bigint, row_count bigint"
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def _versions(spark: SparkSession, target: str) -> list[Row]:
+    """The versions that make up the table, newest first."""
+    log = f"{target}/versions"
+    if not table_exists(spark, log):
+        return []
+    live: list[Row] = []
+    for version in sorted(spark.read.schema(VERSION_SCHEMA).parquet(log).collect(), key=lambda v: -v.last_batch):
+        if not live or version.last_batch < live[-1].first_batch:
+            live.append(version)
+    return live
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def _path(target: str, last_batch: int) -> str:
+    return f"{target}/data/{last_batch}"
 
 
 def merge_batch(
     spark: SparkSession,
     batch: DataFrame,
     target: str,
+    batch_id: int,
     key: str = "unique_key",
     order: tuple[str, ...] = ("fetched_at",),
-    buckets: int = DEFAULT_BUCKETS,
-    partials: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] | None = None,
 ) -> None:
     """Merge one micro-batch into the current table at ``target``.
 
-    ``partials`` maps a name to (path, function of the merged rows of the
-    touched buckets); each function's result is stored per bucket at path.
+    Batches come in the order of their ids; one that the table already holds
+    changes nothing.
     """
-    newest = latest_per_key(batch, key, list(order)).withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    newest = cut_lineage(newest)
-    touched = [r[0] for r in newest.select(BUCKET).distinct().collect()]
-    if not touched:
+    stored = _versions(spark, target)
+    if stored and stored[0].last_batch >= batch_id:
         return
-    if table_exists(spark, target):
-        stored = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-        candidates = stored.unionByName(newest)
-    else:
-        candidates = newest
-    merged = latest_per_key(candidates, key, list(order))
-    # Materialised before the overwrite so the write never reads what it replaces.
-    merged = cut_lineage(merged)
-    _overwrite_buckets(merged, target)
-    for path, derive in (partials or {}).values():
-        _overwrite_buckets(derive(merged), path)
-
-
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BUCKET)
+    rows, first_batch, size = batch, batch_id, batch.count()
+    for version in stored:
+        if version.row_count > 2 * size:
+            break
+        rows = rows.unionByName(spark.read.schema(batch.schema).parquet(_path(target, version.last_batch)))
+        first_batch, size = version.first_batch, size + version.row_count
+    path = _path(target, batch_id)
+    latest_per_key(rows, key, list(order)).write.mode("overwrite").parquet(path)
+    line = (first_batch, batch_id, spark.read.schema(batch.schema).parquet(path).count())
+    spark.createDataFrame([line], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/versions")
+
+
+def read_current(
+    spark: SparkSession,
+    target: str,
+    columns: list[str] | None = None,
+    key: str = "unique_key",
+    order: tuple[str, ...] = ("fetched_at",),
+) -> DataFrame:
+    """One row per key, the newest copy; with ``columns``, only those and what choosing copies needs are read."""
+    stored = spark.read.parquet(*[_path(target, v.last_batch) for v in _versions(spark, target)])
+    if columns is not None:
+        stored = stored.select(*dict.fromkeys([key, *order, *columns]))
+    return latest_per_key(stored, key, list(order))
 
 
 def glob_of(path: str) -> str:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from civicflow import schemas
 from civicflow.functions.time import ntz_to_micros, wait_hours
 from civicflow.operators.scope import in_scope, valid_wait
+from civicflow.operators.stats import grouped_moments
 from civicflow.sources.catalog import table_exists
 from civicflow.sources.pages import parse_pages, quarantined_pages
-from civicflow.streaming.current import BUCKET, glob_of, merge_batch, read_current, run_available
+from civicflow.streaming.current import glob_of, merge_batch, read_current, run_available
 
 LATE_AFTER_SECONDS = 7 * 86_400
 
@@ -38,91 +39,51 @@ def pages_stream(spark: SparkSession, landing: str, files_per_batch: int | None
 
 # --- current table and its derived results -------------------------------
 
-def _channel_partials(merged: DataFrame) -> DataFrame:
-    """Per bucket and channel: count, sum and squared deviations of wait hours."""
-    valid = merged.where(
-        in_scope() & valid_wait("created_date", "closed_date") & F.col("resolution_description").isNotNull()
-    ).withColumn("__h", wait_hours(F.col("created_date"), F.col("closed_date")))
-    moments = valid.groupBy(BUCKET, F.col("open_data_channel_type").alias("channel")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("__h").alias("total"),
-        (F.var_pop("__h") * F.count(F.lit(1))).alias("m2"),
-    )
-    # One empty row per touched bucket, so a bucket whose last valid request
-    # went away still replaces its stored partials.
-    empty = merged.select(BUCKET).distinct().select(
-        BUCKET, F.lit(None).cast("string").alias("channel"), F.lit(0).cast("long").alias("n"),
-        F.lit(0.0).alias("total"), F.lit(0.0).alias("m2"),
-    )
-    return moments.unionByName(empty)
-
-
-def _daily_partials(merged: DataFrame) -> DataFrame:
-    """Per bucket, creation day and complaint type: number of requests."""
-    return merged.groupBy(
-        BUCKET, F.to_date("created_date").alias("created_day"), "complaint_type"
-    ).agg(F.count(F.lit(1)).alias("requests"))
-
-
 def upsert_records(
     spark: SparkSession,
     landing: str,
     output_dir: str,
     files_per_batch: int | None = None,
-    buckets: int = 64,
 ) -> None:
     """Stream landed records into ``output_dir/current`` (one row per request).
 
-    Also keeps the per-bucket partials behind :func:`channel_stats` and
-    :func:`daily_intake`.  Progress lives in ``output_dir/checkpoint``.
+    Progress lives in ``output_dir/checkpoint``.
     """
     out = output_dir.rstrip("/")
-    partials = {
-        "channel": (f"{out}/channel_partials", _channel_partials),
-        "daily": (f"{out}/daily_partials", _daily_partials),
-    }
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, f"{out}/current", buckets=buckets, partials=partials)
+        merge_batch(spark, batch, f"{out}/current", batch_id)
 
     run_available(landed_stream(spark, landing, files_per_batch), handle, f"{out}/checkpoint")
 
 
+def _current(spark: SparkSession, output_dir: str, columns: list[str]) -> DataFrame:
+    return read_current(spark, f"{output_dir.rstrip('/')}/current", columns)
+
+
 def current_records(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_current(spark, f"{output_dir.rstrip('/')}/current").select(
-        *schemas.RECORD_COLUMNS, "fetched_at"
-    )
+    columns = [*schemas.RECORD_COLUMNS, "fetched_at"]
+    return _current(spark, output_dir, columns).select(*columns)
 
 
 def channel_stats(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Combine per-bucket moments into count, population stdev and mean per channel.
-
-    Partials (n, sum, M2) merge exactly: the combined M2 is the sum of the
-    partial M2 plus each partial's n times its squared distance to the
-    combined mean.
-    """
-    parts = spark.read.parquet(f"{output_dir.rstrip('/')}/channel_partials").where(F.col("n") > 0)
-    totals = parts.groupBy("channel").agg(F.sum("n").alias("count"), F.sum("total").alias("__sum"))
-    means = totals.select(
-        F.col("channel").alias("__c"), (F.col("__sum") / F.col("count")).alias("__mean")
-    )
-    joined = parts.join(means, parts["channel"].eqNullSafe(means["__c"]))
-    spread = joined.groupBy(F.col("__c")).agg(
-        F.first("__mean").alias("mean_waittime_hours"),
-        F.sum(F.col("m2") + F.col("n") * F.pow(F.col("total") / F.col("n") - F.col("__mean"), 2)).alias("__m2"),
-    )
-    out = totals.join(spread, totals["channel"].eqNullSafe(spread["__c"]))
-    return out.select(
-        "count",
-        F.sqrt(F.greatest(F.col("__m2") / F.col("count"), F.lit(0.0))).alias("stdev_waittime_hours"),
-        "mean_waittime_hours",
-        "channel",
+    """Count, spread and mean of wait hours per channel over the current requests that pass all checks."""
+    rows = _current(spark, output_dir, [
+        "agency", "status", "created_date", "closed_date", "resolution_description", "open_data_channel_type"])
+    valid = rows.where(
+        in_scope() & valid_wait("created_date", "closed_date") & F.col("resolution_description").isNotNull()
+    ).select(
+        F.col("open_data_channel_type").alias("channel"),
+        wait_hours(F.col("created_date"), F.col("closed_date")).alias("hours"),
     )
+    return grouped_moments(valid, ["channel"], "hours")
 
 
 def daily_intake(spark: SparkSession, output_dir: str) -> DataFrame:
-    parts = spark.read.parquet(f"{output_dir.rstrip('/')}/daily_partials")
-    return parts.groupBy("created_day", "complaint_type").agg(F.sum("requests").cast("long").alias("requests"))
+    """Current requests per creation day and complaint type."""
+    rows = _current(spark, output_dir, ["created_date", "complaint_type"])
+    return rows.groupBy(F.to_date("created_date").alias("created_day"), "complaint_type").agg(
+        F.count(F.lit(1)).alias("requests"))
 
 
 # --- landing delay ---------------------------------------------------------

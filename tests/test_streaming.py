@@ -2,10 +2,14 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from civicflow.operators.dedup import latest_per_key
 from civicflow.plans import records
 from civicflow.sources.tables import read_records
+from civicflow.streaming import current
 from civicflow.streaming import records as streams
 
 
@@ -32,9 +36,9 @@ def _same(a, b):
 def test_upsert_restarts_and_matches_batch_result(spark, small_dir, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     total = _land(spark, small_dir, landing, 3)
-    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=1, buckets=4)
+    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=1)
     _land(spark, small_dir, landing, None)
-    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=2, buckets=4)
+    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=2)
     assert total > 3
     expected = records.latest_versions(read_records(spark, small_dir))
     current = streams.current_records(spark, out)
@@ -43,6 +47,44 @@ def test_upsert_restarts_and_matches_batch_result(spark, small_dir, scratch):
     assert _same(current.select(*cols), expected.select(*cols))
 
 
+def test_a_merge_that_stops_half_way_loses_nothing(spark, small_dir, scratch, monkeypatch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _land(spark, small_dir, landing, 3)
+    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=1)
+    before = streams.current_records(spark, out).collect()
+    _land(spark, small_dir, landing, None)
+
+    def stop(rows, *_):
+        stopped = F.raise_error(F.lit("stopped")).cast("string")
+        newest = latest_per_key(rows, "unique_key", ["fetched_at"])
+        return newest.withColumn("status", F.when(F.col("unique_key") % 97 == 0, stopped).otherwise(F.col("status")))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(current, "latest_per_key", stop)
+        with pytest.raises(StreamingQueryException):
+            streams.upsert_records(spark, f"{landing}/*", out)
+    assert sorted(streams.current_records(spark, out).collect(), key=str) == sorted(before, key=str)
+
+    streams.upsert_records(spark, f"{landing}/*", out)
+    cols = ["unique_key", "fetched_at", "status", "closed_date"]
+    expected = records.latest_versions(read_records(spark, small_dir)).select(*cols)
+    assert _same(streams.current_records(spark, out).select(*cols), expected)
+
+
+def test_a_batch_is_merged_once_and_small_versions_are_folded(spark, scratch):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "unique_key long, fetched_at long, status string")
+
+    target = f"{scratch}/table"
+    current.merge_batch(spark, batch(*[(k, 0, "Open") for k in range(20)]), target, 0)
+    current.merge_batch(spark, batch((1, 1, "Closed"), (1, 0, "Late")), target, 1)
+    current.merge_batch(spark, batch((1, 9, "Again")), target, 1)
+    current.merge_batch(spark, batch((2, 1, "Closed")), target, 2)
+    assert [(v.first_batch, v.last_batch) for v in current._versions(spark, target)] == [(1, 2), (0, 0)]
+    rows = {r.unique_key: r.status for r in current.read_current(spark, target).collect()}
+    assert rows == {k: "Closed" if k in (1, 2) else "Open" for k in range(20)}
+
+
 def test_channel_stats_follow_newest_copies(spark, small_dir, scratch):
     from civicflow.functions.time import wait_hours
     from civicflow.operators.scope import in_scope, valid_wait
@@ -50,7 +92,7 @@ def test_channel_stats_follow_newest_copies(spark, small_dir, scratch):
 
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     _land(spark, small_dir, landing, None)
-    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=3, buckets=4)
+    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=3)
     got = {r.channel: r for r in streams.channel_stats(spark, out).collect()}
     latest = records.latest_versions(read_records(spark, small_dir))
     valid = latest.where(
@@ -85,10 +127,10 @@ def test_daily_intake_and_late_records_match_batch(spark, small_dir, scratch):
 
     landing, out, late_out = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/late"
     _land(spark, small_dir, landing, 2)
-    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=1, buckets=4)
+    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=1)
     streams.late_records(spark, f"{landing}/*", late_out, files_per_batch=1)
     _land(spark, small_dir, landing, None)
-    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=2, buckets=4)
+    streams.upsert_records(spark, f"{landing}/*", out, files_per_batch=2)
     streams.late_records(spark, f"{landing}/*", late_out, files_per_batch=2)
 
     latest = records.latest_versions(read_records(spark, small_dir))
