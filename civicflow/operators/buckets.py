@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.session import stored_by
+
 
 DEFAULT_THRESHOLD = 100
 DEFAULT_KEEP = ("UNSPECIFIED",)
@@ -38,34 +40,16 @@ def value_frequencies(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-# Frequent-value sets up to this size are applied as inline IN lists (no join);
-# larger ones are joined, letting adaptive execution pick the strategy.
-INLINE_VALUE_LIMIT = 20_000
-
-
 def bucket_rare_categories(
     df: DataFrame,
     columns: list[str],
     threshold: int = DEFAULT_THRESHOLD,
     keep: tuple[str, ...] = DEFAULT_KEEP,
     other: str = DEFAULT_OTHER,
-    inline_limit: int = INLINE_VALUE_LIMIT,
 ) -> DataFrame:
     """Replace each listed column's values by their bucket; NULL stays NULL."""
-    frequent = value_frequencies(df, columns).where(F.col("count") > threshold).select(
-        "column", "value"
-    )
-    # At most inline_limit + 1 rows reach the driver; beyond that, join instead.
-    sample = frequent.limit(inline_limit + 1).collect()
-    if len(sample) <= inline_limit:
-        by_column: dict[str, list[str]] = {c: [] for c in columns}
-        for row in sample:
-            by_column[row["column"]].append(row["value"])
-        return df.select(*[
-            _bucket(F.col(f.name), by_column[f.name], keep, other).alias(f.name)
-            if f.name in by_column else F.col(f.name)
-            for f in df.schema.fields
-        ])
+    frequent = stored_by(
+        value_frequencies(df, columns).where(F.col("count") > threshold).select("column", "value"), "column")
     out = df
     for i, c in enumerate(columns):
         flag = f"__frequent{i}"
@@ -86,8 +70,3 @@ def _bucket_by(value, is_frequent, keep, other):
         .when(upper.isin(list(keep)), upper)
         .otherwise(F.lit(other))
     )
-
-
-def _bucket(value, frequent_values: list[str], keep, other):
-    is_frequent = value.isin(frequent_values) if frequent_values else F.lit(False)
-    return _bucket_by(value, is_frequent, keep, other)

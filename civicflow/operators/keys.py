@@ -9,17 +9,17 @@ partition.  Only one count per partition reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.session import cut_lineage
+from civicflow.session import cut_lineage, stored_by
 
 _POS = "__pos"
+_RANK = "__rank"
 _PART = "__part"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
-# Member sets up to this many rows are numbered by one ordered window; their
-# size is checked first, so that task never holds more than this.
-SMALL_MEMBER_LIMIT = 200_000
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
@@ -31,16 +31,13 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     ordered = cut_lineage(df.orderBy(*order))
     tagged = ordered.withColumn(_POS, F.monotonically_increasing_id())
     part = F.shiftright(F.col(_POS), _ROW_BITS)
-    counts = tagged.groupBy(part.alias(_PART)).count().collect()
-    offsets, running = {}, 0
-    for row in sorted(counts, key=lambda r: r[_PART]):
-        offsets[row[_PART]] = running
-        running += row["count"]
-    if not offsets:
+    counts = {r[_PART]: r["count"] for r in tagged.groupBy(part.alias(_PART)).count().collect()}
+    if not counts:
         return ordered.withColumn(name, F.lit(None).cast("long"))
-    offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
+    sizes = [counts.get(p, 0) for p in range(max(counts) + 1)]
+    offsets = F.array(*[F.lit(n).cast("long") for n in accumulate(sizes[:-1], initial=0)])
     local = F.col(_POS).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    key = (F.element_at(offset_map, part) + local).cast("long")
+    key = (F.get(offsets, part.cast("int")) + local).cast("long")
     return tagged.withColumn(name, key).drop(_POS)
 
 
@@ -64,17 +61,14 @@ def time_key_order(ts: Column, key: Column) -> Column:
     return (micros * big(_KEY_SPAN) + shifted_key).cast("decimal(38,0)")
 
 
-def number_materialized(
-    df: DataFrame, order: list[Column], name: str, small_limit: int = SMALL_MEMBER_LIMIT
-) -> DataFrame:
-    """Number the rows of an already materialised ``df`` 0.. in ``order``.
-
-    A checked-small input is numbered by one ordered window; a larger one by
-    the distributed sort of :func:`number_rows`.
-    """
-    if df.count() <= small_limit:
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
-    return number_rows(df, order, name)
+def number_groups(df: DataFrame, group: str, names: list[str], order: list[Column], name: str) -> dict[str, DataFrame]:
+    """The rows of each of a few named groups, numbered 0.. in ``order`` by one sort of all of them."""
+    ranked = stored_by(number_rows(df, [F.col(group), *order], _RANK), group)
+    starts = {r[group]: r["start"] for r in ranked.groupBy(group).agg(F.min(_RANK).alias("start")).collect()}
+    return {
+        n: ranked.where(F.col(group) == n).withColumn(name, F.col(_RANK) - F.lit(starts.get(n, 0))).drop(_RANK)
+        for n in names
+    }
 
 
 def number_members(
@@ -98,5 +92,4 @@ def number_members(
     )
     order = F.col("__first").asc() if ascending else F.col("__first").desc()
     tie = [F.col(c).asc_nulls_first() for c in member_cols]
-    numbered = number_materialized(members, [order, *tie], key_name)
-    return numbered.drop("__first")
+    return number_rows(members, [order, *tie], key_name).drop("__first")

@@ -28,23 +28,19 @@ def lookup(
     out: str | None = None,
     null_safe: bool = False,
     unique: bool = False,
-    broadcast: bool = False,
 ) -> DataFrame:
     """Left-join ``df`` to the greatest ``id_col`` of ``dim`` matching on ``on``.
 
     ``on`` maps a column of ``df`` to a column of ``dim``.  Adds ``out``
     (default ``id_col``); every input row appears exactly once.  With
     ``unique`` the caller guarantees one dimension row per key, which saves
-    the reduction.  ``broadcast`` asks for a broadcast join; pass it only for
-    a dimension whose size has been checked.
+    the reduction.
     """
     out = out or id_col
     dim_keys = list(on.values())
     renamed = {d: f"__d{i}" for i, d in enumerate(dim_keys)}
     reduced = dim.select(*dim_keys, F.col(id_col).alias(out)) if unique else _reduce(dim, dim_keys, id_col, out)
     reduced = reduced.select(*[F.col(d).alias(renamed[d]) for d in dim_keys], F.col(out))
-    if broadcast:
-        reduced = F.broadcast(reduced)
     cond = None
     for left, right in on.items():
         lc, rc = df[left], reduced[renamed[right]]

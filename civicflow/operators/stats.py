@@ -25,17 +25,11 @@ def grouped_moments(df: DataFrame, group_cols: list[str], value: str) -> DataFra
     )
 
 
-# Up to this many values, Spark's exact percentile aggregate (which keeps a
-# value -> frequency map per group) is used; the count is checked first.
-IN_MEMORY_QUANTILE_LIMIT = 1_000_000
-
-
 def exact_quantiles(
     df: DataFrame,
     group_cols: list[str],
     value: str,
     probabilities: dict[str, float],
-    in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles per group, computed by a distributed sort.
 
@@ -47,17 +41,6 @@ def exact_quantiles(
     ``count``, ``min``, ``max`` and one column per named probability.
     """
     vals = cut_lineage(df.select(*group_cols, F.col(value).alias("__v")).where(F.col("__v").isNotNull()))
-    if vals.count() <= in_memory_limit:
-        agg = vals.groupBy(*group_cols).agg(
-            F.count(F.lit(1)).alias("count"),
-            F.min("__v").alias("min"),
-            F.percentile("__v", list(probabilities.values())).alias("__q"),
-            F.max("__v").alias("max"),
-        )
-        return agg.select(
-            *group_cols, "count", "min",
-            *[F.col("__q")[i].alias(n) for i, n in enumerate(probabilities)], "max",
-        )
     order = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col("__v").asc()]
     ranked = number_rows(vals, order, "__p")
     groups = ranked.groupBy(*group_cols).agg(

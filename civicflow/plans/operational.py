@@ -22,7 +22,7 @@ from civicflow import schemas
 from civicflow.functions.text import board_id
 from civicflow.operators.constraints import TableRules, assert_no_violations, find_violations
 from civicflow.operators.dedup import latest_per_key
-from civicflow.operators.keys import number_members
+from civicflow.operators.keys import number_groups, number_members, time_key_order
 from civicflow.operators.lookups import lookup
 from civicflow.session import cut_lineage, run_together
 from civicflow.sources import catalog
@@ -191,15 +191,9 @@ def operational_members(rows: DataFrame) -> dict[str, DataFrame]:
     """Members of the five lookup tables, numbered by first appearance, from one scan.
 
     Each extract row contributes one entry per table; entries are reduced
-    with map-side partial aggregation to (table, member, first appearance,
-    first agency name) and written once.  A table of checked-small size is
-    numbered by one window per table; a larger one (locations grow with the
-    data) by the distributed sort.
+    with map-side partial aggregation to (table, member, first appearance),
+    written once and numbered by one distributed sort.
     """
-    from pyspark.sql import Window
-
-    from civicflow.operators.keys import SMALL_MEMBER_LIMIT, number_rows, time_key_order
-
     types = dict(rows.dtypes)
     entries = F.array(*[
         F.struct(
@@ -213,28 +207,10 @@ def operational_members(rows: DataFrame) -> dict[str, DataFrame]:
     members = cut_lineage(
         exploded.groupBy("__table", *_ALL_MEMBER_COLUMNS).agg(F.max("__order").alias("__first"))
     )
-    counts = {r["__table"]: r["count"] for r in members.groupBy("__table").count().collect()}
-    small = [t for t in TABLE_MEMBERS if counts.get(t, 0) <= SMALL_MEMBER_LIMIT]
-    out: dict[str, DataFrame] = {}
-    if small:
-        window = Window.partitionBy("__table").orderBy(F.col("__first").desc())
-        numbered = cut_lineage(
-            members.where(F.col("__table").isin(small)).withColumn(
-                "__id", (F.row_number().over(window) - 1).cast("long")
-            )
-        )
-        for t in small:
-            # Checked small: joins may broadcast it.
-            out[t] = F.broadcast(numbered.where(F.col("__table") == t))
-    for t in TABLE_MEMBERS:
-        if t not in out:
-            part = members.where(F.col("__table") == t)
-            out[t] = number_rows(part, [F.col("__first").desc()], "__id")
-    # The agency name of each code's first row, fetched by that row's order code
-    # (unique per row) against the checked-small agency members.
-    firsts = F.broadcast(out["agency"].select("__first"))
-    names = rows.select(order.alias("__first"), "agency_name").join(firsts, "__first", "left_semi")
-    out["agency"] = out["agency"].drop("agency_name").join(F.broadcast(names), "__first", "left")
+    out = number_groups(members, "__table", list(TABLE_MEMBERS), [F.col("__first").desc()], "__id")
+    names = rows.groupBy(F.col("agency").alias("__agency")).agg(
+        F.max_by("agency_name", newest_first()).alias("agency_name"))
+    out["agency"] = out["agency"].join(names, F.col("agency").eqNullSafe(F.col("__agency")), "left").drop("__agency")
     return out
 
 

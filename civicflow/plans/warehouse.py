@@ -7,13 +7,13 @@ column is NULL are numbered first and then dropped, so their keys stay unused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow import schemas
 from civicflow.functions.time import calendar_columns
 from civicflow.operators.constraints import TableRules, assert_no_violations, find_violations
-from civicflow.operators.keys import SMALL_MEMBER_LIMIT, number_rows
+from civicflow.operators.keys import number_groups
 from civicflow.operators.lookups import lookup, require
 from civicflow.session import cut_lineage, run_together
 from civicflow.sources import catalog
@@ -41,11 +41,10 @@ def dimension_members(cleaned: DataFrame) -> DataFrame:
     """Members of all six dimensions from one scan of the cleaned requests.
 
     Each request contributes one entry per dimension; entries are reduced
-    with map-side partial aggregation to (dim, member, first request id,
-    first agency name).  The result is written once to the checkpoint folder.
+    with map-side partial aggregation to (dim, member, first request id).  The result is written once to the checkpoint folder.
     """
     src = cleaned.select(
-        "request_id", "agency_name", F.to_date("created_timestamp").alias("date"),
+        "request_id", F.to_date("created_timestamp").alias("date"),
         *[c for c in _MEMBER_COLUMNS if c != "date"],
     )
     types = dict(src.dtypes)
@@ -56,47 +55,23 @@ def dimension_members(cleaned: DataFrame) -> DataFrame:
         )
         for dim, cols in DIMENSION_MEMBERS.items()
     ])
-    exploded = src.select("request_id", "agency_name", F.explode(entries).alias("m")).select(
-        "request_id", "agency_name", "m.*"
-    )
+    exploded = src.select("request_id", F.explode(entries).alias("m")).select("request_id", "m.*")
     members = exploded.groupBy("dim", *_MEMBER_COLUMNS).agg(F.min("request_id").alias("__first"))
     return cut_lineage(members)
 
 
-def numbered_members(cleaned: DataFrame) -> tuple[dict[str, DataFrame], set[str]]:
+def numbered_members(cleaned: DataFrame) -> dict[str, DataFrame]:
     """Members of each dimension keyed 0.. by first appearance (smallest request_id).
 
     A member's first request id is unique within its dimension, so it alone
-    fixes the order.  Dimensions of checked-small size are numbered by one
-    window per dimension; a larger one by the distributed sort.  Also returns
-    the names of the checked-small dimensions, which joins may broadcast.
+    fixes the order.
     """
-    members = dimension_members(cleaned)
-    counts = {r["dim"]: r["count"] for r in members.groupBy("dim").count().collect()}
-    small = [d for d in DIMENSION_MEMBERS if counts.get(d, 0) <= SMALL_MEMBER_LIMIT]
-    # Agency name of each code's first request: a lookup by request id, which
-    # is unique per cleaned row.
-    agency_firsts = members.where(F.col("dim") == "dim_agency").select("__first")
-    if "dim_agency" in small:
-        agency_firsts = F.broadcast(agency_firsts)
-    names = cleaned.select(F.col("request_id").alias("__first"), "agency_name").join(
-        agency_firsts, "__first", "left_semi"
-    )
-    members = members.join(names, "__first", "left")
-    out: dict[str, DataFrame] = {}
-    if small:
-        window = Window.partitionBy("dim").orderBy(F.col("__first").asc())
-        numbered = cut_lineage(
-            members.where(F.col("dim").isin(small)).withColumn(
-                "__key", (F.row_number().over(window) - 1).cast("long")
-            )
-        )
-        for d in small:
-            out[d] = numbered.where(F.col("dim") == d)
-    for d in DIMENSION_MEMBERS:
-        if d not in out:
-            out[d] = number_rows(members.where(F.col("dim") == d), [F.col("__first").asc()], "__key")
-    return out, set(small)
+    out = number_groups(dimension_members(cleaned), "dim", list(DIMENSION_MEMBERS), [F.col("__first").asc()], "__key")
+    names = cleaned.groupBy(F.col("agency_code").alias("__code")).agg(
+        F.min_by("agency_name", "request_id").alias("agency_name"))
+    out["dim_agency"] = out["dim_agency"].join(
+        names, F.col("agency_code").eqNullSafe(F.col("__code")), "left").drop("__code")
+    return out
 
 
 def _shape(name: str, m: DataFrame) -> DataFrame:
@@ -124,23 +99,9 @@ def _shape(name: str, m: DataFrame) -> DataFrame:
     )
 
 
-def dimensions_with_sizes(cleaned: DataFrame) -> tuple[dict[str, DataFrame], set[str]]:
-    """The six dimension tables and the names of those checked small.
-
-    Checked-small dimensions carry a broadcast hint, so joins to them never
-    shuffle the fact side.
-    """
-    numbered, small = numbered_members(cleaned)
-    dims = {}
-    for name, m in numbered.items():
-        shaped = _shape(name, m)
-        dims[name] = F.broadcast(shaped) if name in small else shaped
-    return dims, small
-
-
 def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
     """The six dimension tables of the star schema."""
-    return dimensions_with_sizes(cleaned)[0]
+    return {name: _shape(name, members) for name, members in numbered_members(cleaned).items()}
 
 
 def dim_date(cleaned: DataFrame) -> DataFrame:
@@ -173,18 +134,14 @@ def dim_location(cleaned: DataFrame) -> DataFrame:
     return build_dimensions(cleaned)["dim_location"]
 
 
-def fact_service_request(
-    cleaned: DataFrame, dims: dict[str, DataFrame], small: set[str] | None = None
-) -> DataFrame:
+def fact_service_request(cleaned: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per cleaned request with six dimension keys and its wait.
 
     Date, agency, channel and resolution members are required: a miss fails
     the job with an error naming the dimension.  The complaint key is the
     greatest key of the request's type (descriptor ignored); the location key
     needs all five coarse attributes, so a NULL part gives a NULL key.
-    ``small`` names dimensions whose size was checked, which may be broadcast.
     """
-    small = small or set()
     facts = cleaned.select(
         "request_id", F.to_date("created_timestamp").alias("__date"), "agency_code",
         "complaint_type", "channel", "resolution_type", *LOCATION_DIM_COLUMNS, "waittime",
@@ -197,10 +154,7 @@ def fact_service_request(
     facts = require(facts, "channel_key", "dim_channel")
     facts = lookup(facts, dims["dim_resolution"], {"resolution_type": "resolution_type"}, "resolution_key", unique=True)
     facts = require(facts, "resolution_key", "dim_resolution")
-    facts = lookup(
-        facts, dims["dim_complaint"], {"complaint_type": "complaint_type"}, "complaint_key",
-        broadcast="dim_complaint" in small,
-    )
+    facts = lookup(facts, dims["dim_complaint"], {"complaint_type": "complaint_type"}, "complaint_key")
     loc_on = {"location_type": "location_type", "board_id": "board_id",
               "borough_name": "borough", "zip": "zip", "city": "city"}
     facts = lookup(facts, dims["dim_location"], loc_on, "location_key", unique=True)
@@ -218,8 +172,8 @@ def build_star(cleaned: DataFrame) -> dict[str, DataFrame]:
     ``cleaned`` is read by the member scan and by the fact, so pass a
     materialised frame (see :func:`civicflow.session.cut_lineage`).
     """
-    dims, small = dimensions_with_sizes(cleaned)
-    return {**dims, "fact_service_request": fact_service_request(cleaned, dims, small)}
+    dims = build_dimensions(cleaned)
+    return {**dims, "fact_service_request": fact_service_request(cleaned, dims)}
 
 
 STAR_RULES = {

@@ -49,6 +49,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_by(df: DataFrame, column: str) -> DataFrame:
+    """Write ``df`` to a fresh folder, split by ``column``, and return it as read from there.
+
+    A filter on ``column`` reads only its part, and Spark knows that part's
+    size in bytes when it chooses how to join.
+    """
+    spark, path = df.sparkSession, work_dir(df.sparkSession, "stored")
+    df.write.partitionBy(column).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def run_together(*actions):
     """Run independent Spark actions (writes, counts) as concurrent jobs.
 

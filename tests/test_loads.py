@@ -85,25 +85,6 @@ def test_star_violations_are_reported(spark, small_dir):
     assert ("fact_service_request", "foreign_key", "resolution_key") in found
 
 
-def test_large_member_path_gives_same_tables(spark, small_dir, monkeypatch):
-    """The distributed numbering used for large member sets matches the window path."""
-    from civicflow.operators import keys
-
-    rows = cut_lineage(loader_input(tables.read_records(spark, small_dir)))
-    cleaned = cut_lineage(cleaning.clean(tables.read_operational(spark, small_dir)))
-
-    def snapshot():
-        ops = operational.build_operational(rows)
-        dims = warehouse.build_dimensions(cleaned)
-        return {name: sorted((tuple(r) for r in df.collect()), key=repr) for name, df in {**ops, **dims}.items()}
-
-    small = snapshot()
-    monkeypatch.setattr(keys, "SMALL_MEMBER_LIMIT", 0)
-    monkeypatch.setattr(warehouse, "SMALL_MEMBER_LIMIT", 0)
-    large = snapshot()
-    assert large == small
-
-
 def test_loaders_respect_their_write_mode(spark, small_dir, scratch):
     extract = f"{scratch}/extract"
     write_csv(records.scoped_extract(tables.read_records(spark, small_dir)), extract)

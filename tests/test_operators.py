@@ -21,15 +21,7 @@ def test_bucketing_counts_exact_values_without_cascades(spark):
     assert out == {"A": 101, "OTHER": 100 + 120 + 50, "UNSPECIFIED": 1, None: 1, "QUEENS": 500}
 
 
-def test_bucketing_join_path_matches_inline_path(spark):
-    values = [f"v{i % 7}" for i in range(900)] + ["rare"]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, c string")
-    inline = sorted(bucket_rare_categories(df, ["c"]).collect())
-    joined = sorted(bucket_rare_categories(df, ["c"], inline_limit=0).collect())
-    assert inline == joined
-
-
-def test_number_rows_small_and_distributed_agree(spark):
+def test_number_rows_follows_the_order(spark):
     rng = random.Random(7)
     rows = [(i, rng.randint(0, 50)) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, g long").repartition(5)
@@ -37,8 +29,13 @@ def test_number_rows_small_and_distributed_agree(spark):
     distributed = {r.id: r.p for r in keys.number_rows(df, order, "p").collect()}
     expected = {row[0]: pos for pos, row in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert distributed == expected
-    small = {r.id: r.p for r in keys.number_materialized(df, order, "p").collect()}
-    assert small == expected
+
+
+def test_number_groups_starts_each_group_at_zero(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 9), ("a", 1), ("b", 2), ("a", 2)], "g string, v long")
+    out = keys.number_groups(df, "g", ["a", "b", "none"], [F.col("v").desc()], "n")
+    got = {g: sorted((r.v, r.n) for r in rows.collect()) for g, rows in out.items()}
+    assert got == {"a": [(1, 2), (2, 1), (3, 0)], "b": [(2, 1), (9, 0)], "none": []}
 
 
 def test_number_members_by_first_appearance(spark):
@@ -77,11 +74,8 @@ def test_exact_quantiles_match_numpy(spark):
     rows += [(None, float(v)) for v in rng.normal(0, 1, 40)]
     df = spark.createDataFrame(rows, "g string, x double")
     qs = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", qs, in_memory_limit=0).collect()}
-    in_memory = {r.g: r for r in exact_quantiles(df, ["g"], "x", qs).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", qs).collect()}
     for g in ["hot", "one", "two", None]:
-        for name in ["count", "min", "p25", "p50", "p75", "max"]:
-            assert abs(got[g][name] - in_memory[g][name]) < 1e-9
         vals = np.array([x for k, x in rows if k == g])
         for name, q in [("p25", 0.25), ("p50", 0.5), ("p75", 0.75)]:
             assert abs(got[g][name] - np.quantile(vals, q)) < 1e-9
