@@ -191,28 +191,33 @@ def _loader_rows(spark: SparkSession, d: str) -> DataFrame:
     return cut_lineage(records.loader_input(_records(spark, d)))
 
 
+def _member_rows(spark: SparkSession, d: str, *columns: str) -> DataFrame:
+    """Loader rows with only ``columns`` and what choosing rows needs."""
+    return csv_io.csv_equivalent(_extract(spark, d, *columns))
+
+
 def _oltp(spark: SparkSession, d: str) -> dict[str, DataFrame]:
     return operational.build_operational(_loader_rows(spark, d))
 
 
 def oltp_agency(spark: SparkSession, d: str) -> DataFrame:
     """Agency table of a fresh load."""
-    return _oltp(spark, d)["agency"]
+    return operational.agency_table(_member_rows(spark, d, "agency_name"))
 
 
 def oltp_borough(spark: SparkSession, d: str) -> DataFrame:
     """Borough table of a fresh load."""
-    return _oltp(spark, d)["borough"]
+    return operational.borough_table(_member_rows(spark, d, "borough"))
 
 
 def oltp_complaint(spark: SparkSession, d: str) -> DataFrame:
     """Complaint table of a fresh load."""
-    return _oltp(spark, d)["complaint"]
+    return operational.complaint_table(_member_rows(spark, d, "complaint_type", "descriptor"))
 
 
 def oltp_park(spark: SparkSession, d: str) -> DataFrame:
     """Park table of a fresh load."""
-    return _oltp(spark, d)["park"]
+    return operational.park_table(_member_rows(spark, d, "park_facility_name", "park_borough"))
 
 
 def oltp_location(spark: SparkSession, d: str) -> DataFrame:

@@ -17,6 +17,7 @@ from civicflow.operators.dedup import duplicate_keys, latest_per_key
 from civicflow.operators.scope import (
     DEFAULT_AGENCY, DEFAULT_DATE_MAX, DEFAULT_STATUS, filter_scope, rejection_reason,
 )
+from civicflow.session import cut_lineage
 from civicflow.sources.csv_io import csv_equivalent
 from civicflow.sources.pages import parse_pages
 
@@ -62,6 +63,19 @@ def quarantine(records: DataFrame) -> DataFrame:
     )
 
 
+def write_quarantine(records: DataFrame, output_dir: str, mode: str = "error") -> DataFrame:
+    """Write current records that pass all checks to ``valid`` and the others to ``quarantined``.
+
+    Both keep the columns of ``records``; quarantined rows add their
+    ``reason``.  Returns the rows per reason (NULL for valid ones).
+    """
+    out = output_dir.rstrip("/")
+    checked = cut_lineage(latest_versions(records).withColumn("reason", rejection_reason()))
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(f"{out}/valid")
+    checked.where(F.col("reason").isNotNull()).write.mode(mode).parquet(f"{out}/quarantined")
+    return checked.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def duplicates(records: DataFrame) -> DataFrame:
     """Requests landed more than once: copies, versions, first and last landing."""
     return duplicate_keys(records, "unique_key", "fetched_at")

@@ -102,3 +102,22 @@ def test_loaders_respect_their_write_mode(spark, small_dir, scratch):
     with pytest.raises(RuntimeError, match="not empty"):
         warehouse.build_warehouse(spark, cleaned, f"{scratch}/star", "error")
     assert before == {n: df.collect() for n, df in tables.read_star(spark, f"{scratch}/star").items()}
+
+
+def test_quarantine_writes_valid_and_rejected_rows_apart(spark, scratch):
+    rows = [
+        (1, "NYPD", "Closed", "2025-10-01 08:00:00", "2025-10-01 09:00:00", "Done", 1),
+        (2, "NYPD", "Open", "2025-10-01 08:00:00", None, "Done", 1),
+        (3, "NYPD", "Closed", "2025-10-01 08:00:00", None, "Done", 1),
+        (4, "NYPD", "Closed", "2025-10-01 08:00:00", "2025-10-01 07:00:00", "Done", 1),
+        (5, "NYPD", "Closed", "2025-10-01 08:00:00", "2025-10-01 08:00:00", None, 1),
+        (1, "DOT", "Closed", "2025-10-01 08:00:00", "2025-10-01 09:00:00", "Done", 0),
+    ]
+    landed = spark.createDataFrame(rows, "unique_key long, agency string, status string, created string, "
+                                   "closed string, resolution_description string, fetched_at long").selectExpr(
+        "*", "cast(created AS timestamp_ntz) AS created_date", "cast(closed AS timestamp_ntz) AS closed_date")
+    counts = {r.reason: r.rows for r in records.write_quarantine(landed, scratch + "/out").collect()}
+    assert counts == {None: 1, "out_of_scope": 1, "missing_closed_date": 1, "negative_wait": 1, "missing_resolution": 1}
+    assert [r.unique_key for r in spark.read.parquet(f"{scratch}/out/valid").collect()] == [1]
+    rejected = {r.unique_key: r.reason for r in spark.read.parquet(f"{scratch}/out/quarantined").collect()}
+    assert rejected == {2: "out_of_scope", 3: "missing_closed_date", 4: "negative_wait", 5: "missing_resolution"}
