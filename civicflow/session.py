@@ -10,10 +10,15 @@ temporary folder.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Makes Spark delete the shuffle files of a query as soon as it has ended.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_planning = threading.Lock()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint directory, creating one only in local mode."""
@@ -43,10 +48,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint directory and return it.
 
     The result survives the loss of any executor and has a short plan, so
-    several consumers can read it without recomputing its inputs.
+    several consumers can read it without recomputing its inputs.  Shuffle
+    files behind it are of no more use then, so the disks get them back at once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    with _planning:  # the plan keeps the setting it was made under
+        before = spark.conf.get(RELEASE_SHUFFLES)
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+        planned = df.select("*")
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return planned.checkpoint(eager=True)
 
 
 def stored_by(df: DataFrame, column: str) -> DataFrame:
