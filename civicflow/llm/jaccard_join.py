@@ -12,10 +12,11 @@ shingles are kept in a bitmap of fixed size.  A false hit merely moves a
 shingle to the end for everyone, which is an order as good as any.
 
 Groups are never expanded into all pairs.  Their members are first compared
-with a few of them, and after linked documents have been merged, only pairs
-from different components are left to compare.  Before texts are fetched for a
-pair, parity bitmaps of both sets, a few bytes long, must be close enough:
-they never differ in more bits than the sets differ in members.
+with a few of them, which are all members of a small group.  After linked
+documents have been merged, only pairs from different components of the larger
+groups are left to compare.  Before texts are fetched for a pair, parity
+bitmaps of both sets, a few bytes long, must be close enough: they never
+differ in more bits than the sets differ in members.
 """
 
 from __future__ import annotations
@@ -180,7 +181,7 @@ def _repeated(postings: DataFrame) -> DataFrame:
 
 
 def candidate_groups(docs: DataFrame, percent: int) -> DataFrame:
-    """(``token``, ``node``): any two similar sets share a token here."""
+    """(``token``, ``node``, ``n``, the members of the token): any two similar sets share a token here."""
     before, frequent, groups = None, Bitmap(), []
     for nth in range(ROUNDS):
         last = nth == ROUNDS - 1
@@ -205,7 +206,7 @@ def candidate_groups(docs: DataFrame, percent: int) -> DataFrame:
     alike = out.groupBy("token").agg(
         F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"x{k}") for k in range(2)])
     one = alike.where(F.col("n") > 1).groupBy("n", "x0", "x1").agg(F.min("token").alias("token"))
-    return out.join(one.select("token"), "token", "left_semi")
+    return out.join(one.select("token", "n"), "token")
 
 
 def _agree(a: np.ndarray, b: np.ndarray, percent: int, salt: int) -> bool:
@@ -253,12 +254,35 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int)
     return cut_lineage(pairs.join(one, "a").join(other, "b").where(check("a_members", "b_members")).select("a", "b").distinct())
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, *fields: str) -> DataFrame:
     """Groups of ``token`` dealt into blocks of about ``BLOCK`` members, so that no task holds a whole group."""
-    counts = cut_lineage(members.groupBy("token").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
-    return members.join(counts, "token").groupBy(
-        "token", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    ).agg(F.collect_list(F.struct("node", "size", "part", "marks")).alias("members"))
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))
+    return members.groupBy("token", block.alias("block")).agg(F.collect_list(F.struct(*fields)).alias("members"))
+
+
+def _first_pairs(groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) of each member with the heads of its groups, where sizes and bitmaps allow the similarity."""
+    sized = cut_lineage(groups.join(nodes.select("node", "size"), "node"))
+    member = F.struct("node", "size")
+    heads = sized.groupBy("token").agg(F.array_distinct(F.concat(
+        F.collect_list(F.when(F.col("n") <= HEADS, member)),
+        F.array(*[F.min_by(member, F.xxhash64("node", F.lit(k))) for k in range(HEADS)]))).alias("heads"))
+    met = _blocks(sized, "node", "size").join(heads, "token").select(F.explode("members").alias("x"), "heads").select(
+        "x", F.explode("heads").alias("y"))
+    pairs = met.where(
+        (F.col("x.node") != F.col("y.node"))
+        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+    ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+    @F.pandas_udf("boolean")
+    def near(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) <= most
+                          for x, y, most in zip(a, b, sizes * (100 - percent) // (100 + percent))], dtype=bool)
+
+    one, other = (nodes.select(F.col("node").alias(c), F.col("size").alias(f"{c}_size"), F.col("marks").alias(f"{c}_marks"))
+                  for c in "ab")
+    return cut_lineage(cut_lineage(pairs).join(one, "a").join(other, "b").where(
+        near("a_marks", "b_marks", F.col("a_size") + F.col("b_size"))).select("a", "b"))
 
 
 def _close(met: DataFrame, percent: int) -> DataFrame:
@@ -308,17 +332,15 @@ def linked_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.first("n_shingles").alias("size"), F.first("marks").alias("marks"), F.min("doc_key").alias("doc_key")))
     groups = cut_lineage(candidate_groups(rows, percent))
 
-    members = groups.join(nodes, "node").select("token", "node", "size", F.col("node").alias("part"), "marks")
-    heads = cut_lineage(members.groupBy("token").agg(F.array_distinct(F.array(*[
-        F.min_by(F.struct("node", "size", "part", "marks"), F.xxhash64("node", F.lit(k))) for k in range(HEADS)])).alias("b")))
-    tried = _close(_blocks(members).withColumnRenamed("members", "a").join(heads, "token").select("a", "b"), percent)
+    tried = _first_pairs(groups, nodes, percent)
     links = _verified(tried, rows, nodes, percent)
 
     part = F.coalesce("component", "node")
-    labelled = cut_lineage(groups.join(connected(links), "node", "left").select("token", "node", part.alias("part")))
-    mixed = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where(
-        (F.col("low") < F.col("high")) & (F.col("n") > 2))  # a group of two has been compared
-    blocks = cut_lineage(_blocks(labelled.join(cut_lineage(mixed.select("token")), "token").join(nodes, "node")))
+    larger = groups.where(F.col("n") > HEADS)  # smaller ones have been compared in full
+    labelled = cut_lineage(larger.join(connected(links), "node", "left").select("token", "n", "node", part.alias("part")))
+    mixed = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    blocks = cut_lineage(_blocks(
+        labelled.join(cut_lineage(mixed.select("token")), "token").join(nodes, "node"), "node", "size", "part", "marks"))
     rest = _close(blocks.alias("a").join(blocks.alias("b"), F.expr("a.token = b.token AND a.block <= b.block")).select(
         F.col("a.members").alias("a"), F.col("b.members").alias("b")), percent).join(tried, ["a", "b"], "left_anti")
     if not rest.isEmpty():
