@@ -21,7 +21,7 @@ from civicflow.operators.buckets import bucket_rare_categories as bucket
 from civicflow.operators.constraints import find_violations
 from civicflow.operators.lookups import lookup
 from civicflow.operators.scope import valid_wait
-from civicflow.plans import cleaning, extract, operational, records, reports, warehouse
+from civicflow.plans import cleaning, extract, lifecycle, operational, records, reports, warehouse
 from civicflow.session import cut_lineage, work_dir
 from civicflow.sources import catalog, csv_io, pages as page_source, tables
 from civicflow.streaming import records as stream_jobs
@@ -97,6 +97,28 @@ def resume_backfill(spark: SparkSession, d: str) -> DataFrame:
     return extract.read_backfill(spark, out).where(F.col("batch") > 1)
 
 
+def reopened_requests(spark: SparkSession, d: str) -> DataFrame:
+    """Requests whose landed copies go from Closed back to another status."""
+    columns = ["unique_key", "status", "fetched_at"]
+    updates = spark.read.parquet(tables.table_path(d, "request_updates"))
+    return lifecycle.reopened(_records(spark, d).select(*columns).unionByName(updates.select(*columns)))
+
+
+def request_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every version of each landed request with its period, as written to a table."""
+    return lifecycle.write_history(_records(spark, d), work_dir(spark, "history"))
+
+
+def daily_backlog(spark: SparkSession, d: str) -> DataFrame:
+    """Requests opened, closed and open at the end of each day, per agency."""
+    return lifecycle.daily_backlog(_records(spark, d))
+
+
+def wait_sla_breaches(spark: SparkSession, d: str, bound_hours: float = 24) -> DataFrame:
+    """Share of requests per channel and complaint type closed later than a bound in hours."""
+    return lifecycle.late_closings(_star(spark, d), bound_hours)
+
+
 def preview_rows(spark: SparkSession, d: str) -> DataFrame:
     """The five in-scope requests with the smallest keys."""
     return records.preview(_extract(spark, d))
