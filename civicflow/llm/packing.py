@@ -31,33 +31,37 @@ SEARCH_NODES = 2000
 def best_filling(room: int, counts: np.ndarray) -> list[int]:
     """Lengths, largest first, that fill ``room`` with the least waste.
 
-    ``counts[s]`` pieces of length ``s`` are left.  A filling that leaves room
-    for a further piece is dominated by the one with it, so only maximal ones
-    are compared; of equals the first, with the larger lengths, stays.
+    ``counts[s]`` pieces of length ``s`` are left.  Each step takes a run of
+    equal lengths, the longest first, so the search is never deeper than the
+    number of different lengths in a filling.  A branch is left when all the
+    shorter pieces together can't waste less than the incumbent; of equals the
+    first, with the larger lengths, stays.
     """
     best, least, nodes = [], room, 0
-    smallest = int(np.argmax(counts > 0)) if (counts > 0).any() else 0
-
-    def search(room: int, top: int, chosen: list[int]) -> bool:
-        nonlocal best, least, nodes
-        nodes += 1
-        if room < least or not best:
-            best, least = list(chosen), room
-        if least == 0 or nodes >= SEARCH_NODES:
-            return True
-        fits = np.flatnonzero(counts[:min(room, top) + 1])[::-1]
-        for size in fits.tolist():
-            if chosen.count(size) >= counts[size]:
-                continue
-            left = room - size
-            if 0 < left < smallest and left >= least:
-                continue  # nothing fits behind it, and it wastes no less than the incumbent
-            if search(left, size, [*chosen, size]):
-                return True
-        return False
-
-    search(room, room, [])
-    return best
+    behind = np.cumsum(counts * np.arange(len(counts))).tolist()  # sum of all pieces up to each length
+
+    def runs(room: int, top: int):
+        for size in np.flatnonzero(counts[:min(room, top) + 1])[::-1].tolist():
+            for many in range(min(room // size, int(counts[size])), 0, -1):
+                yield size, many
+
+    chosen, branches = [], [(room, runs(room, room))]
+    while branches and least and nodes < SEARCH_NODES:
+        room, steps = branches[-1]
+        step = next(steps, None)
+        if step is None:
+            branches.pop()
+            del chosen[-1:]
+            continue
+        size, many = step
+        left = room - size * many
+        if left < least:
+            best, least = [*chosen, step], left
+        if left - behind[min(left, size - 1)] < least:
+            nodes += 1
+            chosen.append(step)
+            branches.append((left, runs(left, size - 1)))
+    return [size for size, many in best for _ in range(many)]
 
 
 def plan_sequences(counts: np.ndarray) -> list[tuple[list[int], int]]:

@@ -108,6 +108,13 @@ def test_packing(odd_docs, odd_texts, no_docs, repeated_docs, vocabulary_dir):
     assert packing.pack_documents(repeated_docs, path).count() == 4
 
 
+def test_packing_of_many_empty_texts(spark, vocabulary_dir):
+    path = os.path.join(vocabulary_dir, "byte_bpe_50k.json")
+    docs = spark.range(2000).selectExpr("id AS doc_id", "if(id % 2 = 0, '', null) AS text")
+    used, least = check_packing(packing.pack_documents(docs, path).collect(), [""] * 2000, path, 1024)
+    assert used == least == 2
+
+
 def test_plans_are_close_to_the_bound():
     rng = np.random.default_rng(4)
     for high in (1024, 400, 1025):
