@@ -5,6 +5,10 @@ range, so its size follows the document's.  Fingerprints of parts merge by
 union, and the share of a short document inside a far longer one can be
 estimated as well as the likeness of two equals.  The least hash is always
 kept, so a text with a word has a non-empty fingerprint.
+
+Half of the hashes are kept: a text of ten shingles has none below the
+threshold once in a thousand times.  As text, a fingerprint takes about 5.3
+bytes for each different shingle, or 0.8 for each byte of an ordinary text.
 """
 
 from __future__ import annotations
@@ -21,14 +25,19 @@ from pyspark.sql import functions as F
 from civicflow.llm.chunked_tokenizer import slices
 from civicflow.llm.shingles import shingle_sets
 
-FRACTION = 1 / 8
+FRACTION = 1 / 2
 #: Key ranges dealt to each shuffle partition.
 RANGES = 4
 
 
+def _below(shingles: np.ndarray, fraction: float) -> int:
+    """How many hashes of a sorted set lie below the threshold."""
+    return int(np.searchsorted(shingles, np.uint64(int(fraction * 2**64))))
+
+
 def sketch(shingles: np.ndarray, fraction: float = FRACTION) -> np.ndarray:
     """The hashes of a sorted set that lie below the threshold, and always the least one."""
-    return shingles[:max(1, int(np.searchsorted(shingles, np.uint64(int(fraction * 2**64)))))]
+    return shingles[:max(1, _below(shingles, fraction))]
 
 
 def merge(a: np.ndarray, b: np.ndarray, fraction: float = FRACTION) -> np.ndarray:
@@ -41,9 +50,14 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int((both[1:] == both[:-1]).sum())
 
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of ``a``'s shingles that ``b`` also has; 0 for an empty ``a``."""
-    return _common(a, b) / len(a) if len(a) else 0.0
+def containment(a: np.ndarray, b: np.ndarray, fraction: float = FRACTION) -> float | None:
+    """Estimated share of ``a``'s shingles that ``b`` also has.
+
+    Only hashes below the threshold count, as a longer text lacks the others
+    whether it has the shingle or not; ``None`` if ``a`` has none there.
+    """
+    n = _below(a, fraction)
+    return _common(a[:n], b) / n if n else None
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
