@@ -64,8 +64,10 @@ def filter_scope(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quarantine_requests(spark: SparkSession, d: str) -> DataFrame:
-    """Every current request with its first failing check (NULL when valid)."""
-    return records.quarantine(_records(spark, d))
+    """Write valid and rejected requests apart, with counts per reason; every request with its first failing check."""
+    out = work_dir(spark, "quarantine")
+    records.write_quarantine(_records(spark, d), out).write.parquet(f"{out}/reasons")
+    return records.read_quarantine(spark, out)
 
 
 def duplicate_records(spark: SparkSession, d: str) -> DataFrame:
@@ -184,8 +186,8 @@ def union_extracts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_new_pages(spark: SparkSession, d: str) -> DataFrame:
-    """Current request table after upserting page records, newest copy winning."""
-    return records.merge_pages(_records(spark, d), tables.read_pages(spark, d))
+    """The stored current request table after upserting page records, newest copy winning."""
+    return records.upsert_pages(_records(spark, d), tables.read_pages(spark, d), work_dir(spark, "current-requests"))
 
 
 def extract_requests(spark: SparkSession, d: str) -> DataFrame:

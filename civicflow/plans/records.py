@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import paging
@@ -20,6 +20,7 @@ from civicflow.operators.scope import (
 from civicflow.session import cut_lineage
 from civicflow.sources.csv_io import csv_equivalent
 from civicflow.sources.pages import parse_pages
+from civicflow.streaming.current import merge_batch, read_current
 
 PAGE_SIZE = 2_000
 PAGES_PER_BATCH = 25
@@ -76,6 +77,13 @@ def write_quarantine(records: DataFrame, output_dir: str, mode: str = "error") -
     return checked.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every request that ``write_quarantine`` stored, with its reason (NULL when valid)."""
+    out, columns = output_dir.rstrip("/"), ["unique_key", "created_date"]
+    valid = spark.read.parquet(f"{out}/valid").select(*columns, F.lit(None).cast("string").alias("reason"))
+    return valid.unionByName(spark.read.parquet(f"{out}/quarantined").select(*columns, "reason"))
+
+
 def duplicates(records: DataFrame) -> DataFrame:
     """Requests landed more than once: copies, versions, first and last landing."""
     return duplicate_keys(records, "unique_key", "fetched_at")
@@ -138,13 +146,8 @@ def union_with_pages(records: DataFrame, pages: DataFrame) -> DataFrame:
     return landed.unionByName(fetched)
 
 
-def merge_pages(records: DataFrame, pages: DataFrame) -> DataFrame:
-    """Current table after upserting page records: the newest landed copy wins.
-
-    Candidates are the current landed versions and every page record with
-    its page's ``fetched_at``.  On equal ``fetched_at`` a page copy beats a
-    landed one.  Re-running the merge on its own output changes nothing.
-    """
+def _merge_candidates(records: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current landed versions and page records, with what decides between copies of a request."""
     from civicflow.schemas import RECORD_COLUMNS
 
     landed = with_location_text(latest_versions(records)).select(
@@ -153,10 +156,35 @@ def merge_pages(records: DataFrame, pages: DataFrame) -> DataFrame:
     fetched = parse_pages(pages, keep_fetched_at=True).select(
         *RECORD_COLUMNS, "fetched_at", F.lit("pages").alias("source"), F.lit(1).alias("__rank")
     )
+    return landed, fetched
+
+
+def merge_pages(records: DataFrame, pages: DataFrame) -> DataFrame:
+    """Current table after upserting page records: the newest landed copy wins.
+
+    Candidates are the current landed versions and every page record with
+    its page's ``fetched_at``.  On equal ``fetched_at`` a page copy beats a
+    landed one.  Re-running the merge on its own output changes nothing.
+    """
+    landed, fetched = _merge_candidates(records, pages)
     merged = latest_per_key(landed.unionByName(fetched), "unique_key", ["fetched_at", "__rank"])
     return merged.drop("__rank")
 
 
+def upsert_pages(records: DataFrame, pages: DataFrame, target: str, fetch: int = 1) -> DataFrame:
+    """Merge page records into the current table stored at ``target``, by the rules of ``merge_pages``.
+
+    A new table starts with the current landed versions.  ``fetch`` numbers
+    the merges from 1 on; one that the table already holds changes nothing.
+    Returns the table as stored.
+    """
+    spark, order = records.sparkSession, ("fetched_at", "__rank")
+    landed, fetched = _merge_candidates(records, pages)
+    merge_batch(spark, landed, target, 0, order=order)
+    merge_batch(spark, fetched, target, fetch, order=order)
+    return read_current(spark, target, order=order).drop("__rank")
+
+
 def pages_extract(
     pages: DataFrame,
     date_max: str | _dt.datetime = DEFAULT_DATE_MAX,

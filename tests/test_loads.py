@@ -121,3 +121,25 @@ def test_quarantine_writes_valid_and_rejected_rows_apart(spark, scratch):
     assert [r.unique_key for r in spark.read.parquet(f"{scratch}/out/valid").collect()] == [1]
     rejected = {r.unique_key: r.reason for r in spark.read.parquet(f"{scratch}/out/quarantined").collect()}
     assert rejected == {2: "out_of_scope", 3: "missing_closed_date", 4: "negative_wait", 5: "missing_resolution"}
+
+
+def test_quarantine_job_returns_what_it_stored(spark, small_dir):
+    found = jobs.quarantine_requests(spark, small_dir)
+    folders = {f.split("/")[-2] for f in found.inputFiles()}
+    assert folders == {"valid", "quarantined"}
+    out = found.inputFiles()[0].rsplit("/", 2)[0]
+    reasons = {r.reason: r.rows for r in spark.read.parquet(f"{out}/reasons").collect()}
+    assert reasons == dict(found.groupBy("reason").count().collect())
+    assert set(found.collect()) == set(records.quarantine(tables.read_records(spark, small_dir)).collect())
+
+
+def test_pages_are_merged_into_a_stored_table(spark, small_dir, scratch):
+    landed, pages = tables.read_records(spark, small_dir), tables.read_pages(spark, small_dir)
+    assert all("/current-requests-" in f for f in jobs.merge_new_pages(spark, small_dir).inputFiles())
+    assert jobs.merge_new_pages(spark, small_dir).inputFiles()
+    columns = ["unique_key", "fetched_at", "source"]
+    first = records.upsert_pages(landed, pages, f"{scratch}/current")
+    again = records.upsert_pages(landed, pages, f"{scratch}/current")
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles())
+    want = set(records.merge_pages(landed, pages).select(*columns).collect())
+    assert set(again.select(*columns).collect()) == want and again.count() == len(want)
