@@ -7,9 +7,10 @@ characters and a hash of the text, which keeps the sampled splitters short
 whatever the length of the texts.
 
 A text with very many copies is counted first (one small row per task and
-text leaves the tasks), its rows are dealt over as many slots as its count
-asks for, and the counted totals complete the slots' runs.  There can be at
-most ``SHARES`` such texts for each shuffle partition, so they are broadcast.
+text leaves the tasks), and its rows are dealt over as many slots as its count
+asks for.  The sizes and smallest identifiers of the slots' sorted runs are
+then combined for each such text.  There can be at most ``SHARES`` of them for
+each shuffle partition, so they are broadcast.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicflow.session import cut_lineage
+
 #: A text is dealt over slots from this share of a partition's rows on.
 SHARES = 4
 LEAD_CHARS = 16
@@ -44,8 +47,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ).withColumn("sha", F.sha2("norm", 256))
     share = max(1, docs.count() // (SHARES * parts))
     frequent = (
-        rows.groupBy("sha").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
-        .where(F.col("copies") > share)
+        rows.groupBy("sha").agg(F.count("*").alias("copies")).where(F.col("copies") > share)
     )
     slot = F.when(
         F.col("copies").isNotNull(), F.pmod(F.xxhash64("id"), F.ceil(F.col("copies") / share))
@@ -56,17 +58,19 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     by_text = Window.partitionBy("lead", "hash", "slot", "norm").orderBy(F.col("id").asc_nulls_last())
     whole = by_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = keyed.repartitionByRange(parts, "lead", "hash", "slot").select(
-        "row", "id", "sha", "copies", "first_id",
+    runs = cut_lineage(keyed.repartitionByRange(parts, "lead", "hash", "slot").select(
+        "row", "id", "sha", F.col("copies").isNotNull().alias("dealt"),
         F.row_number().over(by_text).alias("place"),
         F.min("id").over(whole).alias("run_first"),
         F.count("*").over(whole).alias("run_size"),
-    )
-    keep = F.when(F.col("copies").isNull(), F.col("run_first")).otherwise(F.col("first_id"))
-    return runs.select(
+    ))
+    totals = runs.where("dealt AND place = 1").groupBy("sha").agg(
+        F.min("run_first").alias("first_id"), F.sum("run_size").alias("total"))
+    keep = F.when(F.col("dealt"), F.col("first_id")).otherwise(F.col("run_first"))
+    return runs.join(F.broadcast(totals), "sha", "left").select(
         "row",
         keep.alias("keep_id"),
-        F.coalesce("copies", "run_size").alias("group_size"),
+        F.coalesce("total", "run_size").alias("group_size"),
         ((F.col("place") == 1) & F.col("id").eqNullSafe(keep)).alias("kept"),
         F.col("sha").alias("text_sha256"),
     )

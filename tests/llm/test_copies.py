@@ -28,6 +28,14 @@ def test_exact_copies(odd_docs, odd_texts, monkeypatch, shares):
     assert found == expected_copies(enumerate(odd_texts))
 
 
+def test_exact_copies_of_small_and_large_groups(spark):
+    texts = [f"text {k % 400}" for k in range(1600)] + ["very common"] * 400  # groups of 4 stay whole, that of 400 is dealt
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r["row"]["doc_id"]: (r["keep_id"], r["group_size"], r["kept"], r["text_sha256"])
+             for r in exact_dedup.mark_copies(docs).collect()}
+    assert found == expected_copies(enumerate(texts))
+
+
 def test_exact_copies_of_repeated_and_missing_rows(repeated_docs, no_docs):
     rows = exact_dedup.mark_copies(repeated_docs, carry=repeated_docs.columns).collect()
     same = [r for r in rows if r["row"]["text"]]
