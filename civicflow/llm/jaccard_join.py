@@ -98,19 +98,20 @@ def _prefix(members: np.ndarray, frequent: Bitmap, percent: int) -> tuple[np.nda
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``doc_key`` (hash of the id), ``n_shingles``, ``node`` (name of the set, null if empty) and its bitmap."""
+    """The ids and hashes of ``docs``, ``n_shingles``, ``node`` (name of the set, null if empty) and its bitmap."""
     def run(batches):
         for batch in batches:
             for part in slices(batch):
                 sets = shingle_sets(part.column("body").to_pylist())
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), part.column("doc_key"), pa.array(map(len, sets), pa.int64()),
+                    part.column("doc_id"), part.column("doc_key"), part.column("text_key"), pa.array(map(len, sets), pa.int64()),
                     pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array(map(parity, sets), pa.binary()),
-                ], ["doc_id", "doc_key", "n_shingles", "node", "marks"])
+                ], ["doc_id", "doc_key", "text_key", "n_shingles", "node", "marks"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return cut_lineage(docs.mapInArrow(run, f"doc_id {kind}, doc_key long, n_shingles long, node long, marks binary"))
+    return cut_lineage(docs.withColumn("text_key", F.xxhash64("body")).mapInArrow(
+        run, f"doc_id {kind}, doc_key long, text_key long, n_shingles long, node long, marks binary"))
 
 
 def _postings(docs: DataFrame, percent: int, before: Bitmap | None, frequent: Bitmap, last: bool) -> DataFrame:
@@ -316,15 +317,8 @@ def _close(met: DataFrame, percent: int) -> DataFrame:
     return cut_lineage(met.mapInArrow(run, "a long, b long").distinct())
 
 
-def linked_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      percent: int = 75) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) of every row.
-
-    Two documents link when ``100 * intersection >= percent * union`` holds for
-    their shingle sets.  A document without words links with nothing.  Repeated
-    rows link with each other; a missing id takes part, and names no component
-    that has another one.
-    """
+def _components(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """``doc_id``, ``text_key`` (hash of the text), ``n_shingles`` and ``part`` (component, null without words) of every row."""
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(F.col(f"`{id_col}`")).alias("doc_key"),
                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("body"))
     sets = document_sets(rows)
@@ -347,14 +341,44 @@ def linked_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         links = links.unionByName(_verified(rest, rows, nodes, percent))
 
     named = sets.drop("marks").join(connected(links), "node", "left").withColumn("part", part)
-    named = cut_lineage(named.drop("component"))
+    return cut_lineage(named.select("doc_id", "text_key", "n_shingles", "part"))
+
+
+def linked_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      percent: int = 75) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) of every row.
+
+    Two documents link when ``100 * intersection >= percent * union`` holds for
+    their shingle sets.  A document without words links with nothing.  Repeated
+    rows link with each other; a missing id takes part, and names no component
+    that has another one.
+    """
+    named = _components(docs, id_col, text_col, percent)
     firsts = cut_lineage(named.where(F.col("part").isNotNull()).groupBy("part").agg(F.min("doc_id").alias("first_id")))
     return named.join(firsts, "part", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
-    """The rows of ``docs`` whose id names their component: one document of each group of near copies."""
-    found = linked_components(docs, id_col, text_col, percent)
-    gone = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(gone, id_col, "left_anti")
+    """One document of each group of near copies, and all documents without words.
+
+    The smallest id stays, and of its texts the one with the smallest hash; a
+    missing id gives way to any other.  Rows equal in id and text count as one
+    document, of which one row stays.
+    """
+    named = _components(docs, id_col, text_col, percent).where(F.col("part").isNotNull())
+    each = named.groupBy("part", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")
+    firsts = each.groupBy("part").agg(F.min(place).alias("first"))
+    marked = cut_lineage(each.join(firsts, "part").select("doc_id", "text_key", "n", (place == F.col("first")).alias("stays")))
+
+    def among(pairs: DataFrame):
+        return docs[f"`{id_col}`"].eqNullSafe(pairs["doc_id"]) & (
+            F.xxhash64(F.coalesce(docs[f"`{text_col}`"], F.lit(""))) == pairs["text_key"])
+
+    gone, repeated = marked.where("NOT stays"), marked.where("stays AND n > 1")
+    if repeated.isEmpty():
+        return docs.join(gone, among(gone), "left_anti")
+    several = marked.where("NOT stays OR n > 1")
+    return docs.join(several, among(several), "left_anti").unionByName(
+        docs.join(repeated, among(repeated), "left_semi").dropDuplicates([id_col, text_col]))

@@ -119,6 +119,21 @@ def test_near_copies_of_repeated_and_missing_rows(repeated_docs, no_docs):
     assert jaccard_join.linked_components(no_docs).count() == 0
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    passage = "the quick brown fox jumps over the lazy dog and runs through the wide green field until the sun goes down"
+    a, b, c, d, e = (f"{passage} {last}" for last in ("today", "again", "slowly", "early", "there"))
+    clean = "a text of its own that shares its id with a near copy of another one"
+    lone = "these words stand in two rows that are near copies of each other and of nothing else " * 2
+    rows = [(1, a), (2, b), (2, clean), (None, c), (1, d), (1, a), (None, e),
+            (None, lone), (None, lone + "indeed"), (5, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in jaccard_join.one_of_each(docs).collect()]
+    assert (2, clean) in kept and (5, "") in kept and (5, None) in kept
+    assert len([r for r in kept if r in [(1, a), (1, d)]]) == 1
+    assert len([r for r in kept if r[0] is None and r[1].startswith(lone)]) == 1
+    assert len(kept) == 5
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected(links).collect()}
