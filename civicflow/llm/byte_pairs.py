@@ -32,6 +32,8 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A blank before white space belongs with what follows it.
 JOINED_BLANK = regex.compile(r" (?:\p{White_Space}|$)")
+#: White space too long for the pattern of the library that merges by rank, which would run out of stack.
+LONG_SPACE = regex.compile(r"\s{5000}")
 STORE_LIMIT = 300_000
 WORD_LIMIT = 600_000
 
@@ -51,7 +53,12 @@ class BytePairCoder:
         self.special = {t: np.uint32(i).tobytes() for t, i in special.items()}
         self.specials = regex.compile("|".join(f"({regex.escape(t)})" for t in special)) if special else None
         self.packed = {i: np.uint32(i).tobytes() for i in self.tokens}
-        self.longest = max(map(len, self.ids))
+        self.sizes = {i: len(t) for i, t in self.tokens.items()}
+        ends: dict[bytes, set[int]] = {}
+        for token in self.ids:
+            ends.setdefault(token[-2:], {1}).add(len(token))
+        #: By a word's last two bytes: how long the tokens are that can end there, longest first.
+        self.lengths = {end: sorted(sizes, reverse=True) for end, sizes in ends.items()}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.chunks: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
@@ -76,23 +83,27 @@ class BytePairCoder:
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """Codes of distinct words as little-endian 32-bit ids."""
-        ids, packed, pairs, longest = self.ids, self.packed, self.pairs, self.longest
+        ids, packed, pairs, sizes, lengths = self.ids, self.packed, self.pairs, self.sizes, self.lengths
         out, path = {}, b""
-        last, codes = [-1], [b""]  # the last token and the codes of the first 0, 1, 2 ... bytes of the path
+        last = [-1]  # the last token of the first 0, 1, 2 ... bytes of the path
         for word in sorted(words):
             shared = len(commonprefix((path, word)))
-            del last[shared + 1:], codes[shared + 1:]
+            del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - longest if end > longest else 0, end):
-                    token = ids.get(word[start:end])
+                for size in lengths.get(word[end - 2 if end > 2 else 0:end], (1,)):
+                    start = end - size
+                    token = ids.get(word[start:end]) if start >= 0 else None
                     if token is None:
                         continue
                     pair = last[start], token
                     if pairs[pair] if pair in pairs else self._follows(pair):
                         last.append(token)
-                        codes.append(codes[start] + packed[token])
                         break
-            out[word], path = codes[-1], word
+            codes, end = [], len(word)
+            while end:
+                codes.append(packed[last[end]])
+                end -= sizes[last[end]]
+            out[word], path = b"".join(reversed(codes)), word
         return out
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
@@ -149,16 +160,30 @@ def coder(spec) -> BytePairCoder:
     return _once(BytePairCoder, spec)
 
 
-def _ranked(spec: str) -> tiktoken.Encoding:
-    own = BytePairCoder(spec)
-    special = {t: int.from_bytes(code, "little") for t, code in own.special.items()}
-    pattern = WORDS.pattern.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S")
-    return tiktoken.Encoding("ranked", pat_str=pattern, mergeable_ranks=own.ids, special_tokens=special)
-
-
-def rank_encoding(spec) -> tiktoken.Encoding:
+class RankedCoder:
     """The same vocabulary for a library that merges by token rank; its ids are ranks."""
-    return _once(_ranked, spec)
+
+    def __init__(self, spec: str):
+        own = BytePairCoder(spec)
+        self.special = {t: int.from_bytes(code, "little") for t, code in own.special.items()}
+        self.specials = own.specials
+        pattern = WORDS.pattern.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S")
+        self.texts = tiktoken.Encoding("texts", pat_str=pattern, mergeable_ranks=own.ids, special_tokens=self.special)
+        self.words = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=own.ids, special_tokens={})
+
+    def encode(self, text: str, special: bool = True) -> np.ndarray:
+        """The ids of ``text``; special tokens written out in it count as such only if ``special``."""
+        if not LONG_SPACE.search(text):
+            return self.texts.encode_to_numpy(
+                text, allowed_special="all" if special else set(), disallowed_special=())
+        parts = filter(None, self.specials.split(text)) if special and self.specials else [text]
+        return np.concatenate([
+            np.array([self.special[part]], np.uint32) if special and part in self.special
+            else np.concatenate([self.words.encode_to_numpy(w) for w in WORDS.findall(part)]) for part in parts])
+
+
+def ranked_coder(spec) -> RankedCoder:
+    return _once(RankedCoder, spec)
 
 
 def code_digests(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm import (
-    byte_pairs, exact_dedup, jaccard_join, language_id, line_dedup, packing, secret_scan, sketches, token_store, warc,
+    byte_pairs, context_tree, exact_dedup, jaccard_join, language_id, line_dedup, packing, secret_scan, sketches,
+    token_alignment, token_store, warc,
 )
 from civicflow.sources.tables import table_path
 
@@ -80,3 +81,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the smallest id it reaches through links of 75 % or more similarity."""
     return jaccard_join.linked_components(_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    return token_alignment.score_alignments(
+        _table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of six of seven folds of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = context_tree.score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.llm.byte_pairs import rank_encoding
+from civicflow.llm.byte_pairs import ranked_coder
 from civicflow.llm.chunked_tokenizer import slices, vocabulary
 from civicflow.session import cut_lineage
 
@@ -104,12 +104,12 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, end_id: int, length: int
     end = np.uint32(end_id).tobytes()
 
     def run(batches):
-        own, seen, task = rank_encoding(spec), np.zeros(length + 1, np.int64), TaskContext.get().partitionId()
+        own, seen, task = ranked_coder(spec), np.zeros(length + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             for part in slices(batch):
                 owner, out = [], []
                 for row, text in enumerate(part.column("body").to_pylist()):
-                    codes = own.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
+                    codes = own.encode(text).astype("<u4").tobytes() + end
                     n = len(codes) // 4
                     stops = range((n - 1) % length + 1, n + 1, length)
                     for piece, stop in enumerate(stops):

@@ -65,21 +65,26 @@ def _runs(raw: np.ndarray):
     yield start, raw[start:]
 
 
-def shingle_sets(texts: list[str]) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    encoded = [t.encode() for t in texts]
+def hashed_words(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of UTF-8 texts in order, and how many there are up to the end of each text."""
     ends = np.cumsum([len(e) + 1 for e in encoded])
     found = [(at + starts, hashes) for at, run in _runs(np.frombuffer(b"\n".join(encoded), np.uint8))
              if len(run) for starts, hashes in [_word_hashes(run)]]
     if not found:
-        return [np.empty(0, np.uint64) for _ in texts]
+        return np.empty(0, np.uint64), np.zeros(len(encoded), np.int64)
     starts, words = (np.concatenate(x) for x in zip(*found))
+    return words, np.searchsorted(starts, ends)
+
+
+def shingle_sets(texts: list[str]) -> list[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    words, lasts = hashed_words([t.encode() for t in texts])
     joined = np.zeros(max(0, len(words) - WIDTH + 1), np.uint64)
     for k in range(WIDTH):
         joined += words[k:len(words) - WIDTH + 1 + k] * _PLACE[k] if len(joined) else 0
     joined = mix(joined)
     out, first = [], 0
-    for last in np.searchsorted(starts, ends):
+    for last in lasts:
         n = last - first
         if n >= WIDTH:
             out.append(np.unique(joined[first:last - WIDTH + 1]))

@@ -3,6 +3,7 @@
 import hashlib
 import io
 import os
+import resource
 import zlib
 
 import numpy as np
@@ -45,6 +46,18 @@ def test_byte_pairs_on_random_white_space(vocabulary_dir):
     assert list(coder.encode(texts)) == [packed(i) for i in library_ids(path, texts)[0]]
 
 
+@pytest.mark.parametrize("unit", ["a", " ", "\n", "xy", "é"])
+def test_very_long_words(vocabulary_dir, unit):
+    path, text = os.path.join(vocabulary_dir, "byte_bpe_50k.json"), "so " + unit * (1_000_000 // len(unit)) + "<|endoftext|> end"
+    with open(path, encoding="utf-8") as file:
+        spec = file.read()
+    ids = packed(library_ids(path, [text])[0][0])
+    assert byte_pairs.RankedCoder(spec).encode(text).astype("<u4").tobytes() == ids
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    assert list(byte_pairs.BytePairCoder(spec).encode([text])) == [ids]
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 1 << 20  # kB
+
+
 def test_word_codes_match_the_library(vocabulary_dir, medium_dir, spark):
     path = os.path.join(vocabulary_dir, "word_bpe_49k.json")
     rng = np.random.default_rng(6)
