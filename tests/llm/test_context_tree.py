@@ -99,8 +99,11 @@ def test_odd_rows(spark, odd_docs, odd_texts, no_docs, repeated_docs):
     assert (none["n_known"], none["train_tokens"], none["base_score"]) == (0, 0, 0)
 
 
-def test_unseen_texts_of_the_same_kind_are_more_probable_than_by_words(spark, medium_dir):
+def test_unseen_texts_are_more_probable_than_by_single_bytes(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
-    found = context_tree.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2).where("NOT learned")
-    total = found.agg(F.sum("score"), F.sum("base_score")).first()
-    assert total[0] > total[1]
+    learned = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    total = context_tree.score_texts(docs, learned).where("NOT learned").agg(F.sum("score")).first()[0]
+    split = {y: b"".join((r["text"] or "").encode().lower() + b"\xff" for r in docs.where(learned == y).collect()) for y in (True, False)}
+    counts = Counter(split[True])
+    by_bytes = sum(math.log10((counts[b] + 1) / (len(split[True]) + 256)) for b in split[False])
+    assert total > 0.6 * by_bytes  # both are negative
