@@ -8,7 +8,8 @@ they explain the corpus.  Weights are summed up from the longest contexts to
 the empty one and predictions are mixed on the way back.  A context that the
 corpus never showed adds nothing to the mixture.
 
-The counts stay distributed tables.  A text's probability is the product over
+The counts stay distributed tables, which grow with the corpus, so their joins
+are told to sort and merge instead of sending one side to every executor.  A text's probability is the product over
 its runs of ``depth + 1`` bytes, so the values of a run's distinct byte
 sequences are looked up once for many texts.
 """
@@ -99,7 +100,7 @@ def sequence_scores(sequences: DataFrame, depth: int = DEPTH) -> DataFrame:
             met = nodes.withColumns({"mixed": F.lit(0.0), "rest": F.lit(1.0), "before": F.lit(0.5)})
         else:
             nearer = F.col("node").bitwiseAND((1 << 8 * level) - 1)
-            met = nodes.withColumn("nearer", nearer).join(above, "nearer")
+            met = nodes.withColumn("nearer", nearer).join(above.hint("merge"), "nearer")
         known = F.col("no") + F.col("yes") > 0
         above = met.select(
             F.col("node").alias("nearer"),
@@ -108,7 +109,7 @@ def sequence_scores(sequences: DataFrame, depth: int = DEPTH) -> DataFrame:
             F.when(known, F.col("mixed") + F.col("rest") * chance).otherwise(F.col("before")).alias("before"))
     final = above.select(F.col("nearer").alias("node"), F.col("before").alias("p"))
     chosen = F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return decisions.join(final, "node").groupBy("key").agg(F.sum(F.log10(chosen)).alias("value"))
+    return decisions.join(final.hint("merge"), "node").groupBy("key").agg(F.sum(F.log10(chosen)).alias("value"))
 
 
 def _read_runs(rows: DataFrame, depth: int) -> DataFrame:
@@ -171,7 +172,7 @@ def score_texts(docs: DataFrame, learned: Column, depth: int = DEPTH, id_col: st
     values = words.select("word", "key", F.log10((F.col("n") + 1) / F.lit(float(size))).alias("value"), (F.col("n") > 0).alias("known"))
     values = values.unionByName(sequence_scores(counts.where("NOT word").select("key", "n"), depth).select(
         F.lit(False).alias("word"), "key", "value", F.lit(False).alias("known")))
-    valued = keys.join(values, ["word", "key"]).select(F.col("run").alias("of_run"), "word", "key", "value", "known")
+    valued = keys.join(values.hint("merge"), ["word", "key"]).select(F.col("run").alias("of_run"), "word", "key", "value", "known")
     kind = texts.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, "
               "base_score double, score double")
