@@ -13,6 +13,19 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civicflow.session import RELEASE_SHUFFLES, work_dir
+
+
+def in_large_parts(rows: DataFrame, column: str, least: int) -> DataFrame:
+    """``rows`` with neighbouring small partitions joined, so that each holds about ``least`` bytes of ``column``.
+
+    Many small partitions would each list the same keys.
+    """
+    total = rows.agg(F.sum(F.octet_length(column).cast("long"))).first()[0] or 0
+    return rows.coalesce(total // least + 1)
 
 
 def run_names() -> Iterator[int]:
@@ -40,3 +53,16 @@ def batch_of(fields: pa.Schema, columns: dict) -> pa.RecordBatch:
     rows = len(next(iter(columns.values())))
     return pa.RecordBatch.from_arrays(
         [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in fields], schema=fields)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a compressed table in the shared work folder and return it as read from there.
+
+    The shuffle files behind it are released at once.
+    """
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    df.write.parquet(path)
+    spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from civicflow.llm.blocks import batch_of, by_size, run_names
+from civicflow.llm.blocks import batch_of, by_size, in_large_parts, run_names, stored
 from civicflow.llm.shingles import hashed_words
-from civicflow.session import cut_lineage
 
 DEPTH = 5
 #: Stands for the end of a text and for what lies before its start; UTF-8 never holds this byte.
@@ -81,16 +80,16 @@ def sequence_scores(sequences: DataFrame, depth: int = DEPTH) -> DataFrame:
     decisions = sequences.select("key", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("step")).select(
         "key", "n", (F.col("key") - byte).bitwiseOR(so_far).alias("node"), F.expr("shiftright(key & 255, 7 - step) & 1").alias("bit"))
     yes, own = F.col("bit") * F.col("n"), _estimate(F.col("no"), F.col("yes"))
-    tree = [cut_lineage(decisions.groupBy("node").agg(F.sum(F.col("n") - yes).alias("no"), F.sum(yes).alias("yes"))
-                        .withColumn("total", own).withColumn("share", F.lit(1.0)))]
+    tree = [stored(decisions.groupBy("node").agg(F.sum(F.col("n") - yes).alias("no"), F.sum(yes).alias("yes"))
+                   .withColumn("total", own).withColumn("share", F.lit(1.0)), "contexts")]
     for level in range(depth - 1, -1, -1):
         nearer = F.col("node").bitwiseAND((1 << 8 * (level + 1)) - 1)
         merged = tree[-1].groupBy(nearer.alias("node")).agg(
             F.sum("no").alias("no"), F.sum("yes").alias("yes"), F.sum("total").alias("below")).withColumn("own", own)
         high = F.greatest("own", "below")
         total = high + F.ln(F.exp(F.col("own") - high) + F.exp(F.col("below") - high)) - math.log(2)
-        tree.append(cut_lineage(merged.withColumn("total", total).select(
-            "node", "no", "yes", "total", F.exp(F.col("own") - math.log(2) - F.col("total")).alias("share"))))
+        tree.append(stored(merged.withColumn("total", total).select(
+            "node", "no", "yes", "total", F.exp(F.col("own") - math.log(2) - F.col("total")).alias("share")), "contexts"))
 
     # mixed: share-weighted estimates of the shorter contexts; rest: the weight left for longer ones.
     chance = (F.col("yes") + 0.5) / (F.col("no") + F.col("yes") + 1)
@@ -109,7 +108,7 @@ def sequence_scores(sequences: DataFrame, depth: int = DEPTH) -> DataFrame:
             F.when(known, F.col("mixed") + F.col("rest") * chance).otherwise(F.col("before")).alias("before"))
     final = above.select(F.col("nearer").alias("node"), F.col("before").alias("p"))
     chosen = F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return decisions.join(final.hint("merge"), "node").groupBy("key").agg(F.sum(F.log10(chosen)).alias("value"))
+    return stored(decisions.join(final.hint("merge"), "node").groupBy("key").agg(F.sum(F.log10(chosen)).alias("value")), "sequences")
 
 
 def _read_runs(rows: DataFrame, depth: int) -> DataFrame:
@@ -143,7 +142,7 @@ def _read_runs(rows: DataFrame, depth: int) -> DataFrame:
         if size or seen[False]:
             yield from listed(name, seen)
 
-    return cut_lineage(rows.mapInArrow(run, schema))
+    return stored(in_large_parts(rows, "body", RUN_BYTES).mapInArrow(run, schema), "text-runs")
 
 
 def score_texts(docs: DataFrame, learned: Column, depth: int = DEPTH, id_col: str = "doc_id",
@@ -162,7 +161,7 @@ def score_texts(docs: DataFrame, learned: Column, depth: int = DEPTH, id_col: st
     found = _read_runs(rows, depth)
     texts = found.where("key IS NULL").select("run", "doc_id", "learned", "body")
     keys = found.where("key IS NOT NULL").select("run", "word", "key", "n")
-    counts = cut_lineage(keys.groupBy("word", "key").agg(F.sum("n").alias("n")))
+    counts = stored(keys.groupBy("word", "key").agg(F.sum("n").alias("n")), "key-counts")
 
     words = counts.where("word")
     ends = texts.where("learned").count()
