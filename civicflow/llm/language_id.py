@@ -18,6 +18,7 @@ from civicflow.llm.chunked_tokenizer import slices
 
 UNKNOWN = "und"
 PER_LANGUAGE = 800
+PARTS = 8  # into which the texts of a language are dealt before those are chosen
 EXCERPT = 240
 WINDOW = 48
 HIDDEN = 8
@@ -148,8 +149,12 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     excerpts = docs.where(F.col(f"`{lang_col}`").isNotNull() & text.rlike(r"\p{L}")).select(
         F.col(f"`{lang_col}`").alias("lang"), pick.alias("pick"),
         text.substr((F.pmod(pick, F.greatest(F.length(text) - EXCERPT, F.lit(1))) + 1).cast("int"), F.lit(EXCERPT)).alias("piece"))
-    order = Window.partitionBy("lang").orderBy("pick", "piece")
-    rows = (excerpts.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= PER_LANGUAGE)
+    def first(rows: DataFrame, *groups) -> DataFrame:
+        order = Window.partitionBy(*groups).orderBy("pick", "piece")
+        return rows.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= PER_LANGUAGE)
+
+    # First within parts of a language, so that no task sorts all of a common one.
+    rows = (first(first(excerpts, "lang", F.pmod(F.xxhash64("pick", "piece"), F.lit(PARTS))), "lang")
             .select("lang", "piece").orderBy("lang", "piece").collect())
     languages = sorted({r["lang"] for r in rows})
     if not languages:

@@ -141,10 +141,12 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     The checksum is that of the ids as little-endian unsigned 32-bit integers.
     """
-    before = Window.orderBy("task", "nth").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = files.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first"))
+    earlier = lambda order: F.coalesce(F.sum("n_ids").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    by_task = files.groupBy("task").agg(F.sum("n_ids").alias("n_ids")).select("task", earlier(Window.orderBy("task")).alias("before"))
+    sizes = files.select("task", "path", earlier(Window.partitionBy("task").orderBy("nth")).alias("within")).join(
+        by_task, "task").select("path", (F.col("before") + F.col("within")).alias("first"))
     parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = files.select("path", "doc_ids").join(sizes, "path").repartition(parts, "path")
+    placed = files.select("path", "doc_ids").join(sizes, "path").repartition(parts)
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:

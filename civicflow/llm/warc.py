@@ -195,7 +195,7 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     records = write_archives(pages, folder)
     by_file = revisits(records, least_bytes).groupBy("path").agg(
         F.collect_list(F.struct("nth", "refers_to")).alias("repeats"))  # a file has a bounded number of records
-    files = records.select("path").distinct().join(by_file, "path", "left").repartition(parts, "path")
+    files = records.select("path").distinct().join(by_file, "path", "left").repartition(parts)
 
     def rewrite(batches):
         for batch in batches:
