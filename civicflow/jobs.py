@@ -20,10 +20,12 @@ from civicflow.operators import profiling as profile
 from civicflow.operators.buckets import bucket_rare_categories as bucket
 from civicflow.operators.constraints import find_violations
 from civicflow.operators.lookups import lookup
+from civicflow.operators.nearest import nearest_points
 from civicflow.operators.scope import valid_wait
-from civicflow.plans import cleaning, extract, lifecycle, operational, records, reports, warehouse
+from civicflow.plans import cleaning, extract, lifecycle, operational, publishing, records, reports, warehouse
 from civicflow.session import cut_lineage, work_dir
 from civicflow.sources import catalog, csv_io, pages as page_source, tables
+from civicflow.streaming import facts as stream_facts
 from civicflow.streaming import records as stream_jobs
 
 
@@ -116,6 +118,18 @@ def daily_backlog(spark: SparkSession, d: str) -> DataFrame:
     return lifecycle.daily_backlog(_records(spark, d))
 
 
+def merge_repeat_requests(spark: SparkSession, d: str) -> DataFrame:
+    """Incidents: in-scope requests about the same trouble at the same place while an earlier one was open."""
+    columns = ["closed_date", "complaint_type", "borough", "incident_address", "intersection_street_1", "intersection_street_2"]
+    return lifecycle.incidents(_extract(spark, d, *columns))
+
+
+def updates_as_of(spark: SparkSession, d: str) -> DataFrame:
+    """Every short later copy with the recorded version of its request at that moment."""
+    updates = spark.read.parquet(tables.table_path(d, "request_updates"))
+    return lifecycle.updates_as_of(updates, request_history(spark, d))
+
+
 def wait_sla_breaches(spark: SparkSession, d: str, bound_hours: float = 24) -> DataFrame:
     """Share of requests per channel and complaint type closed later than a bound in hours."""
     return lifecycle.late_closings(_star(spark, d), bound_hours)
@@ -308,6 +322,20 @@ def unmatched_locations(spark: SparkSession, d: str) -> DataFrame:
     return operational.unmatched_locations(_extract(spark, d), ops["location"], ops["borough"])
 
 
+def repair_location_links(spark: SparkSession, d: str, max_distance: float = 100) -> DataFrame:
+    """For every in-scope request without a stored place, the nearest stored location by its coordinates."""
+    ops = _ops(spark, d)
+    x, y = (F.col(f"{c}_coordinate_state_plane").alias(c) for c in "xy")
+    requests = cut_lineage(operational.unmatched_requests(_extract(spark, d), ops["location"], ops["borough"]).select("unique_key", x, y))
+    found = nearest_points(requests, ops["location"].select(x, y, F.col("location_id").alias("id")), max_distance)
+    return requests.join(found, ["x", "y"], "left").select("unique_key", F.col("id").alias("location_id"), "distance")
+
+
+def publish_operational(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the stored operational tables as one load if no key rule is broken."""
+    return publishing.publish_operational(spark, d, work_dir(spark, "published"))
+
+
 def insert_or_ignore_requests(spark: SparkSession, d: str) -> DataFrame:
     """Extract requests an append would add: keys not yet stored, stored rows winning."""
     rows = _loader_rows(spark, d).where(F.col("created_date").isNotNull())
@@ -530,6 +558,13 @@ def stream_late_records(spark: SparkSession, d: str) -> DataFrame:
     return stream_jobs.late_by_day(spark, out)
 
 
+def stream_fact_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """The fact table with its dimension members, kept current over the landed stream."""
+    out = work_dir(spark, "stream-facts")
+    stream_facts.refresh_facts(spark, tables.table_path(d, tables.LANDED_RECORDS), out)
+    return stream_facts.current_facts(spark, out)
+
+
 def stream_ingest_pages(spark: SparkSession, d: str) -> DataFrame:
     """Typed records ingested from the raw pages as a stream."""
     out = work_dir(spark, "stream-pages")
@@ -1053,3 +1088,50 @@ SELECT * FROM (
        f"WHERE {k} IS NOT NULL AND {k} NOT IN (SELECT {k} FROM {v} WHERE {k} IS NOT NULL)"
        for k, v in _STAR_FK.items()]
 ) + "\n)"
+
+MERGE_REPEAT_REQUESTS_SQL = f"""
+WITH kept AS (
+  SELECT unique_key, created_date, closed_date, lower(trim(complaint_type)) AS t, lower(trim(borough)) AS b,
+    lower(trim(incident_address)) AS a, lower(trim(intersection_street_1)) AS i1, lower(trim(intersection_street_2)) AS i2
+  FROM ({FILTER_SCOPE_SQL})
+  WHERE closed_date >= created_date AND coalesce(incident_address, intersection_street_1, intersection_street_2) IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(created_date > max(closed_date) OVER (PARTITION BY t, b, a, i1, i2 ORDER BY created_date, unique_key
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS begins FROM kept),
+numbered AS (
+  SELECT *, count(*) FILTER (begins) OVER (PARTITION BY t, b, a, i1, i2 ORDER BY created_date, unique_key
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nth FROM marked)
+SELECT min(unique_key) AS incident_key, count(*) AS requests, min(created_date) AS started, max(closed_date) AS ended
+FROM numbered GROUP BY t, b, a, i1, i2, nth
+"""
+
+REPAIR_LOCATION_LINKS_SQL = f"""
+WITH lost AS (
+  SELECT u.unique_key, r.x_coordinate_state_plane AS x, r.y_coordinate_state_plane AS y
+  FROM ({UNMATCHED_LOCATIONS_SQL}) u JOIN ({FILTER_SCOPE_SQL}) r USING (unique_key)),
+near AS (
+  SELECT l.unique_key, o.location_id, sqrt(pow(l.x - o.x_coordinate_state_plane, 2) + pow(l.y - o.y_coordinate_state_plane, 2)) AS distance
+  FROM lost l JOIN op_location o
+    ON abs(l.x - o.x_coordinate_state_plane) <= 100 AND abs(l.y - o.y_coordinate_state_plane) <= 100)
+SELECT l.unique_key, n.location_id, n.distance FROM lost l LEFT JOIN (
+  SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY distance, location_id DESC) AS nth FROM near WHERE distance <= 100
+) n ON n.unique_key = l.unique_key AND n.nth = 1
+"""
+
+UPDATES_AS_OF_SQL = """
+WITH moments AS (
+  SELECT unique_key, fetched_at, max(struct_pack(a := coalesce(closed_date, TIMESTAMP '0001-01-01'), b := coalesce(status, ''),
+    c := coalesce(complaint_type, ''), d := coalesce(resolution_description, ''), e := closed_date)) AS state
+  FROM request_records GROUP BY ALL),
+starts AS (
+  SELECT * FROM moments QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY unique_key ORDER BY fetched_at)),
+history AS (
+  SELECT unique_key, CAST(row_number() OVER w AS INTEGER) AS version, state.b AS status, state.e AS closed_date,
+    fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
+  FROM starts WINDOW w AS (PARTITION BY unique_key ORDER BY fetched_at))
+SELECT u.unique_key, u.fetched_at, u.status, u.closed_date, h.version, h.status AS recorded_status, h.closed_date AS recorded_closed_date,
+  CASE WHEN h.version IS NOT NULL THEN u.status IS NOT DISTINCT FROM h.status END AS status_agrees,
+  CASE WHEN h.version IS NOT NULL THEN u.closed_date IS NOT DISTINCT FROM h.closed_date END AS closed_date_agrees
+FROM request_updates u LEFT JOIN history h
+  ON h.unique_key = u.unique_key AND h.valid_from <= u.fetched_at AND (h.valid_to > u.fetched_at OR h.valid_to IS NULL)
+"""

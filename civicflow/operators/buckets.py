@@ -50,6 +50,17 @@ def bucket_rare_categories(
     """Replace each listed column's values by their bucket; NULL stays NULL."""
     frequent = stored_by(
         value_frequencies(df, columns).where(F.col("count") > threshold).select("column", "value"), "column")
+    return label_values(df, columns, frequent, keep, other)
+
+
+def label_values(
+    df: DataFrame,
+    columns: list[str],
+    frequent: DataFrame,
+    keep: tuple[str, ...] = DEFAULT_KEEP,
+    other: str = DEFAULT_OTHER,
+) -> DataFrame:
+    """Replace each listed column's values by their bucket, given the ``frequent`` ones (column, value)."""
     out = df
     for i, c in enumerate(columns):
         flag = f"__frequent{i}"

@@ -243,10 +243,14 @@ def build_operational(rows: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def unmatched_requests(rows: DataFrame, location: DataFrame, borough: DataFrame) -> DataFrame:
+    """The whole rows whose place matches no stored location."""
+    return lookup_location_id(rows, location, borough).where(F.col("location_id").isNull()).drop("location_id")
+
+
 def unmatched_locations(rows: DataFrame, location: DataFrame, borough: DataFrame) -> DataFrame:
-    """Every request whose place matches no stored location."""
-    matched = lookup_location_id(rows, location, borough)
-    return matched.where(F.col("location_id").isNull()).select(
+    """The place of every request that matches no stored location."""
+    return unmatched_requests(rows, location, borough).select(
         "unique_key", "borough", "community_board", "incident_zip", "incident_address",
         "intersection_street_1", "city",
     )

@@ -19,20 +19,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civicflow.operators.dedup import latest_per_key
+from civicflow.session import cut_lineage
 from civicflow.sources.catalog import table_exists
 
 VERSION_SCHEMA = "first_batch bigint, last_batch bigint, row_count bigint"
 
 
-def _versions(spark: SparkSession, target: str) -> list[Row]:
-    """The versions that make up the table, newest first."""
+def _versions(spark: SparkSession, target: str, before: int | None = None) -> list[Row]:
+    """The versions that make up the table, newest first; with ``before``, as they stood before that batch."""
     log = f"{target}/versions"
     if not table_exists(spark, log):
         return []
     live: list[Row] = []
-    for version in sorted(spark.read.schema(VERSION_SCHEMA).parquet(log).collect(), key=lambda v: -v.last_batch):
+    lines = [v for v in spark.read.schema(VERSION_SCHEMA).parquet(log).collect() if before is None or v.last_batch < before]
+    for version in sorted(lines, key=lambda v: -v.last_batch):
         if not live or version.last_batch < live[-1].first_batch:
             live.append(version)
     return live
@@ -47,7 +50,7 @@ def merge_batch(
     batch: DataFrame,
     target: str,
     batch_id: int,
-    key: str = "unique_key",
+    key: str | list[str] = "unique_key",
     order: tuple[str, ...] = ("fetched_at",),
 ) -> None:
     """Merge one micro-batch into the current table at ``target``.
@@ -58,6 +61,7 @@ def merge_batch(
     stored = _versions(spark, target)
     if stored and stored[0].last_batch >= batch_id:
         return
+    batch = cut_lineage(batch)
     rows, first_batch, size = batch, batch_id, batch.count()
     for version in stored:
         if version.row_count > 2 * size:
@@ -84,6 +88,16 @@ def read_current(
     return latest_per_key(stored, key, list(order))
 
 
+def read_before(
+    spark: SparkSession, target: str, batch_id: int, schema: str | StructType, key: str | list[str], order: tuple[str, ...],
+) -> DataFrame:
+    """The table as it stood before a batch, whether or not that batch has been merged since; empty before the first."""
+    paths = [_path(target, v.last_batch) for v in _versions(spark, target, batch_id)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return latest_per_key(spark.read.schema(schema).parquet(*paths), key, list(order))
+
+
 def glob_of(path: str) -> str:
     """A glob matching exactly ``path`` (a file or a folder) for file stream sources."""
     head, _, name = path.rstrip("/").rpartition("/")

@@ -55,6 +55,13 @@ def test_backlog_fills_quiet_days(spark):
     assert rows(lifecycle.daily_backlog(copies.limit(0))) == []
 
 
+def test_missing_status_and_agency_count_as_values(spark):
+    copies = spark.createDataFrame([copy(1, 2, "Closed"), copy(1, 3, None), copy(2, 2, None, agency=None)], COPIES)
+    assert rows(lifecycle.reopened(copies)) == [(1, 1, at(3), at(3), False)]
+    found = lifecycle.daily_backlog(copies).collect()
+    assert {(r["agency"], r["opened"], r["open_at_end"]) for r in found} == {("A", 1, 1), (None, 1, 1)}
+
+
 def test_late_closings_exclude_the_bound_itself(spark):
     star = {
         "fact_service_request": spark.createDataFrame(

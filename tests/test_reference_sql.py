@@ -10,7 +10,7 @@ from tests.conftest import normalise
 
 TABLES = [
     "request_records", "api_pages", "op_service_request", "op_agency", "op_complaint",
-    "op_location", "op_borough", "op_park",
+    "op_location", "op_borough", "op_park", "request_updates",
 ]
 
 CHECKED = {
@@ -70,6 +70,9 @@ CHECKED = {
     "wait_time_reports": jobs.WAIT_TIME_REPORTS_SQL,
     "check_constraints": jobs.CHECK_CONSTRAINTS_SQL,
     "check_star_constraints": jobs.CHECK_STAR_CONSTRAINTS_SQL,
+    "merge_repeat_requests": jobs.MERGE_REPEAT_REQUESTS_SQL,
+    "repair_location_links": jobs.REPAIR_LOCATION_LINKS_SQL,
+    "updates_as_of": jobs.UPDATES_AS_OF_SQL,
 }
 
 
