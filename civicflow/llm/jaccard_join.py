@@ -3,7 +3,8 @@
 Two sets with a similarity of at least ``t`` share a member among the first
 ``n - ceil(t n) + 1`` of each under any one order of all members.  Three such
 orders filter the candidates: an order that puts frequent shingles last finds
-them, and two further orders must agree before a pair is verified in full.
+them, and a pair's first members under two further orders, which are kept with
+each set's name, must overlap as well before texts are fetched to verify it.
 
 Which shingles are frequent is found round by round: a shingle shared by more
 than ``FREQUENT`` sets moves to the end of the order, and only the documents
@@ -14,7 +15,8 @@ shingle to the end for everyone, which is an order as good as any.
 Groups are never expanded into all pairs.  Their members are first compared
 with a few of them, which are all members of a small group.  After linked
 documents have been merged, only pairs from different components of the larger
-groups are left to compare.  Before texts are fetched for a pair, parity
+groups are left to compare: first the closest pair of any two components that
+meet, and once those have merged too, all pairs that are still apart.  Before texts are fetched for a pair, parity
 bitmaps of both sets, a few bytes long, must be close enough: they never
 differ in more bits than the sets differ in members.
 """
@@ -90,6 +92,18 @@ def prefix_size(n: int, percent: int) -> int:
     return n + percent * n // -100 + 1
 
 
+def first_members(members: np.ndarray, percent: int) -> bytes:
+    """The first members of a set under each of the further orders, by half of their bits."""
+    k = prefix_size(len(members), percent)
+    return b"".join((np.partition(mix(members, salt), k - 1)[:k] >> np.uint64(32)).astype("<u4").tobytes() for salt in ORDERS)
+
+
+def orders_agree(a: bytes, b: bytes) -> bool:
+    """Whether two sets may share one of their first members under every further order."""
+    both = zip(*(np.frombuffer(side, "<u4").reshape(len(ORDERS), -1) for side in (a, b)))
+    return all(np.isin(x, y).any() for x, y in both)
+
+
 def _prefix(members: np.ndarray, frequent: Bitmap, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The first members with the frequent ones last, and which of them are frequent."""
     late = frequent.has(members)
@@ -97,8 +111,8 @@ def _prefix(members: np.ndarray, frequent: Bitmap, percent: int) -> tuple[np.nda
     return order, np.arange(len(order)) >= len(members) - late.sum()
 
 
-def document_sets(docs: DataFrame) -> DataFrame:
-    """The ids and hashes of ``docs``, ``n_shingles``, ``node`` (name of the set, null if empty) and its bitmap."""
+def document_sets(docs: DataFrame, percent: int) -> DataFrame:
+    """The ids and hashes of ``docs``, ``n_shingles``, ``node`` (name of the set, null if empty), its bitmap and first members."""
     def run(batches):
         for batch in batches:
             for part in slices(batch):
@@ -107,11 +121,12 @@ def document_sets(docs: DataFrame) -> DataFrame:
                     part.column("doc_id"), part.column("doc_key"), part.column("text_key"), pa.array(map(len, sets), pa.int64()),
                     pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array(map(parity, sets), pa.binary()),
-                ], ["doc_id", "doc_key", "text_key", "n_shingles", "node", "marks"])
+                    pa.array([first_members(s, percent) if len(s) else None for s in sets], pa.binary()),
+                ], ["doc_id", "doc_key", "text_key", "n_shingles", "node", "marks", "firsts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return cut_lineage(docs.withColumn("text_key", F.xxhash64("body")).mapInArrow(
-        run, f"doc_id {kind}, doc_key long, text_key long, n_shingles long, node long, marks binary"))
+        run, f"doc_id {kind}, doc_key long, text_key long, n_shingles long, node long, marks binary, firsts binary"))
 
 
 def _postings(docs: DataFrame, percent: int, before: Bitmap | None, frequent: Bitmap, last: bool) -> DataFrame:
@@ -210,17 +225,8 @@ def candidate_groups(docs: DataFrame, percent: int) -> DataFrame:
     return out.join(one.select("token", "n"), "token")
 
 
-def _agree(a: np.ndarray, b: np.ndarray, percent: int, salt: int) -> bool:
-    """Whether two sets share one of their first members under the order of ``salt``."""
-    first = [np.partition(m, k - 1)[:k] for m, k in
-             ((mix(s, salt), prefix_size(len(s), percent)) for s in (a, b))]
-    return len(np.intersect1d(*first, assume_unique=True)) > 0
-
-
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets pass the filters of the further orders and then the similarity itself."""
-    if not all(_agree(a, b, percent, salt) for salt in ORDERS):
-        return False
+    """Whether two sorted sets have the similarity."""
     common = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * common >= percent * (len(a) + len(b) - common)
 
@@ -276,71 +282,100 @@ def _first_pairs(groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
     ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
     @F.pandas_udf("boolean")
-    def near(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series([least_difference(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) <= most
-                          for x, y, most in zip(a, b, sizes * (100 - percent) // (100 + percent))], dtype=bool)
+    def near(a: pd.Series, b: pd.Series, a_firsts: pd.Series, b_firsts: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) <= most and orders_agree(f, g)
+                          for x, y, f, g, most in zip(a, b, a_firsts, b_firsts, sizes * (100 - percent) // (100 + percent))], dtype=bool)
 
-    one, other = (nodes.select(F.col("node").alias(c), F.col("size").alias(f"{c}_size"), F.col("marks").alias(f"{c}_marks"))
+    one, other = (nodes.select(F.col("node").alias(c), *[F.col(x).alias(f"{c}_{x}") for x in ("size", "marks", "firsts")])
                   for c in "ab")
     return cut_lineage(cut_lineage(pairs).join(one, "a").join(other, "b").where(
-        near("a_marks", "b_marks", F.col("a_size") + F.col("b_size"))).select("a", "b"))
+        near("a_marks", "b_marks", "a_firsts", "b_firsts", F.col("a_size") + F.col("b_size"))).select("a", "b"))
 
 
-def _close(met: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) from different parts whose sizes and bitmaps allow the similarity.
+def _close(met: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) from different parts that may be similar by sizes, bitmaps and all orders.
 
     Each row of ``met`` holds two arrays of members; all their pairs are
-    compared in place and only close ones come out.
+    compared in place.  With ``closest``, a task gives only the closest pair of
+    any two parts that it meets.
     """
     def fields(side: pa.ListScalar):
         values = side.values
         marks = [np.frombuffer(m.as_buffer(), np.uint64) for m in values.field("marks")]
         folded = np.stack([np.bitwise_xor.reduce(m.reshape(-1, LEAST_BYTES // 8)) for m in marks])
-        return *(values.field(f).to_numpy() for f in ("node", "size", "part")), marks, folded
+        return *(values.field(f).to_numpy() for f in ("node", "size", "part")), marks, folded, values.field("firsts")
+
+    def near_pairs(a, b):
+        """Differences and positions of the pairs whose sizes and folded bitmaps allow the similarity."""
+        (_, a_size, a_part, a_marks, x, _), (_, b_size, b_part, b_marks, y, _) = a, b
+        most = (a_size[:, None] + b_size) * (100 - percent) // (100 + percent)
+        apart = np.bitwise_count(x[:, None] ^ y).sum(2, dtype=np.int64)
+        near = (apart <= most) & (100 * np.minimum(a_size[:, None], b_size) >= percent * np.maximum(a_size[:, None], b_size))
+        i, j = np.nonzero(near & (a_part[:, None] != b_part))
+        if closest:  # one pair of each two parts
+            order = np.argsort(apart[i, j], kind="stable")
+            i, j = i[order], j[order]
+            parts = np.sort(np.stack([a_part[i], b_part[j]], 1), axis=1)
+            one = np.unique(parts, axis=0, return_index=True)[1]
+            i, j = i[one], j[one]
+        for k, n in zip(i.tolist(), j.tolist()):
+            if len(a_marks[k]) == len(b_marks[n]) == LEAST_BYTES // 8 or least_difference(a_marks[k], b_marks[n]) <= most[k, n]:
+                yield int(apart[k, n]), k, n
 
     def run(batches):
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}  # by pair of parts, or by pair of nodes
+
+        def found():
+            pairs = np.array(sorted({(min(a, b), max(a, b)) for _, a, b in best.values()}), np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
         for batch in batches:
-            found = [np.empty((0, 2), np.int64)]
-            for a, b in zip(batch.column("a"), batch.column("b")):
-                (a_node, a_size, a_part, a_marks, x), (b_node, b_size, b_part, b_marks, y) = fields(a), fields(b)
-                sizes = a_size[:, None] + b_size
-                most = sizes * (100 - percent) // (100 + percent)
-                near = np.bitwise_count(x[:, None] ^ y).sum(2, dtype=np.int64) <= most
-                near &= 100 * np.minimum(a_size[:, None], b_size) >= percent * np.maximum(a_size[:, None], b_size)
-                i, j = np.nonzero(near & (a_part[:, None] != b_part))
-                keep = [len(a_marks[k]) == len(b_marks[n]) == LEAST_BYTES // 8
-                        or least_difference(a_marks[k], b_marks[n]) <= most[k, n] for k, n in zip(i, j)]
-                found.append(np.stack([a_node[i], b_node[j]], 1)[np.array(keep, bool)])
-            pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            for one, other in zip(batch.column("a"), batch.column("b")):
+                a, b = fields(one), fields(other)
+                for apart, i, j in near_pairs(a, b):
+                    nodes = int(a[0][i]), int(b[0][j])
+                    key = tuple(sorted((int(a[2][i]), int(b[2][j])) if closest else nodes))
+                    if (key not in best or apart < best[key][0]) and orders_agree(a[5][i].as_py(), b[5][j].as_py()):
+                        best[key] = apart, *nodes
+                if len(best) > 1_000_000:
+                    yield found()
+                    best.clear()
+        yield found()
 
     return cut_lineage(met.mapInArrow(run, "a long, b long").distinct())
 
 
+def _apart(groups: DataFrame, nodes: DataFrame, links: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs to verify from those members of the larger groups that ``links`` have not brought together."""
+    part = F.coalesce("component", "node").alias("part")
+    labelled = cut_lineage(groups.where(F.col("n") > HEADS).join(connected(links), "node", "left").select("token", "n", "node", part))
+    mixed = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    blocks = cut_lineage(_blocks(labelled.join(cut_lineage(mixed.select("token")), "token").join(nodes, "node"),
+                                 "node", "size", "part", "marks", "firsts"))
+    return _close(blocks.alias("a").join(blocks.alias("b"), F.expr("a.token = b.token AND a.block <= b.block")).select(
+        F.col("a.members").alias("a"), F.col("b.members").alias("b")), percent, closest)
+
+
 def _components(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
     """``doc_id``, ``text_key`` (hash of the text), ``n_shingles`` and ``part`` (component, null without words) of every row."""
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(F.col(f"`{id_col}`")).alias("doc_key"),
                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("body"))
-    sets = document_sets(rows)
+    sets = document_sets(rows, percent)
     nodes = cut_lineage(sets.where(F.col("node").isNotNull()).groupBy("node").agg(
-        F.first("n_shingles").alias("size"), F.first("marks").alias("marks"), F.min("doc_key").alias("doc_key")))
+        F.first("n_shingles").alias("size"), F.first("marks").alias("marks"), F.first("firsts").alias("firsts"), F.min("doc_key").alias("doc_key")))
     groups = cut_lineage(candidate_groups(rows, percent))
 
     tried = _first_pairs(groups, nodes, percent)
     links = _verified(tried, rows, nodes, percent)
 
+    for closest in (True, False):
+        rest = cut_lineage(_apart(groups, nodes, links, percent, closest).join(tried, ["a", "b"], "left_anti"))
+        if rest.isEmpty() and not closest:
+            break
+        links, tried = links.unionByName(_verified(rest, rows, nodes, percent)), tried.unionByName(rest)
+
     part = F.coalesce("component", "node")
-    larger = groups.where(F.col("n") > HEADS)  # smaller ones have been compared in full
-    labelled = cut_lineage(larger.join(connected(links), "node", "left").select("token", "n", "node", part.alias("part")))
-    mixed = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    blocks = cut_lineage(_blocks(
-        labelled.join(cut_lineage(mixed.select("token")), "token").join(nodes, "node"), "node", "size", "part", "marks"))
-    rest = _close(blocks.alias("a").join(blocks.alias("b"), F.expr("a.token = b.token AND a.block <= b.block")).select(
-        F.col("a.members").alias("a"), F.col("b.members").alias("b")), percent).join(tried, ["a", "b"], "left_anti")
-    if not rest.isEmpty():
-        links = links.unionByName(_verified(rest, rows, nodes, percent))
-
-    named = sets.drop("marks").join(connected(links), "node", "left").withColumn("part", part)
+    named = sets.drop("marks", "firsts").join(connected(links), "node", "left").withColumn("part", part)
     return cut_lineage(named.select("doc_id", "text_key", "n_shingles", "part"))
 
 
