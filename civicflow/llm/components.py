@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.session import cut_lineage
+from civicflow.llm.blocks import stored
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -13,17 +13,19 @@ def connected(links: DataFrame) -> DataFrame:
 
     Every step gives a node the smallest label among its neighbours and then
     the label of that label, so long chains shorten by half.  Labels are
-    materialised each step; neither links nor labels reach the driver.
+    stored each step; neither links nor labels reach the driver.  They are read
+    back from tables because a checkpoint passes on what the planner knows of
+    its columns, which doubles with every step.
     """
-    both = cut_lineage(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = cut_lineage(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")))
+    both = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
+    labels = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")), "labels")
     while True:
         near = (both.join(labels.withColumnRenamed("a", "b"), "b")
                 .groupBy("a").agg(F.min("label").alias("near")))
         closer = labels.join(near, "a").select("a", "label", F.least("label", "near").alias("new"))
         target = labels.select(F.col("a").alias("new"), F.col("label").alias("jump"))
-        stepped = cut_lineage(closer.join(target, "new", "left").select(
-            "a", F.least("new", F.coalesce("jump", "new")).alias("next"), "label"))
+        stepped = stored(closer.join(target, "new", "left").select(
+            "a", F.least("new", F.coalesce("jump", "new")).alias("next"), "label"), "labels")
         moved = not stepped.where(F.col("next") < F.col("label")).isEmpty()
         labels = stepped.select("a", F.col("next").alias("label"))
         if not moved:

@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.llm.blocks import stored
 from civicflow.llm.chunked_tokenizer import slices
 from civicflow.llm.components import connected
 from civicflow.llm.shingles import mix, shingle_sets
@@ -232,7 +233,16 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes that are similar; only texts that a pair needs are read in full."""
+    """The pairs (``a``, ``b``) of nodes that are similar; only texts that a pair needs are read in full.
+
+    A pair first has to share first members under all further orders.
+    """
+    @F.pandas_udf("boolean")
+    def agree(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([orders_agree(x, y) for x, y in zip(a, b)], dtype=bool)
+
+    one, other = (nodes.select(F.col("node").alias(c), F.col("firsts").alias(f"{c}_firsts")) for c in "ab")
+    pairs = cut_lineage(pairs.join(one, "a").join(other, "b").where(agree("a_firsts", "b_firsts")).select("a", "b"))
     named = cut_lineage(
         pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
         .select("node", "doc_key"))
@@ -258,7 +268,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int)
                           for x, y in zip(a, b)], dtype=bool)
 
     one, other = (members.select(F.col("node").alias(c), F.col("members").alias(f"{c}_members")) for c in "ab")
-    return cut_lineage(pairs.join(one, "a").join(other, "b").where(check("a_members", "b_members")).select("a", "b").distinct())
+    return stored(pairs.join(one, "a").join(other, "b").where(check("a_members", "b_members")).select("a", "b").distinct(), "links")
 
 
 def _blocks(members: DataFrame, *fields: str) -> DataFrame:
@@ -282,18 +292,18 @@ def _first_pairs(groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
     ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
     @F.pandas_udf("boolean")
-    def near(a: pd.Series, b: pd.Series, a_firsts: pd.Series, b_firsts: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series([least_difference(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) <= most and orders_agree(f, g)
-                          for x, y, f, g, most in zip(a, b, a_firsts, b_firsts, sizes * (100 - percent) // (100 + percent))], dtype=bool)
+    def near(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) <= most
+                          for x, y, most in zip(a, b, sizes * (100 - percent) // (100 + percent))], dtype=bool)
 
-    one, other = (nodes.select(F.col("node").alias(c), *[F.col(x).alias(f"{c}_{x}") for x in ("size", "marks", "firsts")])
+    one, other = (nodes.select(F.col("node").alias(c), F.col("size").alias(f"{c}_size"), F.col("marks").alias(f"{c}_marks"))
                   for c in "ab")
     return cut_lineage(cut_lineage(pairs).join(one, "a").join(other, "b").where(
-        near("a_marks", "b_marks", "a_firsts", "b_firsts", F.col("a_size") + F.col("b_size"))).select("a", "b"))
+        near("a_marks", "b_marks", F.col("a_size") + F.col("b_size"))).select("a", "b"))
 
 
 def _close(met: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) from different parts that may be similar by sizes, bitmaps and all orders.
+    """Distinct pairs (``a`` < ``b``) from different parts whose sizes and bitmaps allow the similarity.
 
     Each row of ``met`` holds two arrays of members; all their pairs are
     compared in place.  With ``closest``, a task gives only the closest pair of
@@ -303,11 +313,11 @@ def _close(met: DataFrame, percent: int, closest: bool) -> DataFrame:
         values = side.values
         marks = [np.frombuffer(m.as_buffer(), np.uint64) for m in values.field("marks")]
         folded = np.stack([np.bitwise_xor.reduce(m.reshape(-1, LEAST_BYTES // 8)) for m in marks])
-        return *(values.field(f).to_numpy() for f in ("node", "size", "part")), marks, folded, values.field("firsts")
+        return *(values.field(f).to_numpy() for f in ("node", "size", "part")), marks, folded
 
     def near_pairs(a, b):
         """Differences and positions of the pairs whose sizes and folded bitmaps allow the similarity."""
-        (_, a_size, a_part, a_marks, x, _), (_, b_size, b_part, b_marks, y, _) = a, b
+        (_, a_size, a_part, a_marks, x), (_, b_size, b_part, b_marks, y) = a, b
         most = (a_size[:, None] + b_size) * (100 - percent) // (100 + percent)
         apart = np.bitwise_count(x[:, None] ^ y).sum(2, dtype=np.int64)
         near = (apart <= most) & (100 * np.minimum(a_size[:, None], b_size) >= percent * np.maximum(a_size[:, None], b_size))
@@ -335,7 +345,7 @@ def _close(met: DataFrame, percent: int, closest: bool) -> DataFrame:
                 for apart, i, j in near_pairs(a, b):
                     nodes = int(a[0][i]), int(b[0][j])
                     key = tuple(sorted((int(a[2][i]), int(b[2][j])) if closest else nodes))
-                    if (key not in best or apart < best[key][0]) and orders_agree(a[5][i].as_py(), b[5][j].as_py()):
+                    if key not in best or apart < best[key][0]:
                         best[key] = apart, *nodes
                 if len(best) > 1_000_000:
                     yield found()
@@ -350,8 +360,8 @@ def _apart(groups: DataFrame, nodes: DataFrame, links: DataFrame, percent: int,
     part = F.coalesce("component", "node").alias("part")
     labelled = cut_lineage(groups.where(F.col("n") > HEADS).join(connected(links), "node", "left").select("token", "n", "node", part))
     mixed = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    blocks = cut_lineage(_blocks(labelled.join(cut_lineage(mixed.select("token")), "token").join(nodes, "node"),
-                                 "node", "size", "part", "marks", "firsts"))
+    blocks = cut_lineage(_blocks(labelled.join(cut_lineage(mixed.select("token")), "token").join(nodes.drop("firsts"), "node"),
+                                 "node", "size", "part", "marks"))
     return _close(blocks.alias("a").join(blocks.alias("b"), F.expr("a.token = b.token AND a.block <= b.block")).select(
         F.col("a.members").alias("a"), F.col("b.members").alias("b")), percent, closest)
 
@@ -369,7 +379,7 @@ def _components(docs: DataFrame, id_col: str, text_col: str, percent: int) -> Da
     links = _verified(tried, rows, nodes, percent)
 
     for closest in (True, False):
-        rest = cut_lineage(_apart(groups, nodes, links, percent, closest).join(tried, ["a", "b"], "left_anti"))
+        rest = stored(_apart(groups, nodes, links, percent, closest).join(tried, ["a", "b"], "left_anti"), "pairs")
         if rest.isEmpty() and not closest:
             break
         links, tried = links.unionByName(_verified(rest, rows, nodes, percent)), tried.unionByName(rest)
