@@ -132,7 +132,7 @@ def updates_as_of(spark: SparkSession, d: str) -> DataFrame:
 
 def wait_sla_breaches(spark: SparkSession, d: str, bound_hours: float = 24) -> DataFrame:
     """Share of requests per channel and complaint type closed later than a bound in hours."""
-    return lifecycle.late_closings(_star(spark, d), bound_hours)
+    return lifecycle.late_closings(warehouse.measures(_cleaned(spark, d), ["dim_channel", "dim_complaint"]), bound_hours)
 
 
 def preview_rows(spark: SparkSession, d: str) -> DataFrame:
@@ -485,7 +485,7 @@ def build_warehouse(spark: SparkSession, d: str) -> DataFrame:
 
 def _report(name: str):
     def run(spark: SparkSession, d: str) -> DataFrame:
-        return reports.report(_star(spark, d), name)
+        return reports.report(warehouse.measures(_cleaned(spark, d), [reports.REPORTS[name].dimension]), name)
 
     run.__name__ = name
     run.__doc__ = f"Wait-time count, spread and mean of the {name} report."
@@ -505,7 +505,7 @@ agency_olap = _report("agency_olap")
 
 def borough_month_olap(spark: SparkSession, d: str) -> DataFrame:
     """Wait statistics by borough and month together."""
-    return reports.borough_month(_star(spark, d))
+    return reports.borough_month(warehouse.measures(_cleaned(spark, d), ["dim_location", "dim_date"]))
 
 
 def wait_time_reports(spark: SparkSession, d: str) -> DataFrame:
@@ -520,12 +520,12 @@ def refresh_from_extract(spark: SparkSession, d: str) -> DataFrame:
 
 def wait_quartiles_by_channel(spark: SparkSession, d: str) -> DataFrame:
     """Exact wait-hour quartiles per channel."""
-    return reports.wait_quartiles_by_channel(_star(spark, d))
+    return reports.wait_quartiles_by_channel(warehouse.measures(_cleaned(spark, d), ["dim_channel"]))
 
 
 def approx_wait_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Approximate wait-hour percentiles per complaint type."""
-    return reports.approx_wait_quantiles(_star(spark, d))
+    return reports.approx_wait_quantiles(warehouse.measures(_cleaned(spark, d), ["dim_complaint"]))
 
 
 # --- streams ---------------------------------------------------------------

@@ -37,8 +37,8 @@ _MEMBER_COLUMNS = ["date"] + sorted(
 )
 
 
-def dimension_members(cleaned: DataFrame) -> DataFrame:
-    """Members of all six dimensions from one scan of the cleaned requests.
+def dimension_members(cleaned: DataFrame, names: list[str]) -> DataFrame:
+    """Members of the named dimensions from one scan of the cleaned requests.
 
     Each request contributes one entry per dimension; entries are reduced
     with map-side partial aggregation to (dim, member, first request id).  The result is written once to the checkpoint folder.
@@ -53,24 +53,26 @@ def dimension_members(cleaned: DataFrame) -> DataFrame:
             F.lit(dim).alias("dim"),
             *[(F.col(c) if c in cols else F.lit(None).cast(types[c])).alias(c) for c in _MEMBER_COLUMNS],
         )
-        for dim, cols in DIMENSION_MEMBERS.items()
+        for dim, cols in DIMENSION_MEMBERS.items() if dim in names
     ])
     exploded = src.select("request_id", F.explode(entries).alias("m")).select("request_id", "m.*")
     members = exploded.groupBy("dim", *_MEMBER_COLUMNS).agg(F.min("request_id").alias("__first"))
     return cut_lineage(members)
 
 
-def numbered_members(cleaned: DataFrame) -> dict[str, DataFrame]:
+def numbered_members(cleaned: DataFrame, names: list[str]) -> dict[str, DataFrame]:
     """Members of each dimension keyed 0.. by first appearance (smallest request_id).
 
     A member's first request id is unique within its dimension, so it alone
     fixes the order.
     """
-    out = number_groups(dimension_members(cleaned), "dim", list(DIMENSION_MEMBERS), [F.col("__first").asc()], "__key")
-    names = cleaned.groupBy(F.col("agency_code").alias("__code")).agg(
+    out = number_groups(dimension_members(cleaned, names), "dim", names, [F.col("__first").asc()], "__key")
+    if "dim_agency" not in names:
+        return out
+    first_names = cleaned.groupBy(F.col("agency_code").alias("__code")).agg(
         F.min_by("agency_name", "request_id").alias("agency_name"))
     out["dim_agency"] = out["dim_agency"].join(
-        names, F.col("agency_code").eqNullSafe(F.col("__code")), "left").drop("__code")
+        first_names, F.col("agency_code").eqNullSafe(F.col("__code")), "left").drop("__code")
     return out
 
 
@@ -99,39 +101,51 @@ def _shape(name: str, m: DataFrame) -> DataFrame:
     )
 
 
-def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """The six dimension tables of the star schema."""
-    return {name: _shape(name, members) for name, members in numbered_members(cleaned).items()}
+def build_dimensions(cleaned: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The named dimension tables of the star schema; all six by default."""
+    return {name: _shape(name, members) for name, members in numbered_members(cleaned, names or list(DIMENSION_MEMBERS)).items()}
 
 
 def dim_date(cleaned: DataFrame) -> DataFrame:
     """One row per observed creation date with calendar attributes."""
-    return build_dimensions(cleaned)["dim_date"]
+    return build_dimensions(cleaned, ["dim_date"])["dim_date"]
 
 
 def dim_agency(cleaned: DataFrame) -> DataFrame:
     """One row per cleaned agency code with its first name; code and name required."""
-    return build_dimensions(cleaned)["dim_agency"]
+    return build_dimensions(cleaned, ["dim_agency"])["dim_agency"]
 
 
 def dim_complaint(cleaned: DataFrame) -> DataFrame:
     """One row per cleaned (type, descriptor); type required."""
-    return build_dimensions(cleaned)["dim_complaint"]
+    return build_dimensions(cleaned, ["dim_complaint"])["dim_complaint"]
 
 
 def dim_channel(cleaned: DataFrame) -> DataFrame:
     """One row per cleaned channel."""
-    return build_dimensions(cleaned)["dim_channel"]
+    return build_dimensions(cleaned, ["dim_channel"])["dim_channel"]
 
 
 def dim_resolution(cleaned: DataFrame) -> DataFrame:
     """One row per observed resolution label."""
-    return build_dimensions(cleaned)["dim_resolution"]
+    return build_dimensions(cleaned, ["dim_resolution"])["dim_resolution"]
 
 
 def dim_location(cleaned: DataFrame) -> DataFrame:
     """One row per (location_type, board_id, borough, zip, city); location_type required."""
-    return build_dimensions(cleaned)["dim_location"]
+    return build_dimensions(cleaned, ["dim_location"])["dim_location"]
+
+
+#: By dimension: its key in the fact, and which columns of cleaned requests (the date as ``__date``) find its members.
+_KEYS = {
+    "dim_date": ("date_key", {"__date": "date"}),
+    "dim_agency": ("agency_key", {"agency_code": "agency_code"}),
+    "dim_channel": ("channel_key", {"channel": "channel_name"}),
+    "dim_resolution": ("resolution_key", {"resolution_type": "resolution_type"}),
+    "dim_complaint": ("complaint_key", {"complaint_type": "complaint_type"}),
+    "dim_location": ("location_key", {"location_type": "location_type", "board_id": "board_id",
+                                      "borough_name": "borough", "zip": "zip", "city": "city"}),
+}
 
 
 def fact_service_request(cleaned: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -146,18 +160,10 @@ def fact_service_request(cleaned: DataFrame, dims: dict[str, DataFrame]) -> Data
         "request_id", F.to_date("created_timestamp").alias("__date"), "agency_code",
         "complaint_type", "channel", "resolution_type", *LOCATION_DIM_COLUMNS, "waittime",
     )
-    facts = lookup(facts, dims["dim_date"], {"__date": "date"}, "date_key", unique=True)
-    facts = require(facts, "date_key", "dim_date")
-    facts = lookup(facts, dims["dim_agency"], {"agency_code": "agency_code"}, "agency_key", unique=True)
-    facts = require(facts, "agency_key", "dim_agency")
-    facts = lookup(facts, dims["dim_channel"], {"channel": "channel_name"}, "channel_key", unique=True)
-    facts = require(facts, "channel_key", "dim_channel")
-    facts = lookup(facts, dims["dim_resolution"], {"resolution_type": "resolution_type"}, "resolution_key", unique=True)
-    facts = require(facts, "resolution_key", "dim_resolution")
-    facts = lookup(facts, dims["dim_complaint"], {"complaint_type": "complaint_type"}, "complaint_key")
-    loc_on = {"location_type": "location_type", "board_id": "board_id",
-              "borough_name": "borough", "zip": "zip", "city": "city"}
-    facts = lookup(facts, dims["dim_location"], loc_on, "location_key", unique=True)
+    for name, (key, on) in _KEYS.items():
+        facts = lookup(facts, dims[name], on, key, unique=name != "dim_complaint")
+        if name not in ("dim_complaint", "dim_location"):
+            facts = require(facts, key, name)
     return facts.select(
         F.col("request_id").alias("fact_id"), "date_key", "agency_key", "complaint_key",
         "location_key", "channel_key", "resolution_key",
@@ -166,6 +172,31 @@ def fact_service_request(cleaned: DataFrame, dims: dict[str, DataFrame]) -> Data
     )
 
 
+def measures(cleaned: DataFrame, dimensions: list[str]) -> dict[str, DataFrame]:
+    """The named dimensions and a fact table with only their keys and the wait.
+
+    Enough for a report, at the cost of the dimensions that it shows.  As in
+    the whole star, a missing required member fails the job and names its
+    dimension: agencies are always looked up, as they need a name; the date,
+    channel and resolution label only have to be there.
+    """
+    dims = build_dimensions(cleaned, sorted({"dim_agency", *dimensions}))
+    checked = cleaned.withColumn("__date", F.to_date("created_timestamp"))
+    for column, dimension in {"__date": "dim_date", "channel": "dim_channel", "resolution_type": "dim_resolution"}.items():
+        missing = F.raise_error(F.lit(f"missing required member in {dimension}"))
+        checked = checked.withColumn(column, F.coalesce(column, missing))
+    facts = checked
+    for name in dims:
+        key, on = _KEYS[name]
+        facts = lookup(facts, dims[name], on, key, unique=name != "dim_complaint")
+    facts = require(facts, "agency_key", "dim_agency")
+    # The checked columns are part of the condition, so that no plan drops them.
+    present = F.col("__date").isNotNull() & F.col("channel").isNotNull() & F.col("resolution_type").isNotNull() & F.col("agency_key").isNotNull()
+    keys = [_KEYS[name][0] for name in dims]
+    return {**dims, "fact_service_request": facts.where(present).select(
+        *keys, (F.col("waittime") * 24).alias("wait_time_hours"))}
+
+
 def build_star(cleaned: DataFrame) -> dict[str, DataFrame]:
     """All seven star tables as DataFrames.
 
