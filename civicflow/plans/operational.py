@@ -314,6 +314,8 @@ def normalize_requests(
     rows = cut_lineage(rows)
     built = build_operational(rows)
     _check(spark, built, [n for n in schemas.OPERATIONAL_LOAD_ORDER if n != "service_request"])
+    # A load that stops half-way then leaves no old requests beside new members.
+    catalog.truncate_tables(spark, {"service_request": paths["service_request"]}, schemas.OPERATIONAL_TABLES)
     written: dict[str, DataFrame] = {}
 
     def write(name: str):
