@@ -32,7 +32,7 @@ from civicflow.llm.shingles import hashed_words
 DEPTH = 5
 #: Stands for the end of a text and for what lies before its start; UTF-8 never holds this byte.
 END = b"\xff"
-RUN_BYTES = 16 << 20
+RUN_BYTES = 64 << 20
 SLICE_BYTES = 2 << 20
 
 
@@ -80,16 +80,17 @@ def sequence_scores(sequences: DataFrame, depth: int = DEPTH) -> DataFrame:
     decisions = sequences.select("key", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("step")).select(
         "key", "n", (F.col("key") - byte).bitwiseOR(so_far).alias("node"), F.expr("shiftright(key & 255, 7 - step) & 1").alias("bit"))
     yes, own = F.col("bit") * F.col("n"), _estimate(F.col("no"), F.col("yes"))
-    tree = [stored(decisions.groupBy("node").agg(F.sum(F.col("n") - yes).alias("no"), F.sum(yes).alias("yes"))
-                   .withColumn("total", own).withColumn("share", F.lit(1.0)), "contexts")]
+    # What can be worked out from the counts again is not stored.
+    tree = [stored(decisions.groupBy("node").agg(F.sum(F.col("n") - yes).alias("no"), F.sum(yes).alias("yes")), "contexts").withColumns(
+        {"total": own, "share": F.lit(1.0)})]
     for level in range(depth - 1, -1, -1):
         nearer = F.col("node").bitwiseAND((1 << 8 * (level + 1)) - 1)
         merged = tree[-1].groupBy(nearer.alias("node")).agg(
             F.sum("no").alias("no"), F.sum("yes").alias("yes"), F.sum("total").alias("below")).withColumn("own", own)
         high = F.greatest("own", "below")
         total = high + F.ln(F.exp(F.col("own") - high) + F.exp(F.col("below") - high)) - math.log(2)
-        tree.append(stored(merged.withColumn("total", total).select(
-            "node", "no", "yes", "total", F.exp(F.col("own") - math.log(2) - F.col("total")).alias("share")), "contexts"))
+        tree.append(stored(merged.select("node", "no", "yes", total.alias("total")), "contexts").withColumn(
+            "share", F.exp(own - math.log(2) - F.col("total"))))
 
     # mixed: share-weighted estimates of the shorter contexts; rest: the weight left for longer ones.
     chance = (F.col("yes") + 0.5) / (F.col("no") + F.col("yes") + 1)
@@ -142,7 +143,7 @@ def _read_runs(rows: DataFrame, depth: int) -> DataFrame:
         if size or seen[False]:
             yield from listed(name, seen)
 
-    return stored(in_large_parts(rows, "body", RUN_BYTES).mapInArrow(run, schema), "text-runs")
+    return stored(in_large_parts(rows, "body", RUN_BYTES // 2).mapInArrow(run, schema), "text-runs")
 
 
 def score_texts(docs: DataFrame, learned: Column, depth: int = DEPTH, id_col: str = "doc_id",
