@@ -63,6 +63,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark, path = df.sparkSession, work_dir(df.sparkSession, name)
     before = spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, "true")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
