@@ -2,13 +2,16 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from civicflow import jobs, schemas
 from civicflow.plans import cleaning, extract, operational, records, reports, warehouse
 from civicflow.session import cut_lineage
 from civicflow.sources import catalog
 from civicflow.sources.csv_io import read_extract_csv
 from civicflow.sources.pages import parse_pages, quarantined_pages
-from civicflow.sources.tables import operational_path, read_pages, read_records
+from civicflow.sources.tables import operational_path, read_operational, read_pages, read_records
 from tests.conftest import normalise
 
 
@@ -62,3 +65,11 @@ def test_cleared_tables_keep_their_columns(spark, scratch):
     catalog.truncate_tables(spark, paths, schemas.OPERATIONAL_TABLES)
     left = spark.read.parquet(paths["agency"])
     assert left.count() == 0 and left.columns == schema.names
+
+
+@pytest.mark.parametrize("column, dimension", [("channel", "dim_channel"), ("resolution_type", "dim_resolution"), ("agency_code", "dim_agency")])
+def test_reports_fail_on_a_missing_required_member(spark, small_dir, column, dimension):
+    cleaned = cleaning.clean(read_operational(spark, small_dir))
+    lost = cut_lineage(cleaned.withColumn(column, F.when(F.col("request_id") % 50 > 0, F.col(column))))
+    with pytest.raises(Exception, match=dimension):
+        reports.report(warehouse.measures(lost, ["dim_location"]), "borough_olap").collect()
