@@ -28,7 +28,7 @@ from civicflow.llm.byte_pairs import ranked_coder
 from civicflow.llm.chunked_tokenizer import byte_symbols, vocabulary
 from civicflow.session import cut_lineage
 
-RUN_BYTES = 8 << 20
+RUN_BYTES = 3 << 20
 STRETCH = 256  # tokens of the first vocabulary that one pair of pointers walks
 
 
