@@ -9,6 +9,8 @@ checkpoint directory and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from civicflow.operators.constraints import find_violations
 from civicflow.operators.lookups import lookup
 from civicflow.operators.nearest import nearest_points
 from civicflow.operators.scope import valid_wait
-from civicflow.plans import cleaning, extract, lifecycle, operational, publishing, records, reports, warehouse
+from civicflow.plans import cleaning, extract, lifecycle, operational, publishing, records, reports, revisions, wait_summaries, warehouse
 from civicflow.session import cut_lineage, work_dir
 from civicflow.sources import catalog, csv_io, pages as page_source, tables
 from civicflow.streaming import facts as stream_facts
@@ -130,6 +132,13 @@ def updates_as_of(spark: SparkSession, d: str) -> DataFrame:
     return lifecycle.updates_as_of(updates, request_history(spark, d))
 
 
+def refresh_stored_requests(spark: SparkSession, d: str) -> DataFrame:
+    """The stored requests after taking over everything landed since, as written."""
+    updates = spark.read.parquet(tables.table_path(d, "request_updates"))
+    return revisions.write_refreshed(_requests(spark, d), tables.read_table(spark, d, "op_complaint"), _records(spark, d),
+                                     updates, work_dir(spark, "refreshed-requests"))
+
+
 def wait_sla_breaches(spark: SparkSession, d: str, bound_hours: float = 24) -> DataFrame:
     """Share of requests per channel and complaint type closed later than a bound in hours."""
     return lifecycle.late_closings(warehouse.measures(_cleaned(spark, d), ["dim_channel", "dim_complaint"]), bound_hours)
@@ -528,6 +537,13 @@ def approx_wait_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return reports.approx_wait_quantiles(warehouse.measures(_cleaned(spark, d), ["dim_complaint"]))
 
 
+def wait_quantile_cube(spark: SparkSession, d: str, from_day: dt.date | None = None, to_day: dt.date | None = None) -> DataFrame:
+    """Median and tail waits of a period by month, channel and type with all totals, from written daily summaries."""
+    out = work_dir(spark, "wait-summaries")
+    wait_summaries.write_summaries(warehouse.measures(_cleaned(spark, d), ["dim_date", "dim_channel", "dim_complaint"]), out)
+    return wait_summaries.wait_quantiles(spark.read.parquet(out), from_day, to_day)
+
+
 # --- streams ---------------------------------------------------------------
 
 def _upserted(spark: SparkSession, d: str) -> str:
@@ -1135,3 +1151,27 @@ SELECT u.unique_key, u.fetched_at, u.status, u.closed_date, h.version, h.status
 FROM request_updates u LEFT JOIN history h
   ON h.unique_key = u.unique_key AND h.valid_from <= u.fetched_at AND (h.valid_to > u.fetched_at OR h.valid_to IS NULL)
 """
+
+REFRESH_STORED_REQUESTS_SQL = """
+WITH copies AS (
+  SELECT unique_key, fetched_at, closed_date, status, complaint_type, resolution_action_updated_date AS acted, resolution_description AS text,
+    true AS whole FROM request_records
+  UNION ALL SELECT unique_key, fetched_at, closed_date, status, NULL, NULL, NULL, false FROM request_updates),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY fetched_at DESC, closed_date DESC NULLS LAST, status DESC) AS nth,
+    row_number() OVER (PARTITION BY unique_key, whole ORDER BY fetched_at DESC, closed_date DESC NULLS LAST, status DESC,
+      complaint_type DESC, acted DESC NULLS LAST, text DESC NULLS LAST) AS nth_whole FROM copies),
+fresh AS (
+  SELECT s.* REPLACE (
+    CASE WHEN a.unique_key IS NULL THEN s.status ELSE a.status END AS status,
+    CASE WHEN a.unique_key IS NULL THEN s.closed_timestamp ELSE a.closed_date END AS closed_timestamp,
+    CASE WHEN r.unique_key IS NULL THEN s.resolution_action_updated_timestamp ELSE r.acted END AS resolution_action_updated_timestamp,
+    CASE WHEN r.unique_key IS NULL THEN s.resolution_description ELSE r.text END AS resolution_description,
+    coalesce((SELECT max(c.complaint_id) FROM op_complaint c WHERE c.complaint_type = r.complaint_type), s.complaint_id) AS complaint_id)
+  FROM op_service_request s
+  LEFT JOIN ranked a ON a.unique_key = s.request_id AND a.nth = 1
+  LEFT JOIN ranked r ON r.unique_key = s.request_id AND r.whole AND r.nth_whole = 1)
+SELECT f.*, (f.status, f.closed_timestamp, f.resolution_action_updated_timestamp, f.resolution_description, f.complaint_id) IS DISTINCT FROM
+  (s.status, s.closed_timestamp, s.resolution_action_updated_timestamp, s.resolution_description, s.complaint_id) AS revised
+FROM fresh f JOIN op_service_request s USING (request_id)
+"""

@@ -24,6 +24,7 @@ from civicflow.operators.constraints import TableRules, assert_no_violations, fi
 from civicflow.operators.dedup import latest_per_key
 from civicflow.operators.keys import number_groups, number_members, time_key_order
 from civicflow.operators.lookups import lookup
+from civicflow.operators.spelling import closest_texts
 from civicflow.session import cut_lineage, run_together
 from civicflow.sources import catalog
 from civicflow.sources.csv_io import read_extract_csv
@@ -256,6 +257,14 @@ def unmatched_locations(rows: DataFrame, location: DataFrame, borough: DataFrame
     )
 
 
+def match_misspelt_addresses(rows: DataFrame, location: DataFrame) -> DataFrame:
+    """Add ``stored_address`` and ``errors``: the stored address meant by each ``typed_address``, NULL if none is near."""
+    found = closest_texts(rows.select(F.col("typed_address").alias("typed")),
+                          location.select(F.col("incident_address").alias("stored")))
+    named = found.select(F.col("typed").alias("typed_address"), F.col("stored").alias("stored_address"), "errors")
+    return rows.join(named, "typed_address", "left").select(*rows.columns, "stored_address", "errors")
+
+
 OPERATIONAL_RULES = {
     "agency": TableRules("agency_id", unique=["agency_code"]),
     "borough": TableRules("borough_id", unique=["borough_name"]),

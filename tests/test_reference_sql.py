@@ -73,6 +73,7 @@ CHECKED = {
     "merge_repeat_requests": jobs.MERGE_REPEAT_REQUESTS_SQL,
     "repair_location_links": jobs.REPAIR_LOCATION_LINKS_SQL,
     "updates_as_of": jobs.UPDATES_AS_OF_SQL,
+    "refresh_stored_requests": jobs.REFRESH_STORED_REQUESTS_SQL,
 }
 
 
