@@ -23,8 +23,9 @@ from civicflow.operators.buckets import bucket_rare_categories as bucket
 from civicflow.operators.constraints import find_violations
 from civicflow.operators.lookups import lookup
 from civicflow.operators.nearest import nearest_points
+from civicflow.operators.phrases import recurring_phrases, words_of
 from civicflow.operators.scope import valid_wait
-from civicflow.plans import cleaning, extract, lifecycle, operational, publishing, records, reports, revisions, wait_summaries, warehouse
+from civicflow.plans import cleaning, clustered, extract, lifecycle, operational, publishing, records, reports, revisions, wait_summaries, warehouse
 from civicflow.session import cut_lineage, work_dir
 from civicflow.sources import catalog, csv_io, pages as page_source, tables
 from civicflow.streaming import facts as stream_facts
@@ -132,6 +133,13 @@ def updates_as_of(spark: SparkSession, d: str) -> DataFrame:
     return lifecycle.updates_as_of(updates, request_history(spark, d))
 
 
+def clustered_requests(spark: SparkSession, d: str, files: int = 64) -> DataFrame:
+    """Current requests written as a table laid out by time and place, with the file of each."""
+    out = work_dir(spark, "clustered-requests")
+    clustered.write_clustered(latest_record_versions(spark, d), "unique_key", out, files)
+    return clustered.read_clustered(spark, out).select("unique_key", clustered.TIME, clustered.X, clustered.Y, "file")
+
+
 def refresh_stored_requests(spark: SparkSession, d: str) -> DataFrame:
     """The stored requests after taking over everything landed since, as written."""
     updates = spark.read.parquet(tables.table_path(d, "request_updates"))
@@ -421,6 +429,13 @@ def classify_resolution(spark: SparkSession, d: str) -> DataFrame:
     return lowered.select("request_id", classify_lowered(F.col("__lower")).alias("resolution_type"))
 
 
+def unlabelled_phrases(spark: SparkSession, d: str, min_share: float = 0.01) -> DataFrame:
+    """Phrases that recur in the resolution texts which no rule recognises, as candidates for new rules."""
+    texts = _requests(spark, d).select("resolution_description", F.lower("resolution_description").alias("lowered"))
+    unlabelled = texts.where(classify_lowered(F.col("lowered"), default="") == "")
+    return recurring_phrases(unlabelled.select(words_of(F.col("resolution_description")).alias("words")), min_share).withColumnRenamed("rows", "requests")
+
+
 def denormalize_requests(spark: SparkSession, d: str) -> DataFrame:
     """30-column request rows rebuilt from the stored tables."""
     return cleaning.denormalize(_ops(spark, d))

@@ -4,14 +4,12 @@ Numbering members 0..n-1 in a global order is a classic single-partition
 window.  Here the members are range-partitioned by the order (a distributed
 sort), written once to the checkpoint directory so partition contents are
 fixed, and each row's key is its partition's offset plus its position in the
-partition.  Only one count per partition reaches the driver.
+partition.  The offsets are a table of one row per partition.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.session import cut_lineage, stored_by
@@ -19,6 +17,7 @@ from civicflow.session import cut_lineage, stored_by
 _POS = "__pos"
 _RANK = "__rank"
 _PART = "__part"
+_OFFSET = "__offset"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -30,15 +29,13 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """
     ordered = cut_lineage(df.orderBy(*order))
     tagged = ordered.withColumn(_POS, F.monotonically_increasing_id())
-    part = F.shiftright(F.col(_POS), _ROW_BITS)
-    counts = {r[_PART]: r["count"] for r in tagged.groupBy(part.alias(_PART)).count().collect()}
-    if not counts:
-        return ordered.withColumn(name, F.lit(None).cast("long"))
-    sizes = [counts.get(p, 0) for p in range(max(counts) + 1)]
-    offsets = F.array(*[F.lit(n).cast("long") for n in accumulate(sizes[:-1], initial=0)])
+    tagged = tagged.withColumn(_PART, F.shiftright(_POS, _ROW_BITS))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: small enough for one task and for every executor.
+    offsets = tagged.groupBy(_PART).count().select(_PART, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(_OFFSET))
     local = F.col(_POS).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    key = (F.get(offsets, part.cast("int")) + local).cast("long")
-    return tagged.withColumn(name, key).drop(_POS)
+    numbered = tagged.join(F.broadcast(offsets), _PART).withColumn(name, F.col(_OFFSET) + local)
+    return numbered.select(*df.columns, name)
 
 
 _MICROS_SHIFT = 10**17  # makes every representable timestamp's micros non-negative
