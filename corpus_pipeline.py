@@ -19,14 +19,13 @@ from civicflow.sources.tables import table_path
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with text to read; one without a language gets the predicted one.
 
-    Only texts without a language are put to the network.  If no document has a
-    language there is nothing to learn from, and none gets one.
+    Every text is put to the network; a language that a document came with stays.
+    If no document has a language there is nothing to learn from, and none gets one.
     """
     readable = docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(readable.where("lang IS NULL"), language_id.learn(docs), carry=tuple(docs.columns))
-    lang = F.nullif("lang_pred", F.lit(language_id.UNKNOWN)).alias("lang")
-    return readable.where("lang IS NOT NULL").unionByName(
-        found.select(*[lang if c == "lang" else F.col(f"row.{c}") for c in docs.columns]))
+    found = language_id.identify(readable, language_id.learn(docs), carry=tuple(docs.columns))
+    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(language_id.UNKNOWN))).alias("lang")
+    return found.select(*[lang if c == "lang" else F.col(f"row.{c}") for c in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -33,5 +33,19 @@ def test_missing_languages(spark, small_dir):
     assert left.where("lang IS NOT NULL").isEmpty()
 
 
+def test_every_text_is_identified(spark, small_dir, monkeypatch):
+    docs, asked = spark.read.parquet(f"{small_dir}/documents.parquet"), []
+    identify = corpus_pipeline.language_id.identify
+
+    def counted(rows, *args, **kwargs):
+        asked.append(rows.count())
+        return identify(rows, *args, **kwargs)
+
+    monkeypatch.setattr(corpus_pipeline.language_id, "identify", counted)
+    known = docs.where("lang IS NOT NULL")
+    left = corpus_pipeline.with_language(spark, known, small_dir)
+    assert left.count() == sum(asked) == known.where(F.col("text").rlike(r"\p{L}")).count() > 0
+
+
 def test_whole_run(spark, small_dir):
     assert corpus_pipeline.run(spark, small_dir).count() > 0
