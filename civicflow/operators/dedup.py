@@ -10,21 +10,31 @@ def _row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
-def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, key: str | list[str], order: list[str], columns: list[str] | None = None, where: Column | None = None,
+) -> DataFrame:
     """One whole row per key: the row with the greatest ``order`` values.
 
     Runs as a grouped ``max_by`` so each map task pre-aggregates its copies
     before the shuffle; a key holding a large share of rows never lands in
     one task as raw rows.  Ties on ``order`` go to the row with the greatest
     content hash, so the choice is whole and repeatable.
+
+    With ``columns`` only those of the chosen rows are returned, and with
+    ``where`` only chosen rows for which it holds.  The choice stays the same:
+    all copies and all their columns take part, but what is not returned is
+    not moved between tasks.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    cols = df.columns
-    packed = F.struct(*[F.col(c) for c in cols])
+    packed = F.struct(*[F.col(c) for c in columns or df.columns])
     ranking = F.struct(*[F.col(c) for c in order], _row_hash(df))
-    best = df.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(
-        F.max_by(packed, ranking).alias("__row")
-    )
+    names = [f"__k{i}" for i in range(len(keys))]
+    copies = df.select(
+        *[F.col(k).alias(name) for k, name in zip(keys, names)], ranking.alias("__ranking"),
+        (packed if where is None else F.when(where, packed)).alias("__row"))
+    best = copies.groupBy(*names).agg(F.max_by("__row", "__ranking").alias("__row"))
+    if where is not None:
+        best = best.where(F.col("__row").isNotNull())
     return best.select("__row.*")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civicflow.operators import paging
 from civicflow.operators.dedup import duplicate_keys, latest_per_key
 from civicflow.operators.scope import (
-    DEFAULT_AGENCY, DEFAULT_DATE_MAX, DEFAULT_STATUS, filter_scope, rejection_reason,
+    DEFAULT_AGENCY, DEFAULT_DATE_MAX, DEFAULT_STATUS, filter_scope, in_scope, rejection_reason,
 )
 from civicflow.session import cut_lineage
 from civicflow.sources.csv_io import csv_equivalent
@@ -42,9 +42,10 @@ def scoped_extract(
     agency: str = DEFAULT_AGENCY,
     status: str = DEFAULT_STATUS,
     date_max: str | _dt.datetime = DEFAULT_DATE_MAX,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Current versions of the requests in scope (one agency, one status, before a cut-off)."""
-    return filter_scope(latest_versions(records), agency, status, date_max)
+    """Current versions of the requests in scope (one agency, one status, before a cut-off), whole or only ``columns``."""
+    return latest_per_key(records, "unique_key", ["fetched_at"], columns, in_scope(agency, status, date_max))
 
 
 def loader_input(records: DataFrame) -> DataFrame:
