@@ -288,7 +288,7 @@ def oltp_service_request(spark: SparkSession, d: str) -> DataFrame:
 def normalize_requests(spark: SparkSession, d: str) -> DataFrame:
     """Fresh load of the extract CSV into six operational tables; row counts."""
     out = work_dir(spark, "normalize")
-    csv_io.write_csv(_extract(spark, d), f"{out}/extract")
+    csv_io.write_csv(_extract(spark, d), f"{out}/extract", compressed=True)
     return operational.normalize_requests(spark, f"{out}/extract", f"{out}/operational")
 
 

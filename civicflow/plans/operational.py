@@ -37,6 +37,12 @@ RAW_LOCATION_COLUMNS = [
     "incident_address", "street_name", "cross_street_1", "cross_street_2",
     "intersection_street_1", "intersection_street_2", "landmark", "bbl",
 ]
+# What a stored request is made from.
+REQUEST_COLUMNS = [
+    "unique_key", "created_date", "closed_date", "resolution_action_updated_date", "status", "open_data_channel_type",
+    "resolution_description", "agency", "complaint_type", "park_facility_name",
+    *[c for c in RAW_LOCATION_COLUMNS if c != "location_type"],
+]
 # Stored place attributes a request is matched on (location_type excluded).
 LOCATION_MATCH_COLUMNS = [
     "borough_id", "board_id", "zip", "city", "latitude", "longitude",
@@ -128,16 +134,25 @@ def location_table(rows: DataFrame, borough: DataFrame, base: int = 0) -> DataFr
     )
 
 
+def _place_keys(types: dict[str, str]) -> list[Column]:
+    """128 bits that name a place: all match attributes and which of them are missing.
+
+    Matching on them spares the attributes themselves the way between tasks.
+    """
+    parts = [F.col(c).cast(types[c]) for c in LOCATION_MATCH_COLUMNS]
+    missing = F.concat(*[F.when(p.isNull(), "1").otherwise("0") for p in parts])
+    return [F.xxhash64(F.lit(side), missing, *parts).alias(f"__place{side}") for side in (1, 2)]
+
+
 def lookup_location_id(rows: DataFrame, location: DataFrame, borough: DataFrame) -> DataFrame:
     """Add ``location_id``: the greatest stored id equal on all 16 match attributes.
 
     NULL equals NULL, text is exact and ``location_type`` is ignored.
     """
-    placed = with_place_attributes(rows, borough)
-    matched = lookup(
-        placed, location, {c: c for c in LOCATION_MATCH_COLUMNS}, "location_id", null_safe=True
-    )
-    return matched.drop("borough_id", "board_id", "zip")
+    keys = _place_keys(dict(location.dtypes))
+    placed = with_place_attributes(rows, borough).select("*", *keys).drop("borough_id", "board_id", "zip")
+    matched = lookup(placed, location.select("location_id", *keys), {k: k for k in ("__place1", "__place2")}, "location_id")
+    return matched.drop("__place1", "__place2")
 
 
 def with_foreign_keys(
@@ -155,15 +170,15 @@ def with_foreign_keys(
     return lookup_location_id(out, location, borough)
 
 
-def first_copy_per_request(rows: DataFrame) -> DataFrame:
-    """One row per unique_key: its first copy in newest-first order."""
-    return latest_per_key(rows, "unique_key", ["created_date"])
+def first_copy_per_request(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per unique_key: its first copy in newest-first order, whole or only ``columns``."""
+    return latest_per_key(rows, "unique_key", ["created_date"], columns)
 
 
 def service_request_table(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per request with its four foreign keys and stored column names."""
     keyed = with_foreign_keys(
-        first_copy_per_request(rows), tables["agency"], tables["borough"], tables["complaint"],
+        first_copy_per_request(rows, REQUEST_COLUMNS), tables["agency"], tables["borough"], tables["complaint"],
         tables["park"], tables["location"],
     )
     return keyed.select(

@@ -27,6 +27,10 @@ CSV_OPTIONS = {
 }
 
 
+#: Rows of one compressed file at most.  A quoted line break may stand anywhere, so one task reads a whole file.
+ROWS_PER_FILE = 500_000
+
+
 def _flatten(df: DataFrame) -> DataFrame:
     """Struct, array and map columns become JSON text; others are unchanged."""
     cols = []
@@ -38,9 +42,13 @@ def _flatten(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a headed CSV folder; the first line of each file holds the names."""
-    _flatten(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compressed: bool = False) -> None:
+    """Write ``df`` as a headed CSV folder; the first line of each file holds the names.
+
+    ``compressed`` files (gzip) suit a folder that the next load reads.
+    """
+    packing = {"compression": "gzip", "maxRecordsPerFile": ROWS_PER_FILE} if compressed else {}
+    _flatten(df).write.mode(mode).options(**CSV_OPTIONS, **packing).csv(path)
 
 
 def csv_schema(schema: T.StructType) -> T.StructType:

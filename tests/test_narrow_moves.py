@@ -25,3 +25,33 @@ def test_chosen_rows_can_be_cut_to_columns_and_a_condition(spark):
 def test_a_typed_text_has_few_keys(spark):
     asked = spelling._with_digits(spark.createDataFrame([("120 maple tree street",)], "folded string"))
     assert asked.select(F.size(spelling._typed_keys())).first()[0] < 80
+
+
+def test_places_match_only_where_the_same_attributes_are_missing(spark, capsys):
+    columns = operational.LOCATION_MATCH_COLUMNS
+    kinds = {c: "double" if "itude" in c or "coordinate" in c else "string" for c in columns} | {"borough_id": "long"}
+    place = lambda **known: tuple(known.get(c) for c in columns)
+    location = spark.createDataFrame(
+        [(1, *place(cross_street_1="A")), (2, *place(cross_street_2="A")), (3, *place(cross_street_2="A", latitude=0.0)), (4, *place())],
+        "location_id long, " + ", ".join(f"{c} {kinds[c]}" for c in columns))
+    borough = spark.createDataFrame([(0, "B")], "borough_id long, borough_name string")
+    raw = [c for c in operational.RAW_LOCATION_COLUMNS if c != "location_type"]
+    rows = spark.createDataFrame(
+        [(k, *(known.get(c) for c in raw)) for k, known in enumerate(
+            [{"cross_street_1": "A"}, {"cross_street_2": "A"}, {"cross_street_2": "A", "latitude": -0.0}, {}, {"city": "A"}])],
+        "unique_key long, " + ", ".join(f"{c} {kinds.get(c, 'string')}" for c in raw))
+    found = operational.lookup_location_id(rows, location, borough)
+    assert found.columns == [*rows.columns, "location_id"]
+    assert {r["unique_key"]: r["location_id"] for r in found.collect()} == {0: 1, 1: 2, 2: 3, 3: 4, 4: None}
+    found.select("unique_key", "location_id").explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("cross_street_1" in line for line in joins)
+
+
+def test_compressed_csv_comes_in_files_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).select("id", F.lit('a "b",\nc').alias("text")).coalesce(1)
+    csv_io.write_csv(rows, f"{scratch}/rows", compressed=True)
+    assert sum(name.endswith(".csv.gz") for name in os.listdir(f"{scratch}/rows")) == 4
+    back = csv_io.read_csv(spark, f"{scratch}/rows", rows.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
