@@ -15,7 +15,7 @@ from civicflow.functions.time import calendar_columns
 from civicflow.operators.constraints import TableRules, assert_no_violations, find_violations
 from civicflow.operators.keys import number_groups
 from civicflow.operators.lookups import lookup, require
-from civicflow.session import cut_lineage, run_together
+from civicflow.session import cut_lineage, run_together, stored
 from civicflow.sources import catalog
 from civicflow.sources.csv_io import read_csv
 from civicflow.sources.tables import read_table, table_path
@@ -71,8 +71,9 @@ def numbered_members(cleaned: DataFrame, names: list[str]) -> dict[str, DataFram
         return out
     first_names = cleaned.groupBy(F.col("agency_code").alias("__code")).agg(
         F.min_by("agency_name", "request_id").alias("agency_name"))
-    out["dim_agency"] = out["dim_agency"].join(
-        first_names, F.col("agency_code").eqNullSafe(F.col("__code")), "left").drop("__code")
+    # Known to be small, agencies are sent to the facts; dealt out by agency, most facts would meet in one task.
+    out["dim_agency"] = stored(out["dim_agency"].join(
+        first_names, F.col("agency_code").eqNullSafe(F.col("__code")), "left").drop("__code"), "agencies")
     return out
 
 

@@ -72,6 +72,13 @@ def stored_by(df: DataFrame, column: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and return it as read from there, so that Spark knows its size."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_together(*actions):
     """Run independent Spark actions (writes, counts) as concurrent jobs.
 

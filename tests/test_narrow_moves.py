@@ -48,6 +48,18 @@ def test_places_match_only_where_the_same_attributes_are_missing(spark, capsys):
     assert joins and not any("cross_street_1" in line for line in joins)
 
 
+def test_agencies_have_a_known_size(spark, capsys):
+    cleaned = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 1), "N", "Police", None, None, "PHONE", "Other", None, None, None, None, None)],
+        "request_id long, created_timestamp timestamp_ntz, agency_code string, agency_name string, complaint_type string, "
+        "complaint_descriptor string, channel string, resolution_type string, location_type string, board_id string, "
+        "borough_name string, zip string, city string")
+    agencies = warehouse.dim_agency(cleaned)
+    agencies.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert [tuple(r) for r in agencies.collect()] == [(0, "N", "Police")]
+
+
 def test_compressed_csv_comes_in_files_of_bounded_size(spark, scratch, monkeypatch):
     monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
     rows = spark.range(35).select("id", F.lit('a "b",\nc').alias("text")).coalesce(1)
