@@ -45,6 +45,11 @@ def _path(target: str, last_batch: int) -> str:
     return f"{target}/data/{last_batch}"
 
 
+def _newest(stored: DataFrame, versions: int, key: str | list[str], order: tuple[str, ...]) -> DataFrame:
+    """One row per key of so many versions; a single one was written that way."""
+    return stored if versions == 1 else latest_per_key(stored, key, list(order))
+
+
 def merge_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -82,10 +87,11 @@ def read_current(
     order: tuple[str, ...] = ("fetched_at",),
 ) -> DataFrame:
     """One row per key, the newest copy; with ``columns``, only those and what choosing copies needs are read."""
-    stored = spark.read.parquet(*[_path(target, v.last_batch) for v in _versions(spark, target)])
+    versions = _versions(spark, target)
+    stored = spark.read.parquet(*[_path(target, v.last_batch) for v in versions])
     if columns is not None:
         stored = stored.select(*dict.fromkeys([key, *order, *columns]))
-    return latest_per_key(stored, key, list(order))
+    return _newest(stored, len(versions), key, order)
 
 
 def read_before(
@@ -95,7 +101,7 @@ def read_before(
     paths = [_path(target, v.last_batch) for v in _versions(spark, target, batch_id)]
     if not paths:
         return spark.createDataFrame([], schema)
-    return latest_per_key(spark.read.schema(schema).parquet(*paths), key, list(order))
+    return _newest(spark.read.schema(schema).parquet(*paths), len(paths), key, order)
 
 
 def glob_of(path: str) -> str:

@@ -27,6 +27,16 @@ def test_a_typed_text_has_few_keys(spark):
     assert asked.select(F.size(spelling._typed_keys())).first()[0] < 80
 
 
+def test_a_single_version_is_read_without_merging(spark, scratch, capsys):
+    rows = spark.createDataFrame([(1, dt.datetime(2025, 1, 1), "a"), (1, dt.datetime(2025, 1, 2), "b")],
+                                 "unique_key long, fetched_at timestamp_ntz, v string")
+    merge_batch(spark, rows, f"{scratch}/t", 0)
+    found = read_current(spark, f"{scratch}/t")
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert [r["v"] for r in found.collect()] == ["b"]
+
+
 def test_places_match_only_where_the_same_attributes_are_missing(spark, capsys):
     columns = operational.LOCATION_MATCH_COLUMNS
     kinds = {c: "double" if "itude" in c or "coordinate" in c else "string" for c in columns} | {"borough_id": "long"}
