@@ -105,6 +105,6 @@ def clean_requests(
         lambda: category_distribution(cleaned, schemas.CATEGORY_COLUMNS).write.mode(mode).parquet(
             f"{out}/category_distribution.parquet"
         ),
-        lambda: write_csv(cleaned, f"{out}/cleaned_requests", mode),
+        lambda: write_csv(cleaned, f"{out}/cleaned_requests", mode, compressed=True),
     )
     return cleaned

@@ -113,7 +113,7 @@ def refresh_from_extract(
     ``output_dir``.  Returns the report rows.
     """
     out = output_dir.rstrip("/")
-    write_csv(records.scoped_extract(records_df), f"{out}/extract", mode)
+    write_csv(records.scoped_extract(records_df), f"{out}/extract", mode, compressed=True)
     operational.normalize_requests(spark, f"{out}/extract", f"{out}/operational", mode)
     cleaning.clean_requests(spark, f"{out}/operational", f"{out}/cleaned", mode)
     warehouse.build_warehouse(spark, f"{out}/cleaned/cleaned_requests", f"{out}/star", mode)
