@@ -126,8 +126,8 @@ def document_sets(docs: DataFrame, percent: int) -> DataFrame:
                 ], ["doc_id", "doc_key", "text_key", "n_shingles", "node", "marks", "firsts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return cut_lineage(docs.withColumn("text_key", F.xxhash64("body")).mapInArrow(
-        run, f"doc_id {kind}, doc_key long, text_key long, n_shingles long, node long, marks binary, firsts binary"))
+    return stored(docs.withColumn("text_key", F.xxhash64("body")).mapInArrow(
+        run, f"doc_id {kind}, doc_key long, text_key long, n_shingles long, node long, marks binary, firsts binary"), "sets")
 
 
 def _postings(docs: DataFrame, percent: int, before: Bitmap | None, frequent: Bitmap, last: bool) -> DataFrame:
@@ -202,7 +202,7 @@ def candidate_groups(docs: DataFrame, percent: int) -> DataFrame:
     before, frequent, groups = None, Bitmap(), []
     for nth in range(ROUNDS):
         last = nth == ROUNDS - 1
-        found = cut_lineage(_repeated(_postings(docs, percent, before, frequent, last)))
+        found = stored(_repeated(_postings(docs, percent, before, frequent, last)), "postings")
         if last:
             groups.append(found.select("token", "node"))
             break
@@ -218,7 +218,7 @@ def candidate_groups(docs: DataFrame, percent: int) -> DataFrame:
     out = groups[0]
     for more in groups[1:]:
         out = out.unionByName(more)
-    out = cut_lineage(out.distinct())
+    out = stored(out.distinct(), "postings")
     # Near copies share many tokens; of tokens with the same members one is enough.
     alike = out.groupBy("token").agg(
         F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"x{k}") for k in range(2)])
@@ -360,8 +360,9 @@ def _apart(groups: DataFrame, nodes: DataFrame, links: DataFrame, percent: int,
     part = F.coalesce("component", "node").alias("part")
     labelled = cut_lineage(groups.where(F.col("n") > HEADS).join(connected(links), "node", "left").select("token", "n", "node", part))
     mixed = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    blocks = cut_lineage(_blocks(labelled.join(cut_lineage(mixed.select("token")), "token").join(nodes.drop("firsts"), "node"),
-                                 "node", "size", "part", "marks"))
+    # The blocks repeat a bitmap for every group of its set, so they are compared as they come and never stored.
+    blocks = _blocks(labelled.join(cut_lineage(mixed.select("token")), "token").join(nodes.drop("firsts"), "node"),
+                     "node", "size", "part", "marks")
     return _close(blocks.alias("a").join(blocks.alias("b"), F.expr("a.token = b.token AND a.block <= b.block")).select(
         F.col("a.members").alias("a"), F.col("b.members").alias("b")), percent, closest)
 
@@ -371,8 +372,9 @@ def _components(docs: DataFrame, id_col: str, text_col: str, percent: int) -> Da
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(F.col(f"`{id_col}`")).alias("doc_key"),
                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("body"))
     sets = document_sets(rows, percent)
-    nodes = cut_lineage(sets.where(F.col("node").isNotNull()).groupBy("node").agg(
-        F.first("n_shingles").alias("size"), F.first("marks").alias("marks"), F.first("firsts").alias("firsts"), F.min("doc_key").alias("doc_key")))
+    nodes = stored(sets.where(F.col("node").isNotNull()).groupBy("node").agg(
+        F.first("n_shingles").alias("size"), F.first("marks").alias("marks"), F.first("firsts").alias("firsts"),
+        F.min("doc_key").alias("doc_key")), "nodes")
     groups = cut_lineage(candidate_groups(rows, percent))
 
     tried = _first_pairs(groups, nodes, percent)

@@ -113,6 +113,16 @@ def test_near_copies_with_shared_passages(spark, monkeypatch, frequent):
     assert found == expected_components(texts)
 
 
+def test_bitmaps_of_groups_are_not_stored(odd_docs, monkeypatch):
+    kept = []
+    for name in ("cut_lineage", "stored"):
+        keep = getattr(jaccard_join, name)
+        monkeypatch.setattr(jaccard_join, name, lambda df, *a, keep=keep: kept.append(dict(df.dtypes)) or keep(df, *a))
+    jaccard_join.linked_components(odd_docs)
+    assert any("marks" in kinds for kinds in kept)
+    assert not any("array" in kind for kinds in kept for kind in kinds.values())
+
+
 def test_near_copies_of_repeated_and_missing_rows(repeated_docs, no_docs):
     rows = {(r["doc_id"], r["component_id"]) for r in jaccard_join.linked_components(repeated_docs).collect()}
     assert rows == {(None, 7), (None, None), (7, 7)}
