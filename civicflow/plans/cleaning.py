@@ -17,11 +17,29 @@ from civicflow.functions.time import time_part_columns, wait_days
 from civicflow.operators.buckets import bucket_rare_categories
 from civicflow.operators.profiling import category_distribution, null_profile
 from civicflow.operators.scope import valid_wait
-from civicflow.session import cut_lineage, run_together
+from civicflow.session import cut_lineage, run_together, stored
 from civicflow.sources.csv_io import write_csv
 from civicflow.sources.tables import read_operational
 
 
+#: Requests of one location that a task joins at most, about.
+REQUESTS_TOGETHER = 20_000
+
+
+def with_location(requests: DataFrame, location: DataFrame) -> DataFrame:
+    """Left join on ``location_id`` that deals the requests of a frequent location, or of none, over several tasks."""
+    frequent = stored(
+        requests.groupBy("location_id").count().where(F.col("location_id").isNotNull() & (F.col("count") > REQUESTS_TOGETHER))
+        .select("location_id", F.ceil(F.col("count") / REQUESTS_TOGETHER).alias("__shares")), "frequent-locations")
+    spread = F.xxhash64("request_id")
+    dealt = requests.join(frequent, "location_id", "left").withColumn(
+        "__share", F.when(F.col("location_id").isNull(), spread).otherwise(F.coalesce(F.pmod(spread, "__shares"), F.lit(0)))
+    ).drop("__shares")
+    shares = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("__shares", F.lit(1)) - 1))
+    places = location.join(frequent, "location_id", "left").withColumn("__share", shares).drop("__shares")
+    return dealt.join(places, ["location_id", "__share"], "left").drop("__share")
+
+
 def denormalize(tables: dict[str, DataFrame]) -> DataFrame:
     """One 30-column row per stored request, by left lookups on the stored keys.
 
@@ -42,9 +60,9 @@ def denormalize(tables: dict[str, DataFrame]) -> DataFrame:
     borough = tables["borough"].select(F.col("borough_id").alias("__borough_id"), "borough_name")
     park = tables["park"].select("park_id", "park_facility_name", "park_borough")
     joined = (
-        sr.join(agency, "agency_id", "left")
+        with_location(sr, location)
+        .join(agency, "agency_id", "left")
         .join(complaint, "complaint_id", "left")
-        .join(location, "location_id", "left")
         .join(borough, "__borough_id", "left")
         .join(park, "park_id", "left")
     )

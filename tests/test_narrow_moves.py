@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicflow.operators import spelling
 from civicflow.operators.dedup import latest_per_key
-from civicflow.plans import operational, warehouse
+from civicflow.plans import cleaning, operational, warehouse
 from civicflow.sources import csv_io
 from civicflow.streaming.current import merge_batch, read_current
 
@@ -58,6 +58,18 @@ def test_places_match_only_where_the_same_attributes_are_missing(spark, capsys):
     assert joins and not any("cross_street_1" in line for line in joins)
 
 
+def test_requests_of_a_frequent_location_are_dealt_out(spark, monkeypatch, capsys):
+    monkeypatch.setattr(cleaning, "REQUESTS_TOGETHER", 2)
+    places = [1] * 7 + [2, 3, None, None, None]
+    requests = spark.createDataFrame(list(enumerate(places)), "request_id long, location_id long")
+    location = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "location_id long, city string")
+    found = cleaning.with_location(requests, location)
+    assert sorted(found.select("request_id", "city").collect(), key=str) == sorted(
+        requests.join(location, "location_id", "left").select("request_id", "city").collect(), key=str)
+    found.explain()
+    assert any("Join" in line and "__share" in line for line in capsys.readouterr().out.splitlines())
+
+
 def test_agencies_have_a_known_size(spark, capsys):
     cleaned = spark.createDataFrame(
         [(1, dt.datetime(2025, 1, 1), "N", "Police", None, None, "PHONE", "Other", None, None, None, None, None)],
