@@ -243,7 +243,9 @@ def read_request_csv(spark: SparkSession, d: str) -> DataFrame:
 # --- operational layer ----------------------------------------------------
 
 def _loader_rows(spark: SparkSession, d: str) -> DataFrame:
-    return cut_lineage(records.loader_input(_records(spark, d)))
+    """The extract as loaders read it, without ``location``: it repeats the coordinates, and no table stores it."""
+    landed = _records(spark, d)
+    return cut_lineage(records.loader_input(landed, [c for c in landed.columns if c != "location"]))
 
 
 def _member_rows(spark: SparkSession, d: str, *columns: str) -> DataFrame:

@@ -11,7 +11,7 @@ def _row_hash(df: DataFrame) -> Column:
 
 
 def latest_per_key(
-    df: DataFrame, key: str | list[str], order: list[str], columns: list[str] | None = None, where: Column | None = None,
+    df: DataFrame, key: str | list[str], order: list[str], columns: list[str | Column] | None = None, where: Column | None = None,
 ) -> DataFrame:
     """One whole row per key: the row with the greatest ``order`` values.
 
@@ -20,13 +20,13 @@ def latest_per_key(
     one task as raw rows.  Ties on ``order`` go to the row with the greatest
     content hash, so the choice is whole and repeatable.
 
-    With ``columns`` only those of the chosen rows are returned, and with
+    With ``columns`` (names or named expressions) only those of the chosen rows are returned, and with
     ``where`` only chosen rows for which it holds.  The choice stays the same:
     all copies and all their columns take part, but what is not returned is
     not moved between tasks.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    packed = F.struct(*[F.col(c) for c in columns or df.columns])
+    packed = F.struct(*(columns or df.columns))
     ranking = F.struct(*[F.col(c) for c in order], _row_hash(df))
     names = [f"__k{i}" for i in range(len(keys))]
     copies = df.select(
@@ -35,7 +35,12 @@ def latest_per_key(
     best = copies.groupBy(*names).agg(F.max_by("__row", "__ranking").alias("__row"))
     if where is not None:
         best = best.where(F.col("__row").isNotNull())
-    return best.select("__row.*")
+    # Keys come from the grouping, so that a join on them finds the rows in place.
+    out = best.select("__row.*", *names)
+    for k, name in zip(keys, names):
+        if k in out.columns:
+            out = out.withColumn(k, F.col(name))
+    return out.drop(*names)
 
 
 def duplicate_keys(df: DataFrame, key: str, time_col: str) -> DataFrame:

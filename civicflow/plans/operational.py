@@ -37,11 +37,10 @@ RAW_LOCATION_COLUMNS = [
     "incident_address", "street_name", "cross_street_1", "cross_street_2",
     "intersection_street_1", "intersection_street_2", "landmark", "bbl",
 ]
-# What a stored request is made from.
+# What a stored request is made from, besides the key of its place.
 REQUEST_COLUMNS = [
     "unique_key", "created_date", "closed_date", "resolution_action_updated_date", "status", "open_data_channel_type",
-    "resolution_description", "agency", "complaint_type", "park_facility_name",
-    *[c for c in RAW_LOCATION_COLUMNS if c != "location_type"],
+    "resolution_description", "agency", "complaint_type", "park_facility_name", "borough",
 ]
 # Stored place attributes a request is matched on (location_type excluded).
 LOCATION_MATCH_COLUMNS = [
@@ -134,25 +133,34 @@ def location_table(rows: DataFrame, borough: DataFrame, base: int = 0) -> DataFr
     )
 
 
-def _place_keys(types: dict[str, str]) -> list[Column]:
-    """128 bits that name a place: all match attributes and which of them are missing.
+def _place_keys(types: dict[str, str], raw: bool = False) -> list[Column]:
+    """128 bits that name a place within its borough: the other match attributes and which of them are missing.
 
     Matching on them spares the attributes themselves the way between tasks.
+    ``raw`` takes the attributes from the columns of an extract.
     """
-    parts = [F.col(c).cast(types[c]) for c in LOCATION_MATCH_COLUMNS]
+    named = {"board_id": board_id(F.col("community_board")), "zip": F.col("incident_zip")} if raw else {}
+    parts = [named.get(c, F.col(c)).cast(types[c]) for c in LOCATION_MATCH_COLUMNS if c != "borough_id"]
     missing = F.concat(*[F.when(p.isNull(), "1").otherwise("0") for p in parts])
     return [F.xxhash64(F.lit(side), missing, *parts).alias(f"__place{side}") for side in (1, 2)]
 
 
+def _lookup_place(rows: DataFrame, location: DataFrame, borough: DataFrame) -> DataFrame:
+    """Replace the place keys of extract rows by ``location_id``."""
+    # A missing borough leaves a hash as it is without one, so it only meets a missing one.
+    within = [F.xxhash64(f"__place{side}", "borough_id").alias(f"__within{side}") for side in (1, 2)]
+    placed = lookup(rows, borough, {"borough": "borough_name"}, "borough_id").select("*", *within).drop("borough_id")
+    stored = location.select("location_id", "borough_id", *_place_keys(dict(location.dtypes))).select("location_id", *within)
+    matched = lookup(placed, stored, {k: k for k in ("__within1", "__within2")}, "location_id")
+    return matched.drop("__place1", "__place2", "__within1", "__within2")
+
+
 def lookup_location_id(rows: DataFrame, location: DataFrame, borough: DataFrame) -> DataFrame:
     """Add ``location_id``: the greatest stored id equal on all 16 match attributes.
 
     NULL equals NULL, text is exact and ``location_type`` is ignored.
     """
-    keys = _place_keys(dict(location.dtypes))
-    placed = with_place_attributes(rows, borough).select("*", *keys).drop("borough_id", "board_id", "zip")
-    matched = lookup(placed, location.select("location_id", *keys), {k: k for k in ("__place1", "__place2")}, "location_id")
-    return matched.drop("__place1", "__place2")
+    return _lookup_place(rows.select("*", *_place_keys(dict(location.dtypes), raw=True)), location, borough)
 
 
 def with_foreign_keys(
@@ -163,23 +171,29 @@ def with_foreign_keys(
     park: DataFrame,
     location: DataFrame,
 ) -> DataFrame:
-    """Add agency_id, complaint_id, park_id and location_id to extract rows."""
+    """Add agency_id, complaint_id, park_id and location_id to extract rows with place keys."""
     out = lookup(rows, agency, {"agency": "agency_code"}, "agency_id")
     out = lookup(out, complaint, {"complaint_type": "complaint_type"}, "complaint_id")
     out = lookup(out, park, {"park_facility_name": "park_facility_name"}, "park_id")
-    return lookup_location_id(out, location, borough)
+    return _lookup_place(out, location, borough)
 
 
-def first_copy_per_request(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def first_copy_per_request(rows: DataFrame, columns: list[str | Column] | None = None) -> DataFrame:
     """One row per unique_key: its first copy in newest-first order, whole or only ``columns``."""
     return latest_per_key(rows, "unique_key", ["created_date"], columns)
 
 
-def service_request_table(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per request with its four foreign keys and stored column names."""
+def service_request_table(rows: DataFrame, tables: dict[str, DataFrame], stored: DataFrame | None = None) -> DataFrame:
+    """One row per request with its four foreign keys and stored column names; none for ``stored`` requests."""
+    place = _place_keys(dict(tables["location"].dtypes), raw=True)
+    requests = first_copy_per_request(rows, [*REQUEST_COLUMNS, *place])
+    if stored is not None:
+        # Plain equality finds the requests where the grouping left them; a missing id is compared apart.
+        requests = requests.join(stored.select(F.col("request_id").alias("unique_key")), "unique_key", "left_anti")
+        if not stored.where(F.col("request_id").isNull()).isEmpty():
+            requests = requests.where(F.col("unique_key").isNotNull())
     keyed = with_foreign_keys(
-        first_copy_per_request(rows, REQUEST_COLUMNS), tables["agency"], tables["borough"], tables["complaint"],
-        tables["park"], tables["location"],
+        requests, tables["agency"], tables["borough"], tables["complaint"], tables["park"], tables["location"],
     )
     return keyed.select(
         F.col("unique_key").alias("request_id"),
@@ -413,9 +427,7 @@ def append_operational(spark: SparkSession, rows: DataFrame, tables_dir: str) ->
             members = _numbered(new, LOCATION_NATURAL_KEY, "location_id", base)
             table = members
         else:
-            candidates = rows.withColumn("request_id", F.col("unique_key"))
-            new = _new_members(candidates.where(F.col("created_date").isNotNull()), stored, ["request_id"])
-            table = service_request_table(new.drop("request_id"), current)
+            table = service_request_table(rows.where(F.col("created_date").isNotNull()), current, stored)
         table = cut_lineage(catalog.conform(table, schemas.OPERATIONAL_TABLES[name]))
         added = table.count()
         if added:

@@ -48,14 +48,14 @@ def scoped_extract(
     return latest_per_key(records, "unique_key", ["fetched_at"], columns, in_scope(agency, status, date_max))
 
 
-def loader_input(records: DataFrame) -> DataFrame:
+def loader_input(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The in-scope extract as the loaders read it back from its CSV copy.
 
     Equivalent to writing the scoped extract as CSV and reading it back with
     missing-value tokens, without the I/O: ``location`` becomes JSON text and
-    text equal to a token becomes NULL.
+    text equal to a token becomes NULL.  With ``columns`` only those are returned.
     """
-    return csv_equivalent(scoped_extract(records))
+    return csv_equivalent(scoped_extract(records, columns=columns))
 
 
 def quarantine(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from civicflow import schemas
 from civicflow.operators import spelling
 from civicflow.operators.dedup import latest_per_key
 from civicflow.plans import cleaning, operational, warehouse
@@ -58,6 +59,23 @@ def test_places_match_only_where_the_same_attributes_are_missing(spark, capsys):
     assert joins and not any("cross_street_1" in line for line in joins)
 
 
+def test_new_requests_move_once_and_without_their_places(spark, monkeypatch):
+    schema = schemas.record_schema(location_as_text=True)
+    base = {"agency": "N", "created_date": dt.datetime(2025, 1, 1), "borough": "B", "community_board": "01 B"}
+    known = [{"unique_key": k, "incident_zip": z, "street_name": "S"} for k, z in [(1, "1"), (2, "1"), (3, "2"), (3, "2"), (None, None)]]
+    rows = spark.createDataFrame([tuple((base | r).get(c) for c in schema.names) for r in known], schema).cache()
+    built, chosen = operational.build_operational(rows), []
+    first = operational.first_copy_per_request
+    monkeypatch.setattr(operational, "first_copy_per_request", lambda *a: chosen.append(first(*a)) or chosen[-1])
+    ids = lambda *stored: {r["request_id"]: r["location_id"] for r in operational.service_request_table(
+        rows, built, spark.createDataFrame([(k,) for k in stored], "request_id long")).collect()}
+    whole = {r["request_id"]: r["location_id"] for r in built["service_request"].collect()}
+    assert set(whole) == {1, 2, 3, None} and whole[1] == whole[2] != whole[3] and None not in whole.values()
+    assert ids(2) == {k: v for k, v in whole.items() if k != 2}
+    assert ids(1, None) == {k: v for k, v in whole.items() if k in (2, 3)}
+    assert not {"street_name", "incident_zip", "community_board"} & set(chosen[0].columns)
+
+
 def test_requests_of_a_frequent_location_are_dealt_out(spark, monkeypatch, capsys):
     monkeypatch.setattr(cleaning, "REQUESTS_TOGETHER", 2)
     places = [1] * 7 + [2, 3, None, None, None]
