@@ -9,6 +9,7 @@ each run's keys once, and meets the looked-up values again run by run.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from civicflow.session import RELEASE_SHUFFLES, work_dir
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that ``stored`` wrote
+
 
 def in_large_parts(rows: DataFrame, column: str, least: int) -> DataFrame:
     """``rows`` with neighbouring small partitions joined, so that each holds about ``least`` bytes of ``column``.
@@ -65,4 +68,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark.conf.set(RELEASE_SHUFFLES, "true")
     df.write.option("compression", "zstd").parquet(path)
     spark.conf.set(RELEASE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def remove(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` has returned, once nothing is left to be read from them."""
+    for table in tables:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

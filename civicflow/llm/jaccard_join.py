@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.blocks import stored
+from civicflow.llm.blocks import remove, stored
 from civicflow.llm.chunked_tokenizer import slices
 from civicflow.llm.components import connected
 from civicflow.llm.shingles import mix, shingle_sets
@@ -199,10 +199,11 @@ def _repeated(postings: DataFrame) -> DataFrame:
 
 def candidate_groups(docs: DataFrame, percent: int) -> DataFrame:
     """(``token``, ``node``, ``n``, the members of the token): any two similar sets share a token here."""
-    before, frequent, groups = None, Bitmap(), []
+    before, frequent, groups, rounds = None, Bitmap(), [], []
     for nth in range(ROUNDS):
         last = nth == ROUNDS - 1
         found = stored(_repeated(_postings(docs, percent, before, frequent, last)), "postings")
+        rounds.append(found)
         if last:
             groups.append(found.select("token", "node"))
             break
@@ -219,11 +220,14 @@ def candidate_groups(docs: DataFrame, percent: int) -> DataFrame:
     for more in groups[1:]:
         out = out.unionByName(more)
     out = stored(out.distinct(), "postings")
+    remove(*rounds)
     # Near copies share many tokens; of tokens with the same members one is enough.
     alike = out.groupBy("token").agg(
         F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"x{k}") for k in range(2)])
     one = alike.where(F.col("n") > 1).groupBy("n", "x0", "x1").agg(F.min("token").alias("token"))
-    return out.join(one.select("token", "n"), "token")
+    groups = cut_lineage(out.join(one.select("token", "n"), "token"))
+    remove(out)
+    return groups
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -258,9 +262,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int)
                     part.column("doc_key"), pa.array(map(_node, members), pa.int64()),
                     pa.array([m.tobytes() for m in members], pa.binary())], ["doc_key", "node", "members"])
 
-    members = cut_lineage(
+    members = stored(
         docs.select("doc_key", "body").mapInArrow(run, "doc_key long, node long, members binary")
-        .join(named, ["doc_key", "node"]).select("node", "members"))
+        .join(named, ["doc_key", "node"]).select("node", "members"), "members")
 
     @F.pandas_udf("boolean")
     def check(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -268,7 +272,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int)
                           for x, y in zip(a, b)], dtype=bool)
 
     one, other = (members.select(F.col("node").alias(c), F.col("members").alias(f"{c}_members")) for c in "ab")
-    return stored(pairs.join(one, "a").join(other, "b").where(check("a_members", "b_members")).select("a", "b").distinct(), "links")
+    links = stored(pairs.join(one, "a").join(other, "b").where(check("a_members", "b_members")).select("a", "b").distinct(), "links")
+    remove(members)
+    return links
 
 
 def _blocks(members: DataFrame, *fields: str) -> DataFrame:
@@ -361,10 +367,13 @@ def _apart(groups: DataFrame, nodes: DataFrame, links: DataFrame, percent: int,
     labelled = cut_lineage(groups.where(F.col("n") > HEADS).join(connected(links), "node", "left").select("token", "n", "node", part))
     mixed = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     # The blocks repeat a bitmap for every group of its set, so they are compared as they come and never stored.
-    blocks = _blocks(labelled.join(cut_lineage(mixed.select("token")), "token").join(nodes.drop("firsts"), "node"),
-                     "node", "size", "part", "marks")
-    return _close(blocks.alias("a").join(blocks.alias("b"), F.expr("a.token = b.token AND a.block <= b.block")).select(
-        F.col("a.members").alias("a"), F.col("b.members").alias("b")), percent, closest)
+    # A group of one block has no other to meet and is not moved again.
+    members = labelled.join(cut_lineage(mixed.select("token")), "token").join(nodes.drop("firsts"), "node")
+    whole, dealt = (_blocks(members.where(size), "node", "size", "part", "marks")
+                    for size in (F.col("n") <= BLOCK, F.col("n") > BLOCK))
+    met = dealt.alias("a").join(dealt.alias("b"), F.expr("a.token = b.token AND a.block <= b.block"))
+    return _close(whole.select(F.col("members").alias("a"), F.col("members").alias("b")).unionByName(
+        met.select(F.col("a.members").alias("a"), F.col("b.members").alias("b"))), percent, closest)
 
 
 def _components(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
@@ -375,20 +384,27 @@ def _components(docs: DataFrame, id_col: str, text_col: str, percent: int) -> Da
     nodes = stored(sets.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.first("n_shingles").alias("size"), F.first("marks").alias("marks"), F.first("firsts").alias("firsts"),
         F.min("doc_key").alias("doc_key")), "nodes")
-    groups = cut_lineage(candidate_groups(rows, percent))
+    named = stored(sets.select("doc_id", "text_key", "n_shingles", "node"), "sets")
+    remove(sets)
+    groups = candidate_groups(rows, percent)
 
     tried = _first_pairs(groups, nodes, percent)
     links = _verified(tried, rows, nodes, percent)
+    written = [nodes, named, links]
 
     for closest in (True, False):
         rest = stored(_apart(groups, nodes, links, percent, closest).join(tried, ["a", "b"], "left_anti"), "pairs")
+        written.append(rest)
         if rest.isEmpty() and not closest:
             break
-        links, tried = links.unionByName(_verified(rest, rows, nodes, percent)), tried.unionByName(rest)
+        more = _verified(rest, rows, nodes, percent)
+        written.append(more)
+        links, tried = links.unionByName(more), tried.unionByName(rest)
 
-    part = F.coalesce("component", "node")
-    named = sets.drop("marks", "firsts").join(connected(links), "node", "left").withColumn("part", part)
-    return cut_lineage(named.select("doc_id", "text_key", "n_shingles", "part"))
+    part = F.coalesce("component", "node").alias("part")
+    found = cut_lineage(named.join(connected(links), "node", "left").select("doc_id", "text_key", "n_shingles", part))
+    remove(*written)
+    return found
 
 
 def linked_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

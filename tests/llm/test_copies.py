@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from civicflow.llm import exact_dedup, jaccard_join, line_dedup
 from civicflow.llm.components import connected
 from civicflow.llm.shingles import shingle_sets
+from civicflow.session import checkpoint_root
 
 
 def expected_copies(rows):
@@ -123,6 +125,25 @@ def test_bitmaps_of_groups_are_not_stored(odd_docs, monkeypatch):
     assert not any("array" in kind for kinds in kept for kind in kinds.values())
 
 
+def test_near_copies_leave_no_tables_behind(odd_docs):
+    folder = Path(checkpoint_root(odd_docs.sparkSession).removeprefix("file:")) / "civicflow-work"
+    before = set(folder.glob("*"))
+    assert jaccard_join.one_of_each(odd_docs).count() > 0
+    assert set(folder.glob("*")) == before
+
+
+def test_near_copies_in_groups_of_one_and_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "HEADS", 2)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 6)
+    rng, texts = np.random.default_rng(5), []
+    for group, size in enumerate([4, 6, 7, 30]):
+        shared = [f"g{group}w{k}" for k in range(30)]
+        texts += [" ".join(shared + [f"t{rng.integers(0, 4)}x{k}" for k in range(int(rng.integers(4, 14)))]) for _ in range(size)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.linked_components(docs).collect()}
+    assert found == expected_components(texts)
+
+
 def test_near_copies_of_repeated_and_missing_rows(repeated_docs, no_docs):
     rows = {(r["doc_id"], r["component_id"]) for r in jaccard_join.linked_components(repeated_docs).collect()}
     assert rows == {(None, 7), (None, None), (7, 7)}
